@@ -504,3 +504,22 @@ LATE_CHANGE_PARTITION_REFRESH_SQL = " UNION ALL ".join(
 LATE_CHANGE_PARTITION_REFRESH_SQL = (
     f"SELECT table_name, change_date, count(*) AS changes FROM ({LATE_CHANGE_PARTITION_REFRESH_SQL})"
     " GROUP BY table_name, change_date")
+
+
+SCHEMA_HISTORY_SQL = """
+SELECT topic,
+       CAST(row_number() OVER (PARTITION BY topic ORDER BY first_seen, fields) AS INTEGER) AS version,
+       fields, first_seen, records
+FROM (
+  SELECT topic, fields, min(ts) AS first_seen, count(*) AS records
+  FROM (
+    SELECT DISTINCT topic, "partition", "offset", "timestamp" AS ts,
+           list_sort(list_filter(json_keys(vj), lambda x: x <> '__deleted')) AS fields
+    FROM (
+      SELECT *, CASE WHEN json_valid(v) AND json_type(v) = 'OBJECT' THEN v END AS vj
+      FROM (SELECT *, decode(value) AS v FROM change_log WHERE value IS NOT NULL)
+    )
+    WHERE vj IS NOT NULL AND json_extract_string(vj, '$.__deleted') = 'false'
+  )
+  GROUP BY topic, fields
+)"""
