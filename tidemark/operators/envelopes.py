@@ -20,11 +20,13 @@ JSON_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": TIMESTAMP_FOR
                 "timestampFormat": TIMESTAMP_FORMAT + "XXX"}
 
 
-def snapshot_changes(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Envelopes ``op, <key>, before, after`` for keys whose whole row differs.
+def snapshot_changes(old: DataFrame, new: DataFrame, key: Sequence[str], *,
+                     schema: str = "oltp", table: str = "") -> DataFrame:
+    """Envelopes ``op, <key>, before, after, source`` for keys whose whole row differs.
 
     ``c``: key only in ``new``; ``d``: only in ``old``; ``u``: in both with a different row
-    (nulls compare equal).  Both snapshots must hold one row per key.
+    (nulls compare equal).  Both snapshots must hold one row per key.  ``source`` names
+    the schema and table the change belongs to.
     """
     key = list(key)
     cols = old.columns
@@ -34,7 +36,15 @@ def snapshot_changes(old: DataFrame, new: DataFrame, key: Sequence[str]) -> Data
     op = (F.when(F.col("before").isNull(), F.lit("c"))
           .when(F.col("after").isNull(), F.lit("d"))
           .when(~F.col("before").eqNullSafe(F.col("after")), F.lit("u")))
-    return both.select(op.alias("op"), *key, "before", "after").where(F.col("op").isNotNull())
+    source = F.struct(F.lit(schema).alias("schema"), F.lit(table).alias("table"))
+    return both.select(op.alias("op"), *key, "before", "after", source.alias("source")) \
+        .where(F.col("op").isNotNull())
+
+
+def captured_envelopes(envelopes: DataFrame, pattern: str) -> DataFrame:
+    """Envelopes whose ``schema.table`` matches the whole capture pattern."""
+    name = F.concat_ws(".", F.col("source.schema"), F.col("source.table"))
+    return envelopes.where(name.rlike(f"^(?:{pattern})$"))
 
 
 def unwrap(envelopes: DataFrame, keep: Sequence[str] = ("op",)) -> DataFrame:

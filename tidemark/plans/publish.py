@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark import spec as S
 from tidemark.operators import envelopes as E
@@ -32,6 +33,47 @@ def topic_write(spark: SparkSession, folder: str) -> DataFrame:
 TOPIC_WRITE_SQL = 'SELECT DISTINCT topic, "partition", key, value, "offset" FROM change_log'
 
 
+def publish_changes(envelopes: DataFrame, table: str, sink: str, *, partitions: int = 3,
+                    pattern: str = S.CAPTURE_PATTERN) -> None:
+    """Capture, flatten, encode and publish change envelopes of one table.
+
+    Only captured tables pass; deletes become key-only rows flagged ``"true"`` with no
+    tombstone after them; key and value are UTF-8 JSON; each record goes to the table's
+    topic in a partition that depends on its key alone.
+    """
+    spec = S.EXTRACTS[table] if table in S.EXTRACTS else S.OPERATIONAL[table]
+    key = list(spec.key)
+    flat = E.delete_rewrite(E.captured_envelopes(envelopes, pattern), key)
+    value_cols = flat.columns
+    encoded = E.encode_records(flat, key, value_cols)
+    records = encoded.select(
+        F.lit(S.topic_of(_topic_table(table))).alias("topic"),
+        G.partition_for(F.col("key"), partitions).alias("partition"),
+        F.lit(None).cast("bigint").alias("offset"), "key", "value")
+    G.write_topics(records, sink)
+
+
+def _topic_table(table: str) -> str:
+    return {"order_headers": "orders"}.get(table, table)
+
+
+def read_published(spark: SparkSession, sink: str, table: str) -> DataFrame:
+    """Published records of a table read back and decoded: topic, key columns, partition,
+    the row's columns and the string ``deleted`` flag."""
+    spec = S.EXTRACTS[table] if table in S.EXTRACTS else S.OPERATIONAL[table]
+    value_schema = T.StructType(list(spec.schema.fields) + [T.StructField("__deleted", T.StringType())])
+    key_schema = T.StructType([spec.schema[k] for k in spec.key])
+    log = spark.read.parquet(sink)
+    decoded = log.select(
+        "topic", "partition",
+        E.from_json_value(F.col("key").cast("string"), key_schema).alias("k"),
+        E.from_json_value(F.col("value").cast("string"), value_schema).alias("v"))
+    return decoded.select(
+        "topic", *[F.col(f"k.{c}").alias(f"key_{c}") for c in spec.key], "partition",
+        *[F.col(f"v.{c}").alias(c) for c in spec.column_names],
+        F.col("v.__deleted").alias("deleted"))
+
+
 def bronze_ingest(spark: SparkSession, log: DataFrame, bronze_path: str) -> DataFrame:
     """Land ``log`` in the bronze table at ``bronze_path``; returns the rows added."""
     return G.land_bronze(log, bronze_path, new_run_id())
