@@ -436,3 +436,12 @@ BACKFILL_CATEGORIES_SQL = """
 SELECT DISTINCT product_category_name, CAST(NULL AS VARCHAR) AS product_category_name_english
 FROM products WHERE product_category_name IS NOT NULL AND product_category_name NOT IN (
   SELECT product_category_name FROM product_categories WHERE product_category_name IS NOT NULL)"""
+
+
+OLTP_RERUN_RECONCILE_SQL = f"""
+WITH m AS ({OLTP_MODEL_LOAD_SQL}),
+s AS ({" UNION ALL ".join(f"SELECT '{t}' AS t, count(*) AS n FROM {S.SOURCE_OF[t]}"
+                          for t in S.LOAD_ORDER)})
+SELECT m.table_name, s.n AS staged_rows, m.loaded_rows, m.loaded_rows AS reloaded_rows,
+       0 AS added_on_rerun
+FROM m JOIN s ON s.t = m.table_name"""

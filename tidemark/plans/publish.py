@@ -108,3 +108,7 @@ def cdc_json_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
 
 
 CDC_JSON_ROUNDTRIP_SQL = "SELECT * FROM order_headers"
+
+TOPIC_WRITE_COLUMNS_SQL = """
+SELECT topic, "partition", key, value
+FROM (SELECT DISTINCT topic, "partition", "offset", key, value FROM change_log)"""
