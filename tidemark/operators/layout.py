@@ -8,8 +8,6 @@ ones, so files stay near the advisory size without one task per value.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -32,17 +30,24 @@ def overwrite_partitions(df: DataFrame, path: str, by: str, *, max_rows_per_file
 
 
 def compact_files(spark: SparkSession, source: str, target: str, *,
-                  max_rows_per_file: int = 1_000_000, fmt: str = "parquet") -> None:
-    """Rewrite the files under ``source`` as few files under a new ``target``.
+                  max_rows_per_file: int = 1_000_000, target_file_bytes: int | None = None,
+                  fmt: str = "parquet") -> None:
+    """Rewrite the files under ``source`` as few large files under a new ``target``.
 
-    The row count comes from file footers; rows are spread evenly over
-    ``ceil(rows / max_rows_per_file)`` files.  The source is never overwritten.
+    One pass: the ``rebalance`` hint lets adaptive execution pack the input into
+    partitions of the advisory size (``target_file_bytes`` when given), and
+    ``maxRecordsPerFile`` caps rows per file.  The source is never overwritten.
     """
     src = source.rstrip("/")
     dst = target.rstrip("/")
     if dst == src or dst.startswith(src + "/") or src.startswith(dst + "/"):
         raise ValueError("compaction must write to a new location outside the source")
-    df = spark.read.format(fmt).load(source)
-    files = max(1, math.ceil(df.count() / max_rows_per_file))
-    df.repartition(files).write.mode("overwrite").format(fmt) \
-        .option("maxRecordsPerFile", max_rows_per_file).save(target)
+    key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(key)
+    if target_file_bytes:
+        spark.conf.set(key, str(target_file_bytes))
+    try:
+        spark.read.format(fmt).load(source).hint("rebalance").write.mode("overwrite") \
+            .format(fmt).option("maxRecordsPerFile", max_rows_per_file).save(target)
+    finally:
+        spark.conf.set(key, before)

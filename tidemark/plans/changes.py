@@ -486,12 +486,12 @@ def late_change_partition_refresh(spark: SparkSession, folder: str,
     def counts(df: DataFrame) -> DataFrame:
         return df.groupBy("table_name", "change_date").agg(F.count(F.lit(1)).alias("changes"))
 
-    counts(records.where(~F.col("is_late"))).write.mode("overwrite").partitionBy(
-        "change_date").parquet(table)
+    counts(records.where(~F.col("is_late"))).repartition("change_date").write.mode(
+        "overwrite").partitionBy("change_date").parquet(table)
     touched = records.where(F.col("is_late")).select("change_date").distinct()
     redo = counts(records.join(touched, "change_date", "left_semi"))
-    redo.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        "change_date").parquet(table)
+    redo.repartition("change_date").write.mode("overwrite") \
+        .option("partitionOverwriteMode", "dynamic").partitionBy("change_date").parquet(table)
     return spark.read.parquet(table).select("table_name", "change_date", "changes")
 
 

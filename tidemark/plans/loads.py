@@ -1,9 +1,10 @@
 """Loading raw extracts into staging and keyed operational tables, with integrity checks.
 
 The operational load visits the tables parents first.  For every table it writes one
-*decision* table (each candidate row with its rejection reason and whether the target
-already holds its key), measured with ``observe`` while it is written, and then appends
-the accepted new rows to the target.  A rerun finds every key present and appends
+*decision* table (each candidate row with its rejection reason -- the broken constraint --
+and whether the target already holds its key), measured with ``observe`` while it is
+written, and then appends the accepted new rows to the target.  The decision tables of a
+run are its reject records.  A rerun finds every key present and appends
 nothing; keyless geolocations are compared on all columns.
 """
 
@@ -176,8 +177,6 @@ def _load_table(spark: SparkSession, table: str, src: DataFrame, target_root: st
         at = ntz_literal(loaded_at)
         new_rows = new_rows.withColumn("created_at", at).withColumn("updated_at", at)
     write_table(new_rows.select(*spec.column_names), target_path, mode="append")
-    stored.where(F.col("reject_reason").isNotNull()).write.mode("overwrite").parquet(
-        f"{run_root}/rejects/{table}")
     return {"table_name": table, "rows_read": read_obs.get["rows"],
             "rows_written": dec_obs.get["written"], "rows_rejected": dec_obs.get["rejected"]}
 
