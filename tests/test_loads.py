@@ -118,3 +118,43 @@ def test_cdc_route_partition_depends_on_key(spark):
     assert per_key.where("n > 1").count() == 0
     assert out.where("partition < 0 OR partition > 2").count() == 0
     assert out.count() == spark.read.parquet(folder("odd") + "/order_payments.parquet").distinct().count()
+
+
+def test_catalog_lifecycle(spark, tmp_path):
+    import uuid
+
+    from tidemark.sources import catalog as G
+    ns = f"lake_{uuid.uuid4().hex[:8]}"
+    G.create_namespace(spark, ns)
+    name = f"{ns}.smoke"
+    G.create_table(spark, name, spark.createDataFrame([], "id int, status string").schema,
+                   location=str(tmp_path / "smoke"))
+    G.append(spark.createDataFrame([(1, "pending"), (2, "complete")], "id int, status string"), name)
+    assert sorted(map(tuple, G.scan(spark, name).collect())) == [(1, "pending"), (2, "complete")]
+    assert "smoke" in [r["tableName"] for r in G.list_tables(spark, ns).collect()]
+    G.drop_namespace(spark, ns)
+    assert ns not in [r[0] for r in G.list_namespaces(spark).collect()]
+
+
+def test_avro_roundtrip_or_skip(spark):
+    from pyspark.sql.avro.functions import to_avro
+
+    from tidemark.operators import envelopes as E
+    rows = spark.read.parquet(folder("sf0.001") + "/order_payments.parquet").select(
+        "order_id", "payment_sequential", "payment_type")
+    try:
+        rows.select(to_avro(F.col("order_id"))).limit(1).collect()
+    except Exception as err:
+        pytest.skip(f"Avro module not on the classpath: {type(err).__name__}")
+    value_schema = (
+        '{"type":"record","name":"v","fields":['
+        '{"name":"order_id","type":["string","null"]},'
+        '{"name":"payment_sequential","type":["int","null"]},'
+        '{"name":"payment_type","type":["string","null"]}]}')
+    key_schema = (
+        '{"type":"record","name":"k","fields":['
+        '{"name":"order_id","type":["string","null"]},'
+        '{"name":"payment_sequential","type":["int","null"]}]}')
+    enc = E.to_avro_records(rows, ["order_id", "payment_sequential"], key_schema, value_schema, 1, 2)
+    back = E.from_avro_records(enc, {2: value_schema})
+    assert spark_rows(back) == spark_rows(rows)

@@ -93,3 +93,35 @@ def encode_records(rows: DataFrame, key: Sequence[str], value_columns: Sequence[
         *rows.columns,
         F.encode(F.to_json(F.struct(*[F.col(k) for k in key]), JSON_OPTIONS), "UTF-8").alias("key"),
         F.encode(to_json_value(rows, value_columns), "UTF-8").alias("value"))
+
+
+def to_avro_records(rows: DataFrame, key: Sequence[str], key_schema: str, value_schema: str,
+                    key_schema_id: int, value_schema_id: int) -> DataFrame:
+    """Binary Avro key and value with separate schemas, tagged with their registry ids.
+
+    Needs Spark's Avro module on the classpath.
+    """
+    from pyspark.sql.avro.functions import to_avro
+
+    return rows.select(
+        F.lit(key_schema_id).alias("key_schema_id"),
+        to_avro(F.struct(*[F.col(k) for k in key]), key_schema).alias("key"),
+        F.lit(value_schema_id).alias("value_schema_id"),
+        to_avro(F.struct(*[F.col(c) for c in rows.columns]), value_schema).alias("value"))
+
+
+def from_avro_records(records: DataFrame, value_schemas: dict[int, str]) -> DataFrame:
+    """Decode Avro values written under several registered schema versions.
+
+    Each version is decoded with its own schema and the results are aligned by name, so
+    columns a version lacks read as null.
+    """
+    from pyspark.sql.avro.functions import from_avro
+
+    parts = [records.where(F.col("value_schema_id") == sid)
+             .select(from_avro(F.col("value"), schema).alias("v")).select("v.*")
+             for sid, schema in sorted(value_schemas.items())]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p, allowMissingColumns=True)
+    return out
