@@ -358,13 +358,15 @@ def customers_scd2_history(spark: SparkSession, folder: str,
     log = read_log(spark, folder)
     recs = C.valid_changes(C.topic_records(log, "customers"), "customers")
     cols = [c for c in S.EXTRACTS["customers"].column_names]
-    once = recs.select(*cols, "partition", "offset", "record_ts", "is_delete").distinct()
+    base = run_dir(spark, "customers_history")
+    once = persist(recs.select(*cols, "partition", "offset", "record_ts", "is_delete").distinct(),
+                   f"{base}/records")
     linked = next_in_group(once, ["customer_id"], "offset", ["record_ts"], bucket_size=bucket_size)
     out = linked.where(~F.col("is_delete")).select(
         *cols, F.col("offset").alias("source_offset"), F.col("record_ts").alias("valid_from"),
         F.col("next_record_ts").alias("valid_to"),
         F.col("next_record_ts").isNull().alias("is_current"))
-    return persist(out, f"{run_dir(spark, 'customers_history')}/history")
+    return persist(out, f"{base}/history")
 
 
 CUSTOMERS_SCD2_HISTORY_SQL = f"""
@@ -432,10 +434,15 @@ RESTRICT_DELETE_SQL = _restrict_sql()
 # Lateness
 # ---------------------------------------------------------------------------
 def flag_late(log: DataFrame, lateness: dt.timedelta = LATENESS, *,
-              bucket_size: int = DEFAULT_BUCKET) -> DataFrame:
+              bucket_size: int = DEFAULT_BUCKET, staging: str | None = None) -> DataFrame:
     """Positions of the log with ``is_late``: older than ``lateness`` before the newest
-    record with a lower offset in the same topic partition.  Parallel within a partition."""
+    record with a lower offset in the same topic partition.  Parallel within a partition.
+
+    With ``staging`` the distinct positions are written there first, so the two branches
+    of the range stitching read a table instead of scanning the log twice."""
     once = log.select("topic", "partition", "offset", "timestamp").distinct()
+    if staging:
+        once = persist(once, staging)
     with_max = max_before(once, ["topic", "partition"], "offset", "timestamp",
                           bucket_size=bucket_size, out="newest_before")
     slack = int(lateness.total_seconds() * 1_000_000)
@@ -447,8 +454,9 @@ def flag_late(log: DataFrame, lateness: dt.timedelta = LATENESS, *,
 
 def late_data_split(spark: SparkSession, folder: str, bucket_size: int = DEFAULT_BUCKET) -> DataFrame:
     """Flag late records and write on-time and late records to separate tables."""
-    flagged = flag_late(read_log(spark, folder), bucket_size=bucket_size)
     base = run_dir(spark, "late_split")
+    flagged = flag_late(read_log(spark, folder), bucket_size=bucket_size,
+                        staging=f"{base}/positions")
     stored = persist(flagged, f"{base}/flagged")
     stored.where(~F.col("is_late")).drop("is_late").write.mode("overwrite").parquet(f"{base}/on_time")
     stored.where(F.col("is_late")).drop("is_late").write.mode("overwrite").parquet(f"{base}/late")
@@ -476,10 +484,11 @@ def late_change_partition_refresh(spark: SparkSession, folder: str,
     partitions are overwritten (dynamic partition overwrite).
     """
     log = read_log(spark, folder)
-    flags = flag_late(log, bucket_size=bucket_size).select("topic", "partition", "offset", "is_late")
+    base = run_dir(spark, "daily_changes")
+    flags = flag_late(log, bucket_size=bucket_size, staging=f"{base}/positions").select(
+        "topic", "partition", "offset", "is_late")
     valid = _positions(decode_captured(log), lambda s: s == C.VALID).select(
         "table_name", "topic", "partition", "offset", utc_date(F.col("record_ts")).alias("change_date"))
-    base = run_dir(spark, "daily_changes")
     records = persist(valid.join(flags, ["topic", "partition", "offset"], "left"), f"{base}/records")
     table = f"{base}/daily"
 

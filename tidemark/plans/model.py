@@ -139,7 +139,9 @@ def order_headers_once(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def items_once(spark: SparkSession, folder: str) -> DataFrame:
-    items = read_extract(spark, folder, "order_items")
+    """One item row per key.  Items are hash-partitioned by order once; that partitioning
+    serves the per-key pick, the per-order aggregate and the join to the header."""
+    items = read_extract(spark, folder, "order_items").repartition("order_id")
     return K.pick_row(items, ["order_id", "order_item_id"], ITEM_PICK)
 
 
@@ -148,7 +150,7 @@ def order_facts(spark: SparkSession, folder: str) -> DataFrame:
     items = items_once(spark, folder).groupBy("order_id").agg(
         F.count(F.lit(1)).alias("item_count"), F.sum("price").alias("items_price"),
         F.sum("freight_value").alias("freight_total"))
-    payments = K.pick_row(read_extract(spark, folder, "order_payments"),
+    payments = K.pick_row(read_extract(spark, folder, "order_payments").repartition("order_id"),
                           ["order_id", "payment_sequential"], PAYMENT_PICK) \
         .groupBy("order_id").agg(F.sum("payment_value").alias("payment_total"))
     reviews = read_extract(spark, folder, "order_reviews").where(F.col("review_id").isNotNull())
