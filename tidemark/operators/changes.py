@@ -34,11 +34,6 @@ _CORRUPT = "_malformed"
 _DELETED = "__deleted"
 
 
-def table_of_topic(topic: Column) -> Column:
-    """``retail.oltp.orders`` -> ``orders``."""
-    return F.element_at(F.split(topic, r"\."), -1)
-
-
 def schema_table(topic: Column) -> Column:
     """``retail.oltp.orders`` -> ``oltp.orders``: the topic without its prefix."""
     return F.regexp_extract(topic, r"^[^.]*\.(.*)$", 1)
@@ -177,13 +172,6 @@ def current_state(log: DataFrame, table: str) -> DataFrame:
                          state_columns(table))
 
 
-def as_state(changes: DataFrame, table: str) -> DataFrame:
-    """Decoded valid changes in the layout of stored state (with markers and offsets)."""
-    spec = S.change_spec(table)
-    cols = state_columns(table)
-    return changes.select(*cols, F.col("offset").alias("source_offset"), "is_delete")
-
-
 def merge_state(state: DataFrame, changes: DataFrame, table: str) -> DataFrame:
     """Apply a batch of valid changes to stored state; the highest offset per key wins.
 

@@ -20,14 +20,6 @@ DEFAULT_BUCKET = 1 << 20
 _B = "_range"
 
 
-def _join_cond(left: DataFrame, right: DataFrame, cols: list[str]):
-    cond = None
-    for c in cols:
-        eq = left[c].eqNullSafe(right[c])
-        cond = eq if cond is None else cond & eq
-    return cond
-
-
 def next_in_group(df: DataFrame, group: list[str], order: str, values: list[str], *,
                   bucket_size: int = DEFAULT_BUCKET, prefix: str = "next_") -> DataFrame:
     """Add ``<prefix><v>``: the value of ``v`` on the group's next row by ``order``.
