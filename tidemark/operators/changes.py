@@ -130,6 +130,50 @@ def decode_changes(records: DataFrame, table: str, *, keep_text: bool = False,
     )
 
 
+def decode_captured_once(log: DataFrame, tables: list[str] | None = None) -> DataFrame:
+    """Status of every non-null record of several captured tables in one scan.
+
+    One ``from_json`` over the union of the tables' fields (read as text) serves all
+    topics; the type checks of each table apply to its own topic.  Returns
+    ``table_name, topic, partition, offset, record_ts, key_value, status, is_delete,
+    key_text, value_text``, one row per record (repeats kept).
+    """
+    tables = list(tables or S.CAPTURED)
+    specs = {t: S.change_spec(t) for t in tables}
+    fields = sorted({c for sp in specs.values() for c in sp.column_names})
+    keys = sorted({k for sp in specs.values() for k in sp.key})
+    text = F.col("value").cast("string")
+    v = F.from_json(text, _text_schema(fields + [_DELETED, _CORRUPT]),
+                    {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"})
+    k = F.from_json(F.col("key").cast("string"), _text_schema(keys))
+    topics = {S.topic_of(t): t for t in tables}
+    base = drop_tombstones(log).where(F.col("topic").isin(list(topics))).select(
+        "topic", "partition", "offset", F.col("timestamp").alias("record_ts"),
+        v.alias("_v"), k.alias("_k"), F.col("key").cast("string").alias("key_text"),
+        text.alias("value_text"))
+    table_name = F.lit(None).cast("string")
+    bad = F.lit(False)
+    key_value = F.lit(None).cast("string")
+    for t, sp in specs.items():
+        on = F.col("topic") == F.lit(S.topic_of(t))
+        table_name = F.when(on, F.lit(t)).otherwise(table_name)
+        checks = F.lit(False)
+        for f, dtype in sp.columns:
+            if not isinstance(dtype, T.StringType):
+                raw = F.col(f"_v.{f}")
+                checks = checks | (raw.isNotNull() & _convert(raw, dtype).isNull())
+        bad = F.when(on, checks).otherwise(bad)
+        key_value = F.when(on, F.concat_ws("|", *[F.col(f"_k.{c}") for c in sp.key])) \
+            .otherwise(key_value)
+    deleted = F.col(f"_v.{_DELETED}")
+    malformed = (F.col("_v").isNull() | F.col(f"_v.{_CORRUPT}").isNotNull() | deleted.isNull()
+                 | ~deleted.isin("true", "false"))
+    status = F.when(malformed, F.lit(MALFORMED)).when(bad, F.lit(BAD_TYPE)).otherwise(F.lit(VALID))
+    return base.select(table_name.alias("table_name"), "topic", "partition", "offset", "record_ts",
+                       key_value.alias("key_value"), status.alias("status"),
+                       (deleted == F.lit("true")).alias("is_delete"), "key_text", "value_text")
+
+
 def valid_changes(records: DataFrame, table: str) -> DataFrame:
     """Valid decoded changes of one table (malformed and badly typed records ignored)."""
     return decode_changes(records, table).where(F.col("status") == F.lit(VALID)).drop("status")

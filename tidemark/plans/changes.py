@@ -182,54 +182,38 @@ def incremental_merge_batches(spark: SparkSession, folder: str, batches: int = 1
 # ---------------------------------------------------------------------------
 # Decode and quarantine
 # ---------------------------------------------------------------------------
-def decode_captured(log: DataFrame, *, keep_text: bool = False) -> dict[str, DataFrame]:
-    """Decoded records of each captured table, once per position."""
-    return {t: C.once_per_position(C.decode_changes(C.topic_records(log, t), t, keep_text=keep_text))
-            for t in S.CAPTURED}
-
-
-def _positions(decoded: dict[str, DataFrame], status_filter) -> DataFrame:
-    parts = [
-        df.where(status_filter(F.col("status"))).select(
-            F.lit(t).alias("table_name"), "topic", "partition", "offset", "is_delete",
-            "key_value", "record_ts", "status", *(["value_text"] if "value_text" in df.columns else []))
-        for t, df in decoded.items()
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def captured_positions(log: DataFrame) -> DataFrame:
+    """Every non-null captured record with its decode status, once per position (one scan)."""
+    return C.once_per_position(C.decode_captured_once(log))
 
 
 def silver_change_decode(spark: SparkSession, folder: str) -> DataFrame:
     """Decode landed change records into one typed table per captured table.
 
-    Tombstones and uncaptured tables are dropped; invalid records go to a quarantine
-    table with their reason.  Returns one row per valid position.
+    The log is scanned once: every captured record's status is written to a table
+    partitioned by ``table_name``; typed rows of each table are then decoded from its own
+    partition, and invalid records go to the quarantine table with their reason.
+    Returns one row per valid position.
     """
     log = read_log(spark, folder)
     base = run_dir(spark, "silver")
-    decoded = decode_captured(log, keep_text=True)
-    for table, df in decoded.items():
-        stored = persist(df, f"{base}/decoded/{table}")
-        stored.where(F.col("status") == C.VALID).drop("status", "value_text").write.mode(
-            "overwrite").parquet(f"{base}/silver/{table}")
-        stored.where(F.col("status") != C.VALID).select(
-            "topic", "partition", "offset", F.col("status").alias("reason"), "value_text"
-        ).write.mode("overwrite").parquet(f"{base}/quarantine/table={table}")
-    valid = [spark.read.parquet(f"{base}/silver/{t}").select(
-        F.lit(t).alias("table_name"), "partition", "offset", "is_delete", "key_value", "record_ts")
-        for t in S.CAPTURED]
-    out = valid[0]
-    for v in valid[1:]:
-        out = out.unionByName(v)
-    return out
+    stored = persist(captured_positions(log), f"{base}/decoded", partition_by=["table_name"])
+    stored.where(F.col("status") != C.VALID).select(
+        "topic", "partition", "offset", F.col("status").alias("reason"), "value_text"
+    ).write.mode("overwrite").parquet(f"{base}/quarantine")
+    valid = stored.where(F.col("status") == C.VALID)
+    for table in S.CAPTURED:
+        rows = valid.where(F.col("table_name") == table).select(
+            F.encode("key_text", "UTF-8").alias("key"), F.encode("value_text", "UTF-8").alias("value"),
+            "topic", "partition", "offset", F.col("record_ts").alias("timestamp"))
+        typed = C.decode_changes(rows, table).drop("status")
+        typed.write.mode("overwrite").parquet(f"{base}/silver/{table}")
+    return valid.select("table_name", "partition", "offset", "is_delete", "key_value", "record_ts")
 
 
 def change_record_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Captured change records that cannot be decoded, with the reason, written aside."""
-    log = read_log(spark, folder)
-    bad = _positions(decode_captured(log, keep_text=True), lambda s: s != C.VALID)
+    bad = captured_positions(read_log(spark, folder)).where(F.col("status") != C.VALID)
     out = bad.select("topic", "partition", "offset", F.col("status").alias("reason"), "value_text")
     return persist(out, f"{run_dir(spark, 'quarantine')}/change_records")
 
@@ -487,7 +471,7 @@ def late_change_partition_refresh(spark: SparkSession, folder: str,
     base = run_dir(spark, "daily_changes")
     flags = flag_late(log, bucket_size=bucket_size, staging=f"{base}/positions").select(
         "topic", "partition", "offset", "is_late")
-    valid = _positions(decode_captured(log), lambda s: s == C.VALID).select(
+    valid = captured_positions(log).where(F.col("status") == C.VALID).select(
         "table_name", "topic", "partition", "offset", utc_date(F.col("record_ts")).alias("change_date"))
     records = persist(valid.join(flags, ["topic", "partition", "offset"], "left"), f"{base}/records")
     table = f"{base}/daily"
