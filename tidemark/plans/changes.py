@@ -516,3 +516,92 @@ FROM (
   )
   GROUP BY topic, fields
 )"""
+
+
+def key_reuse_audit(spark: SparkSession, folder: str, bucket_size: int = DEFAULT_BUCKET) -> DataFrame:
+    """Keys of captured tables that were deleted, with how often they came back.
+
+    Per key over its valid records (positions once, by offset): ``records``, ``deletes``,
+    ``revivals`` (deletes followed by a newer non-delete record), ``lives`` (runs of
+    existence) and ``present`` (the latest record is not a delete).  The "next record"
+    step splits a much-reused key over offset ranges, so it does not stall one task.
+    """
+    log = read_log(spark, folder)
+    base = run_dir(spark, "key_reuse")
+    recs = captured_positions(log).where(F.col("status") == C.VALID).select(
+        "table_name", "key_value", "partition", "offset", "is_delete")
+    recs = persist(recs, f"{base}/records")
+    linked = next_in_group(recs, ["table_name", "key_value"], "offset", ["is_delete"],
+                           bucket_size=bucket_size)
+    revival = F.col("is_delete") & (F.col("next_is_delete") == F.lit(False))
+    per_key = linked.groupBy("table_name", "key_value").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count(F.when(F.col("is_delete"), 1)).alias("deletes"),
+        F.count(F.when(revival, 1)).alias("revivals"),
+        F.min(F.struct("offset", "is_delete")).alias("_first"),
+        F.max(F.struct("offset", "is_delete")).alias("_last"))
+    out = per_key.where(F.col("deletes") > 0).select(
+        "table_name", "key_value", "records", "deletes", "revivals",
+        (F.col("revivals") + F.when(F.col("_first.is_delete"), 0).otherwise(1)).alias("lives"),
+        (~F.col("_last.is_delete")).alias("present"))
+    return persist(out, f"{base}/audit")
+
+
+def _key_reuse_sql() -> str:
+    valid = " UNION ALL ".join(
+        f"""SELECT DISTINCT '{t}' AS table_name, key_value, "partition", "offset", is_delete
+            FROM ({decoded_topic_sql(t)}) WHERE status = 'valid'""" for t in S.CAPTURED)
+    return f"""
+    SELECT table_name, key_value, count(*) AS records, count(*) FILTER (WHERE is_delete) AS deletes,
+           count(*) FILTER (WHERE is_delete AND nxt = false) AS revivals,
+           count(*) FILTER (WHERE is_delete AND nxt = false)
+             + CASE WHEN arg_min(is_delete, "offset") THEN 0 ELSE 1 END AS lives,
+           NOT arg_max(is_delete, "offset") AS present
+    FROM (SELECT *, lead(is_delete) OVER (PARTITION BY table_name, key_value ORDER BY "offset") AS nxt
+          FROM ({valid}))
+    GROUP BY table_name, key_value HAVING count(*) FILTER (WHERE is_delete) > 0"""
+
+
+KEY_REUSE_AUDIT_SQL = _key_reuse_sql()
+
+# Delay the streaming de-duplication keeps state for; records older than the newest seen
+# by more than this may pass unchecked.
+DEDUP_DELAY = dt.timedelta(hours=72)
+
+
+def lateness_profile(spark: SparkSession, folder: str, bucket_size: int = DEFAULT_BUCKET) -> DataFrame:
+    """Per topic: how far records arrive behind newer ones, to size lateness and watermarks.
+
+    ``lag`` of a record is how much older it is than the newest record with a lower offset
+    in its topic partition (0 when not older).  Reports positions, records late by more
+    than an hour, records beyond the 72-hour de-duplication delay, and the largest lag.
+    """
+    log = read_log(spark, folder)
+    base = run_dir(spark, "lateness")
+    once = persist(log.select("topic", "partition", "offset", "timestamp").distinct(),
+                   f"{base}/positions")
+    with_max = max_before(once, ["topic", "partition"], "offset", "timestamp",
+                          bucket_size=bucket_size, out="newest_before")
+    lag_us = F.greatest(F.unix_micros("newest_before") - F.unix_micros("timestamp"), F.lit(0))
+    lag_us = F.coalesce(lag_us, F.lit(0))
+    hour, delay = 3_600_000_000, int(DEDUP_DELAY.total_seconds() * 1_000_000)
+    return with_max.groupBy("topic").agg(
+        F.count(F.lit(1)).alias("positions"),
+        F.count(F.when(lag_us > hour, 1)).alias("late_records"),
+        F.count(F.when(lag_us > delay, 1)).alias("beyond_dedup_delay"),
+        (F.max(lag_us) / F.lit(1_000_000.0)).alias("max_lag_seconds"))
+
+
+LATENESS_PROFILE_SQL = """
+SELECT topic, count(*) AS positions,
+       count(*) FILTER (WHERE lag > 3600000000) AS late_records,
+       count(*) FILTER (WHERE lag > 259200000000) AS beyond_dedup_delay,
+       max(lag) / 1000000.0 AS max_lag_seconds
+FROM (
+  SELECT topic, coalesce(greatest(epoch_us(prev_max) - epoch_us("timestamp"), 0), 0) AS lag
+  FROM (
+    SELECT *, max("timestamp") OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+                                     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_max
+    FROM (SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM change_log)
+  )
+) GROUP BY topic"""

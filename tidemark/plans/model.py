@@ -270,3 +270,30 @@ SELECT p.customer_unique_id, count(DISTINCT p.customer_id) AS customer_ids,
        max(h.order_purchase_timestamp) AS last_purchase
 FROM pairs p LEFT JOIN order_headers h ON h.customer_id = p.customer_id
 GROUP BY p.customer_unique_id"""
+
+
+def order_payment_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per order: what the items charge (price plus freight) against what was paid.
+
+    Built on the order fact, so items and payments are each reduced to one row per order
+    before they meet.  ``outcome`` is ``no_items``, ``no_payment``, ``match``,
+    ``underpaid`` or ``overpaid``.
+    """
+    fact = order_facts(spark, folder)
+    charged = (F.col("items_price") + F.col("freight_total")).cast("decimal(28,2)")
+    gap = (F.col("payment_total") - charged).cast("decimal(29,2)")
+    outcome = (F.when(F.col("item_count") == 0, "no_items")
+               .when(F.col("payment_total") == 0, "no_payment")
+               .when(gap == 0, "match").when(gap < 0, "underpaid").otherwise("overpaid"))
+    return fact.select("order_id", "order_status", "item_count", charged.alias("charged"),
+                       "payment_total", gap.alias("difference"), outcome.alias("outcome"))
+
+
+ORDER_PAYMENT_RECONCILIATION_SQL = f"""
+SELECT order_id, order_status, item_count, items_price + freight_total AS charged, payment_total,
+       payment_total - (items_price + freight_total) AS difference,
+       CASE WHEN item_count = 0 THEN 'no_items' WHEN payment_total = 0 THEN 'no_payment'
+            WHEN payment_total = items_price + freight_total THEN 'match'
+            WHEN payment_total < items_price + freight_total THEN 'underpaid'
+            ELSE 'overpaid' END AS outcome
+FROM ({FACT_ORDERS_SQL})"""
