@@ -54,13 +54,28 @@ def topic_records(log: DataFrame, table: str) -> DataFrame:
     return log.where(F.col("topic") == F.lit(S.topic_of(table)))
 
 
-def once_per_position(df: DataFrame) -> DataFrame:
+# Repeated positions are marked by broadcast only up to this many; beyond it every
+# record is de-duplicated by a plain shuffle.
+MAX_REPEATED_POSITIONS = 5_000_000
+
+
+def once_per_position(df: DataFrame, *, max_repeated: int = MAX_REPEATED_POSITIONS) -> DataFrame:
     """One row per ``(topic, partition, offset)``.
 
-    Records read again share their position and all their content, so a plain
-    ``distinct`` over the (already narrowed) columns removes them with a hash aggregate.
+    Records read again share their position and all their content.  Only the narrow
+    position columns are shuffled to find positions seen more than once; those are
+    counted, and when their number is within ``max_repeated`` they are broadcast as a
+    marker, so only the repeated records are collapsed and the payload of all others is
+    never shuffled.  Above the bound, the whole input is de-duplicated with ``distinct``.
     """
-    return df.distinct()
+    repeated = df.groupBy(*S.POSITION).agg(F.count(F.lit(1)).alias("_n")) \
+        .where(F.col("_n") > 1).select(*S.POSITION).checkpoint(eager=True)
+    if repeated.count() > max_repeated:
+        return df.distinct()
+    marked = df.join(F.broadcast(repeated.withColumn("_again", F.lit(True))), S.POSITION, "left")
+    single = marked.where(F.col("_again").isNull()).drop("_again")
+    again = marked.where(F.col("_again")).drop("_again").distinct()
+    return single.unionByName(again).select(*df.columns)
 
 
 def _text_schema(fields: Iterable[str]) -> T.StructType:

@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 
 from tidemark import spec as S
 from tidemark.operators import envelopes as E
+from tidemark.operators.changes import once_per_position
 from tidemark.session import new_run_id, run_dir
 from tidemark.sources import log as G
 from tidemark.sources.tables import extract_path, read_extract, read_log
@@ -24,7 +25,7 @@ TOPIC_READ_SQL = "SELECT * FROM change_log WHERE topic = 'retail.oltp.orders'"
 
 def topic_write(spark: SparkSession, folder: str) -> DataFrame:
     """Publish each log position once to its topic and partition; read the written log back."""
-    records = read_log(spark, folder).distinct()
+    records = once_per_position(read_log(spark, folder))
     sink = f"{run_dir(spark, 'topics')}/log"
     G.write_topics(records, sink)
     return spark.read.parquet(sink).select("topic", "partition", "key", "value")
@@ -74,9 +75,9 @@ def read_published(spark: SparkSession, sink: str, table: str) -> DataFrame:
         F.col("v.__deleted").alias("deleted"))
 
 
-def bronze_ingest(spark: SparkSession, log: DataFrame, bronze_path: str) -> DataFrame:
-    """Land ``log`` in the bronze table at ``bronze_path``; returns the rows added."""
-    return G.land_bronze(log, bronze_path, new_run_id())
+def bronze_ingest(spark: SparkSession, log: DataFrame, bronze_path: str) -> None:
+    """Land ``log`` in the bronze table at ``bronze_path`` under a new run id."""
+    G.land_bronze(log, bronze_path, new_run_id())
 
 
 def bronze_change_ingest(spark: SparkSession, folder: str) -> DataFrame:

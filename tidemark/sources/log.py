@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark import spec as S
+from tidemark.operators.changes import once_per_position
 
 DEFAULT_PARTITIONS = 3
 
@@ -66,15 +67,16 @@ def write_topics(records: DataFrame, sink: str, *, fmt: str = "parquet",
     write_log(records, sink)
 
 
-def land_bronze(log: DataFrame, bronze_path: str, run_id: str) -> DataFrame:
-    """Append the log's positions not yet in the bronze table; returns what was added.
+def land_bronze(log: DataFrame, bronze_path: str, run_id: str) -> None:
+    """Append the log's positions not yet in the bronze table.
 
     Copies of one position are collapsed, and the positions already landed are looked
     up only inside the incoming offset range of each topic partition, so the anti-join
     reads a slice of bronze rather than all of it.  Each row records its ingest run.
     """
     spark = log.sparkSession
-    incoming = log.select("topic", "partition", "offset", "key", "value", "timestamp").distinct()
+    incoming = once_per_position(
+        log.select("topic", "partition", "offset", "key", "value", "timestamp"))
     try:
         landed = spark.read.parquet(bronze_path).select("topic", "partition", "offset")
         ranges = incoming.groupBy("topic", "partition").agg(
@@ -86,4 +88,3 @@ def land_bronze(log: DataFrame, bronze_path: str, run_id: str) -> DataFrame:
         fresh = incoming
     fresh = fresh.withColumn("ingest_run", F.lit(run_id))
     fresh.write.mode("append").partitionBy("topic").parquet(bronze_path)
-    return fresh
