@@ -54,10 +54,7 @@ def test_topic_write_keeps_positions(spark, duck, sf):
 
 def test_rerun_adds_nothing(spark, duck):
     out = {r["table_name"]: r for r in L.oltp_rerun_reconcile(spark, folder("sf0.01")).collect()}
-    loaded = {r["table_name"]: r["loaded_rows"] for r in
-              duck("sf0.01").sql(L.OLTP_MODEL_LOAD_SQL).fetchall() and
-              [dict(zip(["table_name", "loaded_rows"], x[:2]))
-               for x in duck("sf0.01").sql(L.OLTP_MODEL_LOAD_SQL).fetchall()]}
+    loaded = {x[0]: x[1] for x in duck("sf0.01").sql(L.OLTP_MODEL_LOAD_SQL).fetchall()}
     assert set(out) == set(loaded)
     for name, row in out.items():
         assert row["added_on_rerun"] == 0
