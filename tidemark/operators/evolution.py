@@ -18,8 +18,10 @@ def _quote(name: str) -> str:
 
 
 def create_table(spark: SparkSession, name: str, df: DataFrame, location: str) -> DataFrame:
-    """Write ``df`` to ``location`` and register it as table ``name``."""
-    df.write.mode("overwrite").parquet(location)
+    """Write ``df`` to a new ``location`` and register it as table ``name``.
+
+    Existing data at ``location`` is never replaced; the write fails instead."""
+    df.write.mode("errorifexists").parquet(location)
     spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
     spark.sql(f"CREATE TABLE {_quote(name)} USING parquet LOCATION '{location}'")
     return spark.table(name)
@@ -48,7 +50,7 @@ def drop_column(spark: SparkSession, name: str, column: str, new_location: str)
     """
     current = spark.table(name)
     kept = current.drop(column)
-    kept.write.mode("overwrite").parquet(new_location)
+    kept.write.mode("errorifexists").parquet(new_location)
     spark.sql(f"DROP TABLE {_quote(name)}")
     spark.sql(f"CREATE TABLE {_quote(name)} USING parquet LOCATION '{new_location}'")
     return spark.table(name)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def partitioned_write(df: DataFrame, path: str, by: str, *, max_rows_per_file: int,
-                      mode: str = "overwrite") -> None:
+                      mode: str = "errorifexists") -> None:
     """Write ``df`` partitioned by the low-cardinality column ``by`` with bounded files."""
     df.hint("rebalance", by).write.mode(mode).option("maxRecordsPerFile", max_rows_per_file) \
         .partitionBy(by).parquet(path)
@@ -47,7 +47,7 @@ def compact_files(spark: SparkSession, source: str, target: str, *,
     if target_file_bytes:
         spark.conf.set(key, str(target_file_bytes))
     try:
-        spark.read.format(fmt).load(source).hint("rebalance").write.mode("overwrite") \
+        spark.read.format(fmt).load(source).hint("rebalance").write.mode("errorifexists") \
             .format(fmt).option("maxRecordsPerFile", max_rows_per_file).save(target)
     finally:
         spark.conf.set(key, before)

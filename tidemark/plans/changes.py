@@ -200,14 +200,14 @@ def silver_change_decode(spark: SparkSession, folder: str) -> DataFrame:
     stored = persist(captured_positions(log), f"{base}/decoded", partition_by=["table_name"])
     stored.where(F.col("status") != C.VALID).select(
         "topic", "partition", "offset", F.col("status").alias("reason"), "value_text"
-    ).write.mode("overwrite").parquet(f"{base}/quarantine")
+    ).write.mode("errorifexists").parquet(f"{base}/quarantine")
     valid = stored.where(F.col("status") == C.VALID)
     for table in S.CAPTURED:
         rows = valid.where(F.col("table_name") == table).select(
             F.encode("key_text", "UTF-8").alias("key"), F.encode("value_text", "UTF-8").alias("value"),
             "topic", "partition", "offset", F.col("record_ts").alias("timestamp"))
         typed = C.decode_changes(rows, table).drop("status")
-        typed.write.mode("overwrite").parquet(f"{base}/silver/{table}")
+        typed.write.mode("errorifexists").parquet(f"{base}/silver/{table}")
     return valid.select("table_name", "partition", "offset", "is_delete", "key_value", "record_ts")
 
 
@@ -442,8 +442,8 @@ def late_data_split(spark: SparkSession, folder: str, bucket_size: int = DEFAULT
     flagged = flag_late(read_log(spark, folder), bucket_size=bucket_size,
                         staging=f"{base}/positions")
     stored = persist(flagged, f"{base}/flagged")
-    stored.where(~F.col("is_late")).drop("is_late").write.mode("overwrite").parquet(f"{base}/on_time")
-    stored.where(F.col("is_late")).drop("is_late").write.mode("overwrite").parquet(f"{base}/late")
+    stored.where(~F.col("is_late")).drop("is_late").write.mode("errorifexists").parquet(f"{base}/on_time")
+    stored.where(F.col("is_late")).drop("is_late").write.mode("errorifexists").parquet(f"{base}/late")
     on_time = spark.read.parquet(f"{base}/on_time").withColumn("is_late", F.lit(False))
     late = spark.read.parquet(f"{base}/late").withColumn("is_late", F.lit(True))
     return on_time.unionByName(late).select("topic", "partition", "offset", "is_late")
@@ -480,7 +480,7 @@ def late_change_partition_refresh(spark: SparkSession, folder: str,
         return df.groupBy("table_name", "change_date").agg(F.count(F.lit(1)).alias("changes"))
 
     counts(records.where(~F.col("is_late"))).repartition("change_date").write.mode(
-        "overwrite").partitionBy("change_date").parquet(table)
+        "errorifexists").partitionBy("change_date").parquet(table)
     touched = records.where(F.col("is_late")).select("change_date").distinct()
     redo = counts(records.join(touched, "change_date", "left_semi"))
     redo.repartition("change_date").write.mode("overwrite") \

@@ -101,7 +101,7 @@ def table_append(spark: SparkSession, folder: str, table: str = "order_payments"
     """Append an extract to an empty lake table twice; existing rows are never touched."""
     path = f"{run_dir(spark, 'append')}/{table}"
     spec = S.EXTRACTS[table]
-    write_table(spark.createDataFrame([], spec.schema), path, mode="overwrite")
+    write_table(spark.createDataFrame([], spec.schema), path)
     for _ in range(2):
         write_table(read_extract(spark, folder, table), path, mode="append")
     return spark.read.parquet(path)

@@ -175,7 +175,7 @@ def fact_orders(spark: SparkSession, folder: str) -> DataFrame:
     path = f"{run_dir(spark, 'fact_orders')}/fact_orders"
     fact = order_facts(spark, folder).withColumn("purchase_month",
                                                  month_string("order_purchase_timestamp"))
-    fact.hint("rebalance", "purchase_month").write.mode("overwrite") \
+    fact.hint("rebalance", "purchase_month").write.mode("errorifexists") \
         .partitionBy("purchase_month").parquet(path)
     return spark.read.parquet(path).drop("purchase_month")
 

@@ -132,9 +132,9 @@ def order_rule_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     base = run_dir(spark, "order_rules")
     checked = persist(orders.withColumn("reason", R.first_failed_rule(order_rules())),
                       f"{base}/checked")
-    checked.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(
+    checked.where(F.col("reason").isNull()).drop("reason").write.mode("errorifexists").parquet(
         f"{base}/clean")
-    checked.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{base}/quarantine")
+    checked.where(F.col("reason").isNotNull()).write.mode("errorifexists").parquet(f"{base}/quarantine")
     clean = spark.read.parquet(f"{base}/clean").select("order_id", F.lit(None).cast("string")
                                                         .alias("reason"))
     bad = spark.read.parquet(f"{base}/quarantine").select("order_id", "reason")

@@ -29,7 +29,7 @@ CSV_OPTIONS = {
 }
 
 
-def write_csv(df: DataFrame, path: str, *, mode: str = "overwrite") -> None:
+def write_csv(df: DataFrame, path: str, *, mode: str = "errorifexists") -> None:
     """Write ``df`` as CSV files with a header row."""
     df.write.mode(mode).options(**CSV_OPTIONS).option("emptyValue", '""').option(
         "nullValue", "").option("quoteAll", "false").csv(path)

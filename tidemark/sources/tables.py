@@ -41,8 +41,10 @@ def read_extract(spark: SparkSession, folder: str, name: str, *, rename: bool =
     return df.select(*cols)
 
 
-def write_table(df: DataFrame, path: str, *, mode: str = "overwrite",
+def write_table(df: DataFrame, path: str, *, mode: str = "errorifexists",
                 partition_by: list[str] | None = None, max_records_per_file: int | None = None) -> None:
+    """Write ``df`` as Parquet.  By default a path that already holds data is an error;
+    ``mode="overwrite"`` replaces it and ``mode="append"`` adds to it."""
     w = df.write.mode(mode).format("parquet")
     if partition_by:
         w = w.partitionBy(*partition_by)
