@@ -17,6 +17,25 @@ def stored_lookup(lookup: DataFrame, path: str) -> tuple[DataFrame, int]:
     return stored, stored.count()
 
 
+def measured(df: DataFrame) -> tuple[DataFrame, int]:
+    """``df`` checkpointed (lineage cut, written below the checkpoint folder) and its rows."""
+    stored = df.checkpoint(eager=True)
+    return stored, stored.count()
+
+
+def semi_filter(big: DataFrame, keys: DataFrame, on: list[str], *, anti: bool = False,
+                max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Rows of ``big`` whose ``on`` values are (or, with ``anti``, are not) among ``keys``.
+
+    ``keys`` is measured first; within ``max_rows`` it is broadcast, so ``big`` is filtered
+    where it lies and a heavy value on it never gathers in one task.  Above the bound the
+    semi join shuffles and adaptive execution splits skewed partitions.
+    """
+    stored, rows = measured(keys.select(*on).distinct())
+    side = F.broadcast(stored) if rows <= max_rows else stored
+    return big.join(side, on, "left_anti" if anti else "left_semi")
+
+
 def join_lookup(fact: DataFrame, lookup: DataFrame, rows: int, on: list[str], *,
                 how: str = "left", max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Join ``fact`` to a lookup with one row per ``on`` value.

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import key_string, nulls_last
+from tidemark.operators.joins import semi_filter
 
 
 def pick_row(df: DataFrame, key: Sequence[str], order: Sequence[str | Column] | None = None) -> DataFrame:
@@ -105,7 +106,14 @@ def orphan_counts(child: DataFrame, column: str, parent: DataFrame,
 
 def foreign_key_violations(child: DataFrame, column: str, parent: DataFrame,
                            parent_column: str | None = None) -> DataFrame:
-    """Child rows whose non-null foreign key matches no parent key (repeats kept)."""
+    """Child rows whose non-null foreign key matches no parent key (repeats kept).
+
+    The missing values are found among the child's distinct values first (a partial
+    aggregate, so heavy values are combined map-side); the child rows holding them are
+    then picked out with a measured semi join instead of joining every child row.
+    """
     parent_column = parent_column or column
     keys = parent.select(F.col(parent_column).alias(column)).where(F.col(column).isNotNull())
-    return child.where(F.col(column).isNotNull()).join(keys, column, "left_anti")
+    present = child.where(F.col(column).isNotNull())
+    missing = present.select(column).distinct().join(keys, column, "left_anti")
+    return semi_filter(present, missing, [column])

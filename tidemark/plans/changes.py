@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tidemark import spec as S
 from tidemark.functions.columns import before_instant, utc_date
 from tidemark.operators import changes as C
+from tidemark.operators.joins import semi_filter
 from tidemark.operators.ordered import DEFAULT_BUCKET, max_before, next_in_group
 from tidemark.session import run_dir
 from tidemark.sources.tables import persist, read_log
@@ -366,8 +367,8 @@ FROM (
 def restrict_delete(spark: SparkSession, folder: str) -> DataFrame:
     """Captured deletes of customers and orders that children still reference.
 
-    Children are counted per key first, so the join pairs keys with counts and never
-    multiplies rows.
+    Child rows are first narrowed to the deleted keys with a measured semi join, then
+    counted per key, so the final join pairs keys with counts and never multiplies rows.
     """
     from tidemark.sources.tables import read_extract
 
@@ -384,8 +385,10 @@ def restrict_delete(spark: SparkSession, folder: str) -> DataFrame:
             (F.col("status") != C.MALFORMED) & F.col("is_delete")).select(
             "topic", "partition", "offset", F.col(key).alias("deleted_key")).distinct()
         for child, fk in kids:
-            counts = read_extract(spark, folder, child).where(F.col(fk).isNotNull()) \
-                .groupBy(F.col(fk).alias("deleted_key")).agg(F.count(F.lit(1)).alias("child_rows"))
+            referencing = semi_filter(
+                read_extract(spark, folder, child).select(F.col(fk).alias("deleted_key")),
+                deletes.select("deleted_key"), ["deleted_key"])
+            counts = referencing.groupBy("deleted_key").agg(F.count(F.lit(1)).alias("child_rows"))
             parts.append(deletes.join(counts, "deleted_key").select(
                 "topic", "partition", "offset", "deleted_key", F.lit(child).alias("child_table"),
                 "child_rows"))
