@@ -46,6 +46,14 @@ def audit_defaults(df: DataFrame, now: dt.datetime,
     return df.select(*[c for c in df.columns if c not in columns], *[at.alias(c) for c in columns])
 
 
+def filter_not_null(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Rows whose named columns are all non-null (pushed to the scan as ``IsNotNull``)."""
+    cond = None
+    for c in columns:
+        cond = F.col(c).isNotNull() if cond is None else cond & F.col(c).isNotNull()
+    return df.where(cond) if cond is not None else df
+
+
 def filter_key_eq(df: DataFrame, values: Mapping[str, object]) -> DataFrame:
     """Rows where every named column equals its value; a null never matches."""
     cond = None

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tidemark import spec as S
 from tidemark.functions.columns import key_string
 from tidemark.operators import keys as K
+from tidemark.operators import rows as R
 from tidemark.session import new_run_id, run_dir
 from tidemark.sources.tables import persist, read_extract, write_table
 
@@ -119,11 +120,8 @@ def _prepare(table: str, src: DataFrame) -> DataFrame:
     cols = [c for c in spec.column_names if c not in ("created_at", "updated_at")]
     typed = src.select(*[F.col(c).cast(spec.type_of(c)).alias(c) for c in cols])
     if table == "geolocations":
-        return typed.where(F.col("geolocation_zip_code_prefix").isNotNull()).distinct()
-    cond = None
-    for k in spec.key:
-        cond = F.col(k).isNotNull() if cond is None else cond & F.col(k).isNotNull()
-    typed = typed.where(cond)
+        return R.filter_not_null(typed, ["geolocation_zip_code_prefix"]).distinct()
+    typed = R.filter_not_null(typed, spec.key)
     order = REVIEW_ORDER if table == "order_reviews" else None
     return K.pick_row(typed, spec.key, order)
 
