@@ -31,7 +31,8 @@ def key_string(*parts: str | Column) -> Column:
 
 def micros_to_ntz(micros: Column) -> Column:
     """Epoch microseconds (bigint) to a zone-less UTC wall-clock timestamp."""
-    return F.timestamp_add("MICROSECOND", micros, F.lit(EPOCH_NTZ).cast("timestamp_ntz"))
+    epoch = F.lit(EPOCH_NTZ.isoformat(sep=" ")).cast("timestamp_ntz")
+    return F.timestamp_add("MICROSECOND", micros, epoch)
 
 
 def utc_micros(ts: Column) -> Column:
