@@ -11,6 +11,8 @@ CASES = [
     (M.order_payment_reconciliation, M.ORDER_PAYMENT_RECONCILIATION_SQL),
     (P.key_reuse_audit, P.KEY_REUSE_AUDIT_SQL),
     (P.lateness_profile, P.LATENESS_PROFILE_SQL),
+    (P.daily_order_funnel, P.DAILY_ORDER_FUNNEL_SQL),
+    (M.seller_delivery_performance, M.SELLER_DELIVERY_PERFORMANCE_SQL),
 ]
 
 

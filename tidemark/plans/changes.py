@@ -608,3 +608,28 @@ FROM (
     FROM (SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM change_log)
   )
 ) GROUP BY topic"""
+
+
+def daily_order_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Per purchase day (UTC) and status: how many orders reached that status in the log.
+
+    Uses valid non-delete orders records.  An order's purchase day is the date of its
+    earliest purchase timestamp among them; orders without one are left out.  Both steps
+    aggregate by order first, so the join pairs one row per order with its statuses.
+    """
+    log = read_log(spark, folder)
+    recs = C.valid_changes(C.topic_records(log, "orders"), "orders").where(~F.col("is_delete"))
+    statuses = recs.groupBy("order_id", "order_status").agg(F.count(F.lit(1)).alias("_n"))
+    bought = recs.where(F.col("order_purchase_timestamp").isNotNull()).groupBy("order_id").agg(
+        F.to_date(F.min("order_purchase_timestamp")).alias("purchase_date"))
+    return statuses.join(bought, "order_id").groupBy("purchase_date", "order_status").agg(
+        F.count(F.lit(1)).alias("orders"))
+
+
+DAILY_ORDER_FUNNEL_SQL = f"""
+WITH r AS (SELECT * FROM ({decoded_topic_sql('orders')}) WHERE status = 'valid' AND NOT is_delete),
+b AS (SELECT order_id, CAST(min(order_purchase_timestamp) AS DATE) AS purchase_date FROM r
+      WHERE order_purchase_timestamp IS NOT NULL GROUP BY order_id)
+SELECT b.purchase_date, s.order_status, count(*) AS orders
+FROM (SELECT DISTINCT order_id, order_status FROM r) s JOIN b ON b.order_id = s.order_id
+GROUP BY b.purchase_date, s.order_status"""

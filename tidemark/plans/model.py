@@ -297,3 +297,44 @@ SELECT order_id, order_status, item_count, items_price + freight_total AS charge
             WHEN payment_total < items_price + freight_total THEN 'underpaid'
             ELSE 'overpaid' END AS outcome
 FROM ({FACT_ORDERS_SQL})"""
+
+
+def seller_delivery_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Per seller and purchase month: orders, delivered orders, late deliveries and their
+    share, and mean delivery days.
+
+    An order counts for every seller with an item in it.  Orders use their header row
+    (as in the order fact); delivered means a delivery time is present, late means it is
+    after the estimated date.  The heavy seller is combined by partial aggregation.
+    """
+    pairs = items_once(spark, folder).select("order_id", "seller_id").where(
+        F.col("seller_id").isNotNull()).distinct()
+    headers = order_headers_once(spark, folder)
+    buy, got, due = (F.col("order_purchase_timestamp"), F.col("order_delivered_customer_date"),
+                     F.col("order_estimated_delivery_date"))
+    joined = pairs.join(headers, "order_id").select(
+        "seller_id", month_string(buy).alias("purchase_month"), got.isNotNull().alias("delivered"),
+        F.coalesce(got > due, F.lit(False)).alias("late"),
+        (F.timestamp_diff("MICROSECOND", buy, got) / F.lit(86_400_000_000.0)).alias("days"))
+    agg = joined.groupBy("seller_id", "purchase_month").agg(
+        F.count(F.lit(1)).alias("orders"), F.count(F.when(F.col("delivered"), 1)).alias("delivered"),
+        F.count(F.when(F.col("late"), 1)).alias("late"), F.avg("days").alias("avg_delivery_days"))
+    share = F.when(F.col("delivered") > 0, F.col("late") / F.col("delivered"))
+    return agg.select("seller_id", "purchase_month", "orders", "delivered", "late",
+                      share.alias("late_share"), "avg_delivery_days")
+
+
+SELLER_DELIVERY_PERFORMANCE_SQL = f"""
+WITH p AS (SELECT DISTINCT order_id, seller_id FROM {ITEMS_ONCE_SQL} WHERE seller_id IS NOT NULL),
+j AS (SELECT p.seller_id, strftime(h.order_purchase_timestamp, '%Y-%m') AS purchase_month,
+             h.order_delivered_customer_date IS NOT NULL AS delivered,
+             coalesce(h.order_delivered_customer_date > h.order_estimated_delivery_date, false) AS late,
+             epoch_us(h.order_delivered_customer_date - h.order_purchase_timestamp) / 86400000000.0
+               AS days
+      FROM p JOIN {HEADERS_ONCE_SQL} h ON h.order_id = p.order_id)
+SELECT seller_id, purchase_month, count(*) AS orders, count(*) FILTER (WHERE delivered) AS delivered,
+       count(*) FILTER (WHERE late) AS late,
+       CASE WHEN count(*) FILTER (WHERE delivered) > 0
+            THEN count(*) FILTER (WHERE late) / count(*) FILTER (WHERE delivered) END AS late_share,
+       avg(days) AS avg_delivery_days
+FROM j GROUP BY seller_id, purchase_month"""
