@@ -2,11 +2,10 @@
 
 import pytest
 
-from tests.conftest import assert_same, folder
+from tests.conftest import SIZES, assert_same, folder
 from tidemark.plans import changes as P
 from tidemark.plans import model as M
 
-SIZES = ["sf0.001", "sf0.01", "odd"]
 CASES = [
     (M.order_payment_reconciliation, M.ORDER_PAYMENT_RECONCILIATION_SQL),
     (P.key_reuse_audit, P.KEY_REUSE_AUDIT_SQL),

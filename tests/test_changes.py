@@ -2,10 +2,9 @@
 
 import pytest
 
-from tests.conftest import assert_same, folder
+from tests.conftest import SIZES, assert_same, folder
 from tidemark.plans import changes as P
 
-SIZES = ["sf0.001", "sf0.01", "odd"]
 
 
 @pytest.mark.parametrize("sf", SIZES)

@@ -5,13 +5,12 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from tests.conftest import assert_same, folder, spark_rows
+from tests.conftest import ODD, SIZES, assert_same, folder, spark_rows
 from tidemark.plans import layout as Y
 from tidemark.plans import loads as L
 from tidemark.plans import publish as U
 from tidemark.plans import rows as R
 
-SIZES = ["sf0.001", "sf0.01", "odd"]
 
 CASES = [
     (L.staging_extract_load, L.STAGING_EXTRACT_LOAD_SQL),
@@ -86,20 +85,20 @@ def test_insert_if_absent_twice_appends_nothing(spark):
 
 def test_audit_defaults_one_time(spark):
     start = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None) - dt.timedelta(seconds=1)
-    out = R.audit_defaults(spark, folder("odd"))
+    out = R.audit_defaults(spark, folder(ODD))
     times = out.select("created_at", "updated_at").distinct().collect()
     assert len(times) == 1 and times[0][0] == times[0][1]
     assert start <= times[0][0] <= dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    assert out.count() == spark.read.parquet(folder("odd") + "/customers.parquet").count()
+    assert out.count() == spark.read.parquet(folder(ODD) + "/customers.parquet").count()
 
 
 def test_left_join_keeps_every_item(spark):
-    out = R.left_join_items_products(spark, folder("odd"))
-    items = spark.read.parquet(folder("odd") + "/order_items.parquet")
+    out = R.left_join_items_products(spark, folder(ODD))
+    items = spark.read.parquet(folder(ODD) + "/order_items.parquet")
     assert out.count() == items.count()
     assert spark_rows(out, ["order_id", "order_item_id", "product_id", "price"]) == \
         spark_rows(items, ["order_id", "order_item_id", "product_id", "price"])
-    products = spark.read.parquet(folder("odd") + "/products.parquet").distinct()
+    products = spark.read.parquet(folder(ODD) + "/products.parquet").distinct()
     single = products.groupBy("product_id").count().where("count = 1").select("product_id")
     want = products.join(single, "product_id").select(
         "product_id", F.col("product_category_name").alias("c"), F.col("product_weight_g").alias("w"))
@@ -109,12 +108,12 @@ def test_left_join_keeps_every_item(spark):
 
 
 def test_cdc_route_partition_depends_on_key(spark):
-    out = U.cdc_route(spark, folder("odd"))
+    out = U.cdc_route(spark, folder(ODD))
     per_key = out.groupBy("key_order_id", "key_payment_sequential").agg(
         F.countDistinct("partition").alias("n"))
     assert per_key.where("n > 1").count() == 0
     assert out.where("partition < 0 OR partition > 2").count() == 0
-    assert out.count() == spark.read.parquet(folder("odd") + "/order_payments.parquet").distinct().count()
+    assert out.count() == spark.read.parquet(folder(ODD) + "/order_payments.parquet").distinct().count()
 
 
 def test_catalog_lifecycle(spark, tmp_path):

@@ -2,10 +2,9 @@
 
 import pytest
 
-from tests.conftest import assert_same, folder
+from tests.conftest import SIZES, assert_same, folder
 from tidemark.plans import model as M
 
-SIZES = ["sf0.001", "sf0.01", "odd"]
 CASES = [
     (M.zip_geo_lookup, M.ZIP_GEO_LOOKUP_SQL),
     (M.dim_customers, M.DIM_CUSTOMERS_SQL),

@@ -3,11 +3,10 @@
 import pandas as pd
 import pytest
 
-from tests.conftest import assert_same, folder
+from tests.conftest import SIZES, assert_same, folder
 from tidemark.operators import profile as P
 from tidemark.plans import profiles as Q
 
-SIZES = ["sf0.001", "sf0.01", "odd"]
 
 
 @pytest.mark.parametrize("sf", SIZES)
