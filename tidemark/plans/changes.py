@@ -462,6 +462,25 @@ FROM (
 )"""
 
 
+def _daily_counts(records: DataFrame) -> DataFrame:
+    return records.groupBy("table_name", "change_date").agg(F.count(F.lit(1)).alias("changes"))
+
+
+def write_daily_counts(records: DataFrame, table: str) -> None:
+    """Build the daily change-count table at a new ``table`` path from ``records``
+    (``table_name, change_date``), one file per day partition."""
+    _daily_counts(records).repartition("change_date").write.mode("errorifexists") \
+        .partitionBy("change_date").parquet(table)
+
+
+def refresh_days(records: DataFrame, days: DataFrame, table: str) -> None:
+    """Recount the given ``days`` from ``records`` and overwrite only their partitions."""
+    redo = _daily_counts(records.join(days.select("change_date").distinct(), "change_date",
+                                      "left_semi"))
+    redo.repartition("change_date").write.mode("overwrite") \
+        .option("partitionOverwriteMode", "dynamic").partitionBy("change_date").parquet(table)
+
+
 def late_change_partition_refresh(spark: SparkSession, folder: str,
                                   bucket_size: int = DEFAULT_BUCKET) -> DataFrame:
     """A daily change-count table kept right by recomputing only days with late records.
@@ -478,16 +497,8 @@ def late_change_partition_refresh(spark: SparkSession, folder: str,
         "table_name", "topic", "partition", "offset", utc_date(F.col("record_ts")).alias("change_date"))
     records = persist(valid.join(flags, ["topic", "partition", "offset"], "left"), f"{base}/records")
     table = f"{base}/daily"
-
-    def counts(df: DataFrame) -> DataFrame:
-        return df.groupBy("table_name", "change_date").agg(F.count(F.lit(1)).alias("changes"))
-
-    counts(records.where(~F.col("is_late"))).repartition("change_date").write.mode(
-        "errorifexists").partitionBy("change_date").parquet(table)
-    touched = records.where(F.col("is_late")).select("change_date").distinct()
-    redo = counts(records.join(touched, "change_date", "left_semi"))
-    redo.repartition("change_date").write.mode("overwrite") \
-        .option("partitionOverwriteMode", "dynamic").partitionBy("change_date").parquet(table)
+    write_daily_counts(records.where(~F.col("is_late")), table)
+    refresh_days(records, records.where(F.col("is_late")), table)
     return spark.read.parquet(table).select("table_name", "change_date", "changes")
 
 
