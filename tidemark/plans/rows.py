@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tidemark import spec as S
 from tidemark.operators import keys as K
 from tidemark.operators import rows as R
+from tidemark.operators.joins import join_lookup, stored_lookup
 from tidemark.plans.loads import load_time
 from tidemark.session import run_dir
 from tidemark.sources.tables import persist, read_extract
@@ -97,14 +98,15 @@ def left_join_items_products(spark: SparkSession, folder: str) -> DataFrame:
     """Each order item with its product's category and weight; unknown products kept.
 
     Products are reduced to one row per id first, so the join never multiplies items.
-    The product side is small next to items; Spark broadcasts it when its size allows,
-    and otherwise AQE splits a heavy product key on the item side.
+    The reduced products are persisted and counted; within the row bound they are
+    broadcast, so a popular product never gathers the items in one task.
     """
     items = read_extract(spark, folder, "order_items")
     products = read_extract(spark, folder, "products").distinct()
     one = K.pick_row(products.select("product_id", "product_category_name", "product_weight_g"),
                      ["product_id"])
-    return items.join(one, "product_id", "left").select(
+    one, rows = stored_lookup(one, f"{run_dir(spark, 'item_products')}/products")
+    return join_lookup(items, one, rows, ["product_id"]).select(
         "order_id", "order_item_id", "product_id", "price", "product_category_name",
         "product_weight_g")
 
