@@ -31,11 +31,13 @@ def read_log_stream(spark: SparkSession, source: str, *, max_files_per_trigger:
                     fmt: str = "parquet", options: dict | None = None) -> DataFrame:
     """The change log as a stream, at most ``max_files_per_trigger`` files per batch.
 
-    For ``fmt="kafka"`` pass ``maxOffsetsPerTrigger`` and the broker options instead.
+    For ``fmt="kafka"`` pass the broker options (``kafka.bootstrap.servers``,
+    ``subscribe``, ``maxOffsetsPerTrigger``) instead; ``source`` is then unused.
     """
     reader = spark.readStream.format(fmt).options(**(options or {}))
-    if fmt != "kafka":
-        reader = reader.schema(S.LOG_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
+    if fmt == "kafka":
+        return reader.load().select(*S.LOG_COLUMNS)
+    reader = reader.schema(S.LOG_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.load(source).select(*S.LOG_COLUMNS)
 
 
