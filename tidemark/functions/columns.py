@@ -35,11 +35,6 @@ def micros_to_ntz(micros: Column) -> Column:
     return F.timestamp_add("MICROSECOND", micros, epoch)
 
 
-def utc_micros(ts: Column) -> Column:
-    """Epoch microseconds of a ``timestamp`` (instant) column."""
-    return F.unix_micros(ts)
-
-
 def utc_date(ts: Column) -> Column:
     """UTC calendar date of a ``timestamp`` (instant) column, independent of the session zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(_MICROS_PER_DAY)).cast("int"))

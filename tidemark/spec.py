@@ -37,7 +37,6 @@ class TableSpec:
     key: tuple[str, ...] = ()
     foreign_keys: tuple[ForeignKey, ...] = ()
     audited: bool = False
-    topic_table: str | None = None
 
     @property
     def column_names(self) -> list[str]:
@@ -199,10 +198,9 @@ RELATIONSHIPS: list[tuple[str, ForeignKey]] = [
 AUDIT_COLUMNS = (("created_at", TS), ("updated_at", TS))
 
 
-def _operational(name: str, extract: str, columns, key, fks=(), audited=True) -> TableSpec:
+def _operational(name: str, columns, key, fks=(), audited=True) -> TableSpec:
     cols = tuple(columns) + (AUDIT_COLUMNS if audited else ())
-    return TableSpec(name, cols, key=tuple(key), foreign_keys=tuple(fks), audited=audited,
-                     topic_table=name if audited else None)
+    return TableSpec(name, cols, key=tuple(key), foreign_keys=tuple(fks), audited=audited)
 
 
 PRODUCT_COLUMNS = _cols(
@@ -233,23 +231,23 @@ SOURCE_OF: dict[str, str] = {
 OPERATIONAL: dict[str, TableSpec] = {
     s.name: s
     for s in [
-        _operational("categories", "product_categories", EXTRACTS["product_categories"].columns,
+        _operational("categories", EXTRACTS["product_categories"].columns,
                      ("product_category_name",), audited=False),
-        _operational("geolocations", "geolocations", EXTRACTS["geolocations"].columns, (),
+        _operational("geolocations", EXTRACTS["geolocations"].columns, (),
                      audited=False),
-        _operational("customers", "customers", EXTRACTS["customers"].columns, ("customer_id",)),
-        _operational("sellers", "sellers", EXTRACTS["sellers"].columns, ("seller_id",)),
-        _operational("products", "products", PRODUCT_COLUMNS, ("product_id",),
+        _operational("customers", EXTRACTS["customers"].columns, ("customer_id",)),
+        _operational("sellers", EXTRACTS["sellers"].columns, ("seller_id",)),
+        _operational("products", PRODUCT_COLUMNS, ("product_id",),
                      [ForeignKey("product_category_name", "categories")]),
-        _operational("orders", "order_headers", EXTRACTS["order_headers"].columns, ("order_id",),
+        _operational("orders", EXTRACTS["order_headers"].columns, ("order_id",),
                      [ForeignKey("customer_id", "customers")]),
-        _operational("order_items", "order_items", EXTRACTS["order_items"].columns,
+        _operational("order_items", EXTRACTS["order_items"].columns,
                      ("order_id", "order_item_id"),
                      [ForeignKey("order_id", "orders"), ForeignKey("product_id", "products"),
                       ForeignKey("seller_id", "sellers")]),
-        _operational("order_payments", "order_payments", EXTRACTS["order_payments"].columns,
+        _operational("order_payments", EXTRACTS["order_payments"].columns,
                      ("order_id", "payment_sequential"), [ForeignKey("order_id", "orders")]),
-        _operational("order_reviews", "order_reviews", EXTRACTS["order_reviews"].columns,
+        _operational("order_reviews", EXTRACTS["order_reviews"].columns,
                      ("review_id",), [ForeignKey("order_id", "orders")]),
     ]
 }
