@@ -173,3 +173,17 @@ def test_once_per_position_both_paths(spark):
     log = spark.createDataFrame(rows, S.LOG_SCHEMA)
     assert sorted(r["offset"] for r in C.once_per_position(log).collect()) == [0, 1, 2]
     assert sorted(r["offset"] for r in C.once_per_position(log, max_repeated=0).collect()) == [0, 1, 2]
+
+
+def test_csv_extract_edges_bind_by_position(spark, tmp_path):
+    # made-up extract: byte-order mark, misspelt header, quoted newline, doubled quote,
+    # empty field next to a quoted empty string, and a zip with a leading zero
+    text = ('﻿product_category_name,product_category_name_englsh\r\n'
+            'cama_mesa,"bed ""and"" table\nlinen"\r\n'
+            '01234,\r\n'
+            'vazio,""\r\n')
+    path = tmp_path / "categories.csv"
+    path.write_bytes(text.encode("utf-8"))
+    df = read_csv(spark, str(path), S.EXTRACTS["product_categories"].schema)
+    got = sorted(map(tuple, df.collect()))
+    assert got == [("01234", None), ("cama_mesa", 'bed "and" table\nlinen'), ("vazio", "")]
