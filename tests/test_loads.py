@@ -36,6 +36,7 @@ CASES = [
     (U.topic_read, U.TOPIC_READ_SQL),
     (U.bronze_change_ingest, U.BRONZE_CHANGE_INGEST_SQL),
     (U.cdc_json_roundtrip, U.CDC_JSON_ROUNDTRIP_SQL),
+    (Y.lake_table_roundtrip, Y.LAKE_TABLE_ROUNDTRIP_SQL),
 ]
 
 

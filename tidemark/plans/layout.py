@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from tidemark import spec as S
 from tidemark.functions.columns import month_string
 from tidemark.operators import layout as L
 from tidemark.session import run_dir
+from tidemark.sources import catalog as G
 from tidemark.sources.csv import read_csv, write_csv
 from tidemark.sources.tables import read_extract
 
@@ -70,3 +73,27 @@ SELECT ship_month, count(*) AS rows FROM (
   SELECT ship_month FROM (SELECT DISTINCT *, strftime(shipping_limit_date, '%Y-%m') AS ship_month
                           FROM order_items) WHERE ship_month IN ('2023-03', '2023-04')
 ) GROUP BY ship_month"""
+
+
+def lake_table_roundtrip(spark: SparkSession, folder: str, table: str = "order_payments") -> DataFrame:
+    """A catalog table's life cycle over an extract.
+
+    Creates a namespace and a typed table, appends the extract, reads the table back by
+    name, then drops the table and the namespace (cascade).  Returns the rows read back
+    by name, kept at the run's own location.
+    """
+    base = run_dir(spark, "lake_table")
+    namespace = f"lake_{uuid.uuid4().hex[:12]}"
+    name = f"{namespace}.{table}"
+    G.create_namespace(spark, namespace)
+    G.create_table(spark, name, S.EXTRACTS[table].schema, location=f"{base}/table")
+    G.append(read_extract(spark, folder, table), name)
+    listed = [r["tableName"] for r in G.list_tables(spark, namespace).collect()]
+    if table not in listed:
+        raise RuntimeError(f"{name} missing from the catalog listing")
+    G.scan(spark, name).write.mode("errorifexists").parquet(f"{base}/read_back")
+    G.drop_namespace(spark, namespace)
+    return spark.read.parquet(f"{base}/read_back")
+
+
+LAKE_TABLE_ROUNDTRIP_SQL = "SELECT * FROM order_payments"
