@@ -1,4 +1,5 @@
-"""File and table layout jobs: CSV round trip, partitioned writes, partition backfill."""
+"""File and table layout jobs: CSV round trip, catalog table life cycle, partitioned
+writes and partition backfill."""
 
 from __future__ import annotations
 
