@@ -21,3 +21,21 @@ CASES = [
 def test_model(spark, duck, sf, job, sql):
     rows = assert_same(job(spark, folder(sf)), duck(sf), sql)
     assert sum(rows.values()) > 0
+
+
+def test_fact_order_items_salted_path(spark, duck):
+    """With the broadcast bound at zero, the seller join salts the heavy sellers."""
+    out = M.fact_order_items(spark, folder("sf0.01"), max_rows=0)
+    assert_same(out, duck("sf0.01"), M.FACT_ORDER_ITEMS_SQL)
+
+
+def test_salted_join_keeps_rows(spark):
+    from tidemark.operators.joins import salted_join
+    # made-up fact with one key holding most rows, plus an unknown key and a null key
+    fact = spark.createDataFrame([("hot", i) for i in range(200)] + [("cold", 1), ("gone", 2), (None, 3)],
+                                 "k string, n int")
+    dim = spark.createDataFrame([("hot", "H"), ("cold", "C")], "k string, v string")
+    out = salted_join(fact, dim, "k", ["hot"], salts=8)
+    assert out.count() == fact.count()
+    assert out.where("k = 'hot' AND v = 'H'").count() == 200
+    assert out.where("k IS NULL OR k = 'gone'").where("v IS NULL").count() == 2

@@ -36,13 +36,40 @@ def semi_filter(big: DataFrame, keys: DataFrame, on: list[str], *, anti: bool =
     return big.join(side, on, "left_anti" if anti else "left_semi")
 
 
+# Heavy keys are split over this many tasks when a lookup is too large to broadcast.
+DEFAULT_SALTS = 16
+
+
 def join_lookup(fact: DataFrame, lookup: DataFrame, rows: int, on: list[str], *,
-                how: str = "left", max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+                how: str = "left", max_rows: int = MAX_BROADCAST_ROWS,
+                heavy_keys: list | None = None, salts: int = DEFAULT_SALTS) -> DataFrame:
     """Join ``fact`` to a lookup with one row per ``on`` value.
 
     The lookup is broadcast when its measured ``rows`` is within ``max_rows``, so the fact
-    side is not shuffled and a heavy key on it cannot stall a task; above the bound the
-    join falls back to a shuffle join, where adaptive execution splits skewed partitions.
+    side is not shuffled and a heavy key on it cannot stall a task.  Above the bound the
+    join shuffles; with ``heavy_keys`` (values of a single ``on`` column, e.g. from
+    :func:`tidemark.operators.profile.heavy_hitters`) those keys are salted so each is
+    split over ``salts`` tasks, and adaptive execution splits any other skew.
+    """
+    if rows <= max_rows:
+        return fact.join(F.broadcast(lookup), on, how)
+    if not heavy_keys or len(on) != 1:
+        return fact.join(lookup, on, how)
+    return salted_join(fact, lookup, on[0], heavy_keys, salts=salts, how=how)
+
+
+def salted_join(fact: DataFrame, lookup: DataFrame, key: str, heavy_keys: list, *,
+                salts: int = DEFAULT_SALTS, how: str = "left") -> DataFrame:
+    """Join on ``key`` with every heavy key split over ``salts`` partitions.
+
+    Fact rows of a heavy key get a salt from a hash of their own content (deterministic,
+    so a retried task sends each row to the same place); the lookup rows of heavy keys are
+    copied once per salt.  Other keys keep salt 0.  Each fact row still meets exactly one
+    lookup row, so no row is multiplied or lost.
     """
-    side = F.broadcast(lookup) if rows <= max_rows else lookup
-    return fact.join(side, on, how)
+    hot = F.col(key).isin(list(heavy_keys))
+    spread = F.pmod(F.xxhash64(*[F.col(c) for c in fact.columns]), F.lit(salts))
+    salted_fact = fact.withColumn("_salt", F.when(hot, spread).otherwise(F.lit(0)))
+    copies = F.when(hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+    salted_lookup = lookup.withColumn("_salt", F.explode(copies))
+    return salted_fact.join(salted_lookup, [key, "_salt"], how).drop("_salt")

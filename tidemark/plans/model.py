@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from tidemark import spec as S
 from tidemark.functions.columns import month_string
 from tidemark.operators import keys as K
-from tidemark.operators.joins import join_lookup, stored_lookup
+from tidemark.operators.joins import MAX_BROADCAST_ROWS, join_lookup, stored_lookup
+from tidemark.operators.profile import heavy_hitters
 from tidemark.plans.loads import REVIEW_ORDER
 from tidemark.session import run_dir
 from tidemark.sources.tables import read_extract
@@ -209,12 +210,19 @@ LEFT JOIN (SELECT order_id, avg(review_score) AS a FROM
            GROUP BY order_id) r ON r.order_id = h.order_id"""
 
 
-def fact_order_items(spark: SparkSession, folder: str) -> DataFrame:
+def heavy_sellers(items: DataFrame) -> list:
+    """Sellers holding at least 1% of the items, from the one-pass heavy-hitter sketch."""
+    return [r["key"] for r in heavy_hitters(items, "seller_id", min_share=0.01).collect()]
+
+
+def fact_order_items(spark: SparkSession, folder: str,
+                     max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Order item fact at item grain with purchase date, product category and seller state.
 
-    The order dates join on the order key (a shuffle join of equals); the product and
-    seller dimensions are persisted, measured and broadcast within the row bound, so the
-    heavy seller never concentrates the fact in one task.
+    The order dates join on the order key (a shuffle join of equals).  The product and
+    seller dimensions are persisted, measured and broadcast within ``max_rows``; a seller
+    dimension above it is joined with the heavy sellers salted, so the seller holding a
+    large share of items never concentrates the fact in one task.
     """
     base = run_dir(spark, "fact_order_items")
     items = items_once(spark, folder)
@@ -227,7 +235,8 @@ def fact_order_items(spark: SparkSession, folder: str) -> DataFrame:
     sellers, srows = stored_lookup(sellers, f"{base}/sellers")
     fact = items.join(dates, "order_id", "left")
     fact = join_lookup(fact, products, prows, ["product_id"])
-    fact = join_lookup(fact, sellers, srows, ["seller_id"])
+    heavy = heavy_sellers(items) if srows > max_rows else None
+    fact = join_lookup(fact, sellers, srows, ["seller_id"], max_rows=max_rows, heavy_keys=heavy)
     return fact.select("order_id", "order_item_id", "product_id", "seller_id", "price",
                        "freight_value", "purchase_date", "category_english", "seller_state")
 
