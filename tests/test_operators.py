@@ -187,3 +187,22 @@ def test_csv_extract_edges_bind_by_position(spark, tmp_path):
     df = read_csv(spark, str(path), S.EXTRACTS["product_categories"].schema)
     got = sorted(map(tuple, df.collect()))
     assert got == [("01234", None), ("cama_mesa", 'bed "and" table\nlinen'), ("vazio", "")]
+
+
+def test_align_batches_union_of_columns(spark):
+    from tidemark.operators.evolution import align_batches
+    # made-up batches written under two schema versions
+    v1 = spark.createDataFrame([("c1", "sp")], "customer_id string, customer_state string")
+    v2 = spark.createDataFrame([("c2", "rj", "gold"), ("c3", None, None)],
+                               "customer_id string, customer_state string, loyalty_level string")
+    out = align_batches([v1, v2])
+    assert out.columns == ["customer_id", "customer_state", "loyalty_level"]
+    assert sorted(map(tuple, out.collect()), key=repr) == sorted(
+        [("c1", "sp", None), ("c2", "rj", "gold"), ("c3", None, None)], key=repr)
+
+
+def test_approx_distinct_within_bound(spark):
+    from tidemark.operators.profile import approx_distinct
+    df = spark.range(0, 50_000).select((F.col("id") % 7919).alias("v"))
+    est = approx_distinct(df, F.col("v")).first()[0]
+    assert abs(est - 7919) <= 0.05 * 7919
