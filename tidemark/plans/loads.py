@@ -194,9 +194,22 @@ def load_model(spark: SparkSession, folder: str, target_root: str, *,
     for table in S.LOAD_ORDER:
         stats.append(_load_table(spark, table, extracts[S.SOURCE_OF[table]], target_root,
                                  run_root, loaded_at, extracts))
+    check_loaded(spark, target_root, f"{run_root}/integrity")
     return stats
 
 
+def check_loaded(spark: SparkSession, target_root: str, path: str) -> None:
+    """Integrity check run after each load: orphan counts of the loaded tables, written to
+    ``path``.  A non-null orphan cannot survive the load's rejection step, so one found
+    here stops the run."""
+    loaded = {t: spark.read.parquet(f"{target_root}/{t}") for t in S.LOAD_ORDER}
+    relationships = [(t, fk) for t in S.LOAD_ORDER for fk in S.OPERATIONAL[t].foreign_keys]
+    counts = persist(integrity_counts(loaded, relationships), path)
+    broken = counts.where(F.col("orphans_non_null") > 0).select("relationship").collect()
+    if broken:
+        raise RuntimeError(f"loaded tables break foreign keys: {[r[0] for r in broken]}")
+
+
 def table_counts(spark: SparkSession, target_root: str, column: str = "loaded_rows") -> DataFrame:
     return _union_all([spark.read.parquet(f"{target_root}/{t}").agg(
         F.count(F.lit(1)).alias(column)).select(F.lit(t).alias("table_name"), column)
@@ -303,16 +316,21 @@ OLTP_MODEL_LOAD_SQL = _model_load_sql()
 # ---------------------------------------------------------------------------
 # Integrity checks over the raw extracts
 # ---------------------------------------------------------------------------
-def oltp_integrity_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Children without parents for the seven foreign keys, in both meanings of orphan."""
+def integrity_counts(tables: dict[str, DataFrame], relationships) -> DataFrame:
+    """Orphan counts, in both meanings, for ``(child, ForeignKey)`` pairs over ``tables``."""
     parts = []
-    for child, fk in S.RELATIONSHIPS:
-        counts = K.orphan_counts(read_extract(spark, folder, child), fk.column,
-                                 read_extract(spark, folder, fk.parent))
+    for child, fk in relationships:
+        counts = K.orphan_counts(tables[child], fk.column, tables[fk.parent])
         parts.append(counts.select(F.lit(fk.name(child)).alias("relationship"), "*"))
     return _union_all(parts)
 
 
+def oltp_integrity_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Children without parents for the seven foreign keys, in both meanings of orphan."""
+    extracts = {name: read_extract(spark, folder, name) for name in S.KEYED_EXTRACTS}
+    return integrity_counts(extracts, S.RELATIONSHIPS)
+
+
 OLTP_INTEGRITY_REPORT_SQL = " UNION ALL ".join(
     f"""SELECT '{fk.name(child)}' AS relationship, count(*) AS child_rows,
         count(*) FILTER (WHERE c.{fk.column} IS NULL OR c.{fk.column} NOT IN
