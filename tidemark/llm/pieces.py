@@ -26,7 +26,9 @@ from tidemark.sources.tables import read_table
 
 MODEL_FILE = "piece_bpe_32k.model"
 #: Distinct words whose pieces a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 300_000
+#: Texts that a worker encodes at once.
+BATCH_TEXTS = 500
 BLANK = "▁"
 NO_RANK = 2**31 - 1
 
@@ -172,17 +174,16 @@ class Pieces:
 
     def encode(self, texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each text the ids of its pieces, and the byte of the text at which each one ends."""
-        for some in range(0, len(texts), 1000):
-            if len(self.words) > REMEMBERED_WORDS:
-                self.words.clear()
-            normal = [self.normalise(t or "") for t in texts[some : some + 1000]]
-            parted = [self.word.findall(out) for out, _ in normal]
-            if new := list({w for words in parted for w in words} - self.words.keys()):
-                self.words.update(zip(new, self.merge(new)))
-            for words, (_, starts) in zip(parted, normal):
-                packed = np.frombuffer(b"".join(map(self.words.__getitem__, words)), "<i8")
-                covered = np.cumsum(packed & 0xFFFFFFFF)
-                yield (packed >> 32).astype(np.int32), starts[covered].astype(np.int32)
+        if len(self.words) > REMEMBERED_WORDS:
+            self.words.clear()
+        normal = [self.normalise(t or "") for t in texts]
+        parted = [self.word.findall(out) for out, _ in normal]
+        if new := list({w for words in parted for w in words} - self.words.keys()):
+            self.words.update(zip(new, self.merge(new)))
+        for words, (_, starts) in zip(parted, normal):
+            packed = np.frombuffer(b"".join(map(self.words.__getitem__, words)), "<i8")
+            covered = np.cumsum(packed & 0xFFFFFFFF)
+            yield (packed >> 32).astype(np.int32), starts[covered].astype(np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of the pieces that :meth:`encode` gave."""
@@ -205,7 +206,7 @@ def encode(text: Column, model: bytes) -> Column:
     @F.pandas_udf("ids array<int>, ends array<int>, decoded string")
     def pieces(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         known = load(model)
-        for texts in batches:
+        for texts in (b[i : i + BATCH_TEXTS] for b in batches for i in range(0, len(b), BATCH_TEXTS)):
             rows = list(known.encode(texts.tolist()))
             yield pd.DataFrame({"ids": [r[0] for r in rows], "ends": [r[1] for r in rows],
                                 "decoded": [known.decode(r[0]) for r in rows]})
