@@ -1,7 +1,7 @@
 """Extract the main text of web pages with wrappers learned from pages of the same host.
 
 Pages of a host share a template.  Each page is reduced to a small tree of its block elements,
-in which equal neighbours (paragraphs, list items) are one node, and the trees are aligned by
+in which equal siblings (paragraphs, list items) are one node, and the trees are aligned by
 simple tree matching.  A text that nearly all pages have at the same node belongs to the
 template; what varies from page to page fills a slot and may be content.
 
@@ -28,6 +28,8 @@ WRAPPER_PAGES = 400
 #: A text belongs to the template if so many different pages have it, and this share of them.
 TEMPLATE_PAGES = 4
 TEMPLATE_SHARE = 0.8
+#: Elements that are nested deeper share the node above them.
+DEPTH = 100
 
 # Elements that are never read, with all they hold.
 SKIPPED = "script|style|noscript|template|svg|math|iframe|object|canvas|audio|video|select|textarea|button|title"
@@ -55,23 +57,21 @@ ASIDE_NAMES = re.compile(
 
 
 class Node:
-    """Equal neighbouring block elements of a page."""
+    """The block elements of one label below the same node."""
 
-    __slots__ = ("label", "children")
+    __slots__ = ("label", "below")
 
     def __init__(self, label: str):
-        self.label, self.children = label, []
+        self.label, self.below = label, {}
 
     def child(self, label: str) -> Node:
-        if not self.children or self.children[-1].label != label:
-            self.children.append(Node(label))
-        return self.children[-1]
+        return self.below.setdefault(label, Node(label))
 
     def shape(self) -> tuple:
-        return self.label, tuple(c.shape() for c in self.children)
+        return self.label, tuple(c.shape() for c in self.below.values())
 
     def walk(self) -> list[Node]:
-        return [self, *(n for c in self.children for n in c.walk())]
+        return [self, *(n for c in self.below.values() for n in c.walk())]
 
 
 def read_page(page: str) -> tuple[Node, list[tuple[Node, str, bool]], bool]:
@@ -128,7 +128,9 @@ def read_page(page: str) -> tuple[Node, list[tuple[Node, str, bool]], bool]:
             own and tag not in ("html", "body", "article", "main") and ASIDE_NAMES.search(own)) or bool(m[4] and HIDDEN.search(m[4]))
         if out_now and not out:
             flush()
-        stack.append((tag, node.child(f"{tag} {own}") if tag in BLOCKS else node, out_now, main))
+        if tag in BLOCKS and len(stack) < DEPTH:
+            node = node.child(re.sub(r"\d+", "0", f"{tag} {own}"))
+        stack.append((tag, node, out_now, main))
     if at < len(page) and not stack[-1][2]:
         text.append(page[at:])
     flush()
