@@ -266,8 +266,9 @@ def remove_repeats(df: DataFrame, key: str, text: str, *, length: int = LENGTH)
     Texts are taken as UTF-8 in the order of the long ``key``, null first.  A byte goes if a
     string of ``length`` bytes that covers it also starts at a smaller key, or earlier in the
     same text; strings are compared in the input, and never reach across texts.  Returns
-    ``key``, ``kept`` (binary), ``n_bytes`` and ``spans``, the removed runs as ``start, end``.
-    A null text is empty.  Rows alike in key and text count as one text and come out alike.
+    ``key``, ``kept`` (binary), ``n_bytes``, ``spans`` (the removed runs as ``start, end``) and
+    ``text_hash``, the hash of the whole text.  A null text is empty.  Rows alike in key and
+    text count as one text and come out alike.
     """
     buckets = 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     doc = F.coalesce(F.col(f"`{key}`").cast("long"), F.lit(-(2**63)))
@@ -291,15 +292,15 @@ def remove_repeats(df: DataFrame, key: str, text: str, *, length: int = LENGTH)
             edges.append(np.flatnonzero(np.diff(np.concatenate([[0], own.view(np.int8), [0]]))).astype(np.int32))
             kept.append(np.frombuffer(raw, np.uint8)[~own].tobytes())
         out = once[["doc", "tag"]].assign(kept=kept, n_bytes=once["text"].map(len), edges=edges)
-        return rows[["doc", "tag", "none"]].merge(out, on=["doc", "tag"])[["doc", "none", "kept", "n_bytes", "edges"]]
+        return rows[["doc", "tag", "none"]].merge(out, on=["doc", "tag"])[["doc", "tag", "none", "kept", "n_bytes", "edges"]]
 
     out = texts.groupBy("bucket").cogroup(marks.groupBy("bucket")).applyInPandas(
-        cut, "doc long, none boolean, kept binary, n_bytes long, edges array<int>")
+        cut, "doc long, tag int, none boolean, kept binary, n_bytes long, edges array<int>")
     runs = F.transform(F.sequence(F.lit(0), F.size("edges") - 2, F.lit(2)), lambda i: F.struct(
         F.get("edges", i).alias("start"), F.get("edges", i + 1).alias("end")))
     empty = F.array().cast("array<struct<start:int,end:int>>")
     return out.select(F.when(~F.col("none"), F.col("doc")).alias(key), "kept", "n_bytes",
-                      F.when(F.size("edges") > 0, runs).otherwise(empty).alias("spans"))
+                      F.when(F.size("edges") > 0, runs).otherwise(empty).alias("spans"), F.col("tag").alias("text_hash"))
 
 
 def removed_bytes(spans: Column) -> Column:
