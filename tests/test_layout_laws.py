@@ -5,7 +5,6 @@ import glob
 import os
 import time
 
-import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from tests.conftest import folder
@@ -46,17 +45,18 @@ def test_refresh_rewrites_only_touched_days(spark, tmp_path):
     assert got == {(1, 2), (2, 2), (3, 1)}
 
 
-def test_written_log_keeps_offset_order_per_partition(spark, tmp_path):
-    sink = str(tmp_path / "log")
-    G.write_topics(read_log(spark, folder("sf0.01")).distinct(), sink)
-    for part in glob.glob(f"{sink}/topic=*/partition=*"):
-        offsets = []
-        for f in sorted(glob.glob(f"{part}/*.parquet")):
-            offsets += pq.read_table(f, columns=["offset"]).column("offset").to_pylist()
-        assert offsets == sorted(offsets) and len(offsets) == len(set(offsets))
+def test_topics_read_back_in_offset_order(spark):
+    log = read_log(spark, folder("sf0.01")).select("topic", "partition", "offset", "key", "value").distinct()
+    want, got = {}, {}
+    for r in log.orderBy("offset").collect():
+        want.setdefault((r["topic"], r["partition"]), []).append((r["key"], r["value"]))
+    for r in U.topic_write(spark, folder("sf0.01")).collect():
+        got.setdefault((r["topic"], r["partition"]), []).append((r["key"], r["value"]))
+    assert got == want
 
 
-def test_topic_write_one_row_per_position(spark):
-    out = U.topic_write(spark, folder("sf0.01"))
-    positions = read_log(spark, folder("sf0.01")).select("topic", "partition", "offset").distinct()
-    assert out.count() == positions.count()
+def test_records_without_offsets_are_written_by_many_tasks(spark, tmp_path):
+    records = spark.range(5000).select(F.lit("t").alias("topic"), F.lit(0).alias("partition"), F.lit(None).cast("long").alias("offset"),
+                                       F.col("id").cast("string").cast("binary").alias("key"), F.lit(b"{}").alias("value"))
+    G.write_topics(records, str(tmp_path / "log"))
+    assert len(glob.glob(f"{tmp_path}/log/*/*/*.parquet")) > 4

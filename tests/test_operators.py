@@ -9,6 +9,7 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.conftest import spark_rows
@@ -17,7 +18,11 @@ from tidemark.operators import changes as C
 from tidemark.operators import envelopes as E
 from tidemark.operators import keys as K
 from tidemark.operators import rows as R
+from tidemark.plans.changes import schema_history
+from tidemark.sources.catalog import use_catalog
 from tidemark.sources.csv import read_csv, write_csv
+from tidemark.sources.jdbc import key_ranges
+from tidemark.sources.log import land_bronze, partition_for
 
 
 def _record(topic_table, key, value, offset, partition=0):
@@ -167,12 +172,64 @@ def test_csv_bad_value_fails_the_load(spark, tmp_path):
         read_csv(spark, str(path), spark.createDataFrame([], schema).schema).collect()
 
 
-def test_once_per_position_both_paths(spark):
+# Made-up values: each looks like a record but isn't one JSON object with a string flag.
+NOT_RECORDS = ["{'order_id':'a','__deleted':'false'}", '{"order_id":"a","__deleted":"false"} xyz',
+               '{"order_id":"a","__deleted":"false"}{"order_id":"b","__deleted":"false"}',
+               '{"order_id":"a","__deleted":"false"},{"order_id":"b","__deleted":"false"}',
+               '[{"order_id":"a","__deleted":"false"}]', '{"order_id":"a","__deleted":false}',
+               '{"order_id":"a","note":"\\"__deleted\\":\\"x","__deleted":false}', "null", "", "1"]
+
+
+def test_only_single_json_objects_are_records(spark, tmp_path):
+    values = [*NOT_RECORDS, ' {"order_id":"a" , "__deleted" : "false"} ']
+    log = spark.createDataFrame([_record("orders", {"order_id": "a"}, v, o) for o, v in enumerate(values)], S.LOG_SCHEMA)
+    want = ["malformed"] * len(NOT_RECORDS) + ["valid"]
+    assert [r["status"] for r in C.decode_changes(log, "orders").orderBy("offset").collect()] == want
+    assert [r["status"] for r in C.decode_captured_once(log).orderBy("offset").collect()] == want
+    log.write.parquet(str(tmp_path / "change_log.parquet"))
+    assert [(r["fields"], r["records"]) for r in schema_history(spark, str(tmp_path)).collect()] == [(["order_id"], 1)]
+
+
+def test_landing_on_a_foreign_table_fails_and_adds_nothing(spark, tmp_path):
+    log = spark.createDataFrame([_record("orders", {"order_id": "a"}, {"__deleted": "false"}, o) for o in (0, 1, 1)], S.LOG_SCHEMA)
+    bronze = str(tmp_path / "bronze")
+    land_bronze(log, bronze, "first")
+    land_bronze(log, bronze, "second")
+    assert spark.read.parquet(bronze).count() == 2
+    other = str(tmp_path / "other")
+    spark.read.parquet(bronze).withColumnRenamed("offset", "position").write.parquet(other)
+    with pytest.raises(AnalysisException):
+        land_bronze(log, other, "third")
+    assert spark.read.parquet(other).count() == 2
+
+
+def test_a_key_has_one_partition_wherever_it_is_published(spark, tmp_path):
+    rows = spark.createDataFrame([(f"o{i % 50}", i % 3, i) for i in range(300)], "order_id string, payment_sequential int, v int")
+    key = ["order_id", "payment_sequential"]
+    routed = {(r["key_order_id"], r["key_payment_sequential"], r["partition"]) for r in E.route(rows, "t", key).collect()}
+    encoded = E.encode_records(rows, key, ["v"]).withColumn("partition", partition_for(F.col("key")))
+    assert len(routed) == 150 == len({x[:2] for x in routed})
+    assert routed == {(r["order_id"], r["payment_sequential"], r["partition"]) for r in encoded.collect()}
+
+
+def test_catalog_can_be_chosen(spark):
+    use_catalog(spark, "spark_catalog")
+    assert spark.catalog.currentCatalog() == "spark_catalog"
+
+
+def test_text_key_ranges_meet_every_row_once(spark):
+    keys = [None, "", "a", "b", "b'c", "m", "z", "zz"]
+    df = spark.createDataFrame([(k,) for k in keys], "k string")
+    for bounds in ([], ["m"], ["b", "b'c", "z"]):
+        found = [r["k"] for c in key_ranges("k", bounds) for r in df.where(c).collect()]
+        assert sorted(found, key=str) == sorted(keys, key=str)
+
+
+def test_once_per_position(spark):
     rows = [_record("orders", {"order_id": "a"}, {"order_id": "a", "__deleted": "false"}, o)
             for o in [0, 1, 1, 2, 2, 2]]
     log = spark.createDataFrame(rows, S.LOG_SCHEMA)
     assert sorted(r["offset"] for r in C.once_per_position(log).collect()) == [0, 1, 2]
-    assert sorted(r["offset"] for r in C.once_per_position(log, max_repeated=0).collect()) == [0, 1, 2]
 
 
 def test_csv_extract_edges_bind_by_position(spark, tmp_path):

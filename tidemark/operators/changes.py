@@ -5,8 +5,8 @@ A change log has the columns of a message log (``key``, ``value``, ``topic``,
 encoded as JSON with a string ``__deleted`` flag; a delete carries only its key fields and
 a null value (tombstone) may follow it.
 
-Decoding is one ``from_json`` per record with every field read as text, plus a
-corrupt-record column, so malformed values are flagged instead of failing the job.
+Decoding is one strict ``from_json`` per record with every field read as text; a value that
+isn't exactly one JSON object is flagged as malformed instead of failing the job.
 Typed columns come from ``try_cast``; a non-null field that does not convert makes the
 record ``bad_type``.
 
@@ -30,7 +30,6 @@ VALID = "valid"
 MALFORMED = "malformed"
 BAD_TYPE = "bad_type"
 
-_CORRUPT = "_malformed"
 _DELETED = "__deleted"
 
 
@@ -54,28 +53,28 @@ def topic_records(log: DataFrame, table: str) -> DataFrame:
     return log.where(F.col("topic") == F.lit(S.topic_of(table)))
 
 
-# Repeated positions are marked by broadcast only up to this many; beyond it every
-# record is de-duplicated by a plain shuffle.
-MAX_REPEATED_POSITIONS = 5_000_000
+def once_per_position(df: DataFrame) -> DataFrame:
+    """One row per ``(topic, partition, offset)``.
+
+    Records read again share their position and all their content, so any copy will do.  The
+    input is read once, and copies within a task are dropped before the shuffle.
+    """
+    return df.dropDuplicates(S.POSITION)
 
 
-def once_per_position(df: DataFrame, *, max_repeated: int = MAX_REPEATED_POSITIONS) -> DataFrame:
-    """One row per ``(topic, partition, offset)``.
+def json_object(text: Column, schema: T.DataType) -> Column:
+    """``text`` decoded if it is exactly one JSON object, else null.
 
-    Records read again share their position and all their content.  Only the narrow
-    position columns are shuffled to find positions seen more than once; those are
-    counted, and when their number is within ``max_repeated`` they are broadcast as a
-    marker, so only the repeated records are collapsed and the payload of all others is
-    never shuffled.  Above the bound, the whole input is de-duplicated with ``distinct``.
+    A decoder stops at the end of the first value.  In brackets the text is an array, which
+    must end there and have one element; single quotes aren't JSON.
     """
-    repeated = df.groupBy(*S.POSITION).agg(F.count(F.lit(1)).alias("_n")) \
-        .where(F.col("_n") > 1).select(*S.POSITION).checkpoint(eager=True)
-    if repeated.count() > max_repeated:
-        return df.distinct()
-    marked = df.join(F.broadcast(repeated.withColumn("_again", F.lit(True))), S.POSITION, "left")
-    single = marked.where(F.col("_again").isNull()).drop("_again")
-    again = marked.where(F.col("_again")).drop("_again").distinct()
-    return single.unionByName(again).select(*df.columns)
+    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema), {"allowSingleQuotes": "false"})
+    return F.transform(F.array(wrapped), lambda a: F.when(F.size(a) == 1, a[0]))[0]
+
+
+def delete_flag(text: Column, decoded: Column) -> Column:
+    """``decoded``, the value of ``__deleted``, if it is the string "true" or "false", else null."""
+    return F.when(decoded.isin("true", "false") & text.rlike(f'"{_DELETED}"\\s*:\\s*"'), decoded)
 
 
 def _text_schema(fields: Iterable[str]) -> T.StructType:
@@ -103,29 +102,24 @@ def decode_changes(records: DataFrame, table: str, *, keep_text: bool = False,
     """
     spec = S.change_spec(table)
     fields = spec.column_names
-    value_schema = _text_schema(fields + list(extra_text) + [_DELETED, _CORRUPT])
+    value_schema = _text_schema(fields + list(extra_text) + [_DELETED])
     key_schema = _text_schema(spec.key)
 
     text = F.col("value").cast("string")
-    v = F.from_json(text, value_schema, {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"})
+    v = json_object(text, value_schema)
     k = F.from_json(F.col("key").cast("string"), key_schema)
 
     base = drop_tombstones(records).select(
         "topic", "partition", "offset", F.col("timestamp").alias("record_ts"),
-        v.alias("_v"), k.alias("_k"), *([text.alias("value_text")] if keep_text else []),
+        v.alias("_v"), k.alias("_k"), text.alias("value_text"),
     )
 
     typed = [_convert(F.col(f"_v.{f}"), t).alias(f) for f, t in spec.columns if f not in spec.key]
     key_typed = [_convert(F.col(f"_k.{f}"), spec.type_of(f)).alias(f) for f in spec.key]
     key_value = F.concat_ws("|", *[F.col(f"_k.{f}") for f in spec.key])
 
-    deleted = F.col(f"_v.{_DELETED}")
-    malformed = (
-        F.col("_v").isNull()
-        | F.col(f"_v.{_CORRUPT}").isNotNull()
-        | deleted.isNull()
-        | ~deleted.isin("true", "false")
-    )
+    deleted = delete_flag(F.col("value_text"), F.col(f"_v.{_DELETED}"))
+    malformed = deleted.isNull()
     bad = F.lit(False)
     for f, t in spec.columns:
         if not isinstance(t, T.StringType):
@@ -158,8 +152,7 @@ def decode_captured_once(log: DataFrame, tables: list[str] | None = None) -> Dat
     fields = sorted({c for sp in specs.values() for c in sp.column_names})
     keys = sorted({k for sp in specs.values() for k in sp.key})
     text = F.col("value").cast("string")
-    v = F.from_json(text, _text_schema(fields + [_DELETED, _CORRUPT]),
-                    {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"})
+    v = json_object(text, _text_schema(fields + [_DELETED]))
     k = F.from_json(F.col("key").cast("string"), _text_schema(keys))
     topics = {S.topic_of(t): t for t in tables}
     base = drop_tombstones(log).where(F.col("topic").isin(list(topics))).select(
@@ -180,9 +173,8 @@ def decode_captured_once(log: DataFrame, tables: list[str] | None = None) -> Dat
         bad = F.when(on, checks).otherwise(bad)
         key_value = F.when(on, F.concat_ws("|", *[F.col(f"_k.{c}") for c in sp.key])) \
             .otherwise(key_value)
-    deleted = F.col(f"_v.{_DELETED}")
-    malformed = (F.col("_v").isNull() | F.col(f"_v.{_CORRUPT}").isNotNull() | deleted.isNull()
-                 | ~deleted.isin("true", "false"))
+    deleted = delete_flag(F.col("value_text"), F.col(f"_v.{_DELETED}"))
+    malformed = deleted.isNull()
     status = F.when(malformed, F.lit(MALFORMED)).when(bad, F.lit(BAD_TYPE)).otherwise(F.lit(VALID))
     return base.select(table_name.alias("table_name"), "topic", "partition", "offset", "record_ts",
                        key_value.alias("key_value"), status.alias("status"),

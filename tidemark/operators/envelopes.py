@@ -67,12 +67,17 @@ def delete_rewrite(envelopes: DataFrame, key: Sequence[str], flag: str = "__dele
     return envelopes.select(*out)
 
 
+def encoded_key(key: Sequence[str]) -> Column:
+    """The primary-key fields as UTF-8 JSON, the form in which a record's key is published."""
+    return F.encode(F.to_json(F.struct(*[F.col(k) for k in key]), JSON_OPTIONS), "UTF-8")
+
+
 def route(rows: DataFrame, topic: str, key: Sequence[str], *, partitions: int = 3,
           key_prefix: str = "key_") -> DataFrame:
     """Name the topic of each row and split off its key; the partition depends on the key only."""
     key_cols = [F.col(k).alias(f"{key_prefix}{k}") for k in key]
     return rows.select(F.lit(topic).alias("topic"), *key_cols,
-                       partition_for(F.struct(*[F.col(k) for k in key]), partitions).alias("partition"),
+                       partition_for(encoded_key(key), partitions).alias("partition"),
                        *rows.columns)
 
 
@@ -91,7 +96,7 @@ def encode_records(rows: DataFrame, key: Sequence[str], value_columns: Sequence[
     """UTF-8 JSON ``key`` (primary-key fields) and ``value`` (the flattened row) as bytes."""
     return rows.select(
         *rows.columns,
-        F.encode(F.to_json(F.struct(*[F.col(k) for k in key]), JSON_OPTIONS), "UTF-8").alias("key"),
+        encoded_key(key).alias("key"),
         F.encode(to_json_value(rows, value_columns), "UTF-8").alias("value"))
 
 

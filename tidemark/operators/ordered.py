@@ -6,7 +6,8 @@ partitions (which are large by nature).  These operators split each group into
 ranges of the order column (``bucket = order // bucket_size``), do the window work
 inside a range, and stitch ranges together through a small per-range summary: one
 row per non-empty range, so the only unsplit window runs over ``rows / bucket_size``
-summary rows.  Offsets are dense within a topic partition, so a range never holds
+summary rows.  Group columns must not be null: the plain equality on them lets the stitching
+reuse the window's partitioning, so the rows are shuffled once.  Offsets are dense within a topic partition, so a range never holds
 more than ``bucket_size`` rows of a group.
 """
 
@@ -35,16 +36,9 @@ def next_in_group(df: DataFrame, group: list[str], order: str, values: list[str]
     )
     heads = d.groupBy(*group, _B).agg(F.min(F.struct(order, *values)).alias("_head"))
     wg = Window.partitionBy(*group).orderBy(_B)
-    heads = heads.select(*[F.col(g).alias(f"_g_{g}") for g in group], F.col(_B).alias("_hb"),
-                         F.lead("_head").over(wg).alias("_next_head"))
-    cond = None
-    for g in group:
-        eq = inner[g].eqNullSafe(heads[f"_g_{g}"])
-        cond = eq if cond is None else cond & eq
-    cond = cond & (inner[_B] == heads["_hb"])
-    joined = inner.join(heads, cond, "left")
-    out = joined.select(
-        *[inner[c] for c in df.columns],
+    heads = heads.select(*group, _B, F.lead("_head").over(wg).alias("_next_head"))
+    out = inner.join(heads, [*group, _B], "left").select(
+        *df.columns,
         *[F.when(F.col("_has_next"), F.col(f"_in_{v}"))
            .otherwise(F.col(f"_next_head.{v}")).alias(f"{prefix}{v}") for v in values],
     )
@@ -63,13 +57,6 @@ def max_before(df: DataFrame, group: list[str], order: str, value: str, *,
     inner = d.withColumn("_in_max", F.max(value).over(w))
     ranges = d.groupBy(*group, _B).agg(F.max(value).alias("_range_max"))
     wg = Window.partitionBy(*group).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
-    ranges = ranges.select(*[F.col(g).alias(f"_g_{g}") for g in group], F.col(_B).alias("_hb"),
-                           F.max("_range_max").over(wg).alias("_earlier_max"))
-    cond = None
-    for g in group:
-        eq = inner[g].eqNullSafe(ranges[f"_g_{g}"])
-        cond = eq if cond is None else cond & eq
-    cond = cond & (inner[_B] == ranges["_hb"])
-    joined = inner.join(ranges, cond, "left")
-    return joined.select(*[inner[c] for c in df.columns],
-                         F.greatest(F.col("_in_max"), F.col("_earlier_max")).alias(out))
+    ranges = ranges.select(*group, _B, F.max("_range_max").over(wg).alias("_earlier_max"))
+    return inner.join(ranges, [*group, _B], "left").select(
+        *df.columns, F.greatest(F.col("_in_max"), F.col("_earlier_max")).alias(out))

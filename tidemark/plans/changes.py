@@ -14,6 +14,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark import spec as S
 from tidemark.functions.columns import before_instant, utc_date
@@ -308,11 +309,11 @@ def schema_history(spark: SparkSession, folder: str) -> DataFrame:
     """
     log = read_log(spark, folder).where(F.col("value").isNotNull())
     text = F.col("value").cast("string")
-    keys = F.json_object_keys(text)
-    recs = log.select("topic", "partition", "offset", "timestamp",
-                      F.array_sort(F.array_remove(keys, "__deleted")).alias("fields"),
-                      F.get_json_object(text, "$.__deleted").alias("del"))
-    recs = recs.where(F.col("fields").isNotNull() & (F.col("del") == "false"))
+    recs = log.select("topic", "partition", "offset", "timestamp", text.alias("text"),
+                      C.json_object(text, T.MapType(T.StringType(), T.StringType())).alias("row"))
+    recs = recs.where(C.delete_flag(F.col("text"), F.col("row")["__deleted"]) == "false").select(
+        "topic", "partition", "offset", "timestamp",
+        F.array_sort(F.array_remove(F.map_keys("row"), "__deleted")).alias("fields"))
     once = recs.groupBy("topic", "partition", "offset", "fields").agg(F.min("timestamp").alias("ts"))
     sets = once.groupBy("topic", "fields").agg(F.min("ts").alias("first_seen"),
                                                 F.count(F.lit(1)).alias("records"))
@@ -372,7 +373,7 @@ def restrict_delete(spark: SparkSession, folder: str) -> DataFrame:
     """
     from tidemark.sources.tables import read_extract
 
-    log = read_log(spark, folder)
+    log, base = read_log(spark, folder), run_dir(spark, "restricted_deletes")
     parts = []
     children = {
         "customers": [("order_headers", "customer_id")],
@@ -381,9 +382,9 @@ def restrict_delete(spark: SparkSession, folder: str) -> DataFrame:
     }
     for table, kids in children.items():
         key = S.change_spec(table).key[0]
-        deletes = C.decode_changes(C.topic_records(log, table), table).where(
+        deletes = persist(C.decode_changes(C.topic_records(log, table), table).where(
             (F.col("status") != C.MALFORMED) & F.col("is_delete")).select(
-            "topic", "partition", "offset", F.col(key).alias("deleted_key")).distinct()
+            "topic", "partition", "offset", F.col(key).alias("deleted_key")).distinct(), f"{base}/{table}")
         for child, fk in kids:
             referencing = semi_filter(
                 read_extract(spark, folder, child).select(F.col(fk).alias("deleted_key")),
@@ -466,10 +467,15 @@ def _daily_counts(records: DataFrame) -> DataFrame:
     return records.groupBy("table_name", "change_date").agg(F.count(F.lit(1)).alias("changes"))
 
 
+def _by_day(counts: DataFrame) -> DataFrame:
+    """Whole days per task.  With an explicit number of tasks, small ones aren't merged into one."""
+    return counts.repartition(int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions")), "change_date")
+
+
 def write_daily_counts(records: DataFrame, table: str) -> None:
     """Build the daily change-count table at a new ``table`` path from ``records``
     (``table_name, change_date``), one file per day partition."""
-    _daily_counts(records).repartition("change_date").write.mode("errorifexists") \
+    _by_day(_daily_counts(records)).write.mode("errorifexists") \
         .partitionBy("change_date").parquet(table)
 
 
@@ -477,7 +483,7 @@ def refresh_days(records: DataFrame, days: DataFrame, table: str) -> None:
     """Recount the given ``days`` from ``records`` and overwrite only their partitions."""
     redo = _daily_counts(records.join(days.select("change_date").distinct(), "change_date",
                                       "left_semi"))
-    redo.repartition("change_date").write.mode("overwrite") \
+    _by_day(redo).write.mode("overwrite") \
         .option("partitionOverwriteMode", "dynamic").partitionBy("change_date").parquet(table)
 
 

@@ -13,7 +13,6 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +22,7 @@ from tidemark.operators import keys as K
 from tidemark.operators import rows as R
 from tidemark.operators.joins import join_lookup
 from tidemark.session import new_run_id, run_dir
-from tidemark.sources.tables import persist, read_extract, write_table
+from tidemark.sources.tables import persist, read_extract, read_if_present, write_table
 
 # Which row of a review id survives: earliest creation, then smallest order id.
 REVIEW_ORDER = ["review_creation_date", "order_id", "review_score", "review_comment_title",
@@ -38,10 +37,8 @@ def _union_all(frames: list[DataFrame]) -> DataFrame:
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    found = read_if_present(spark, path, schema)
+    return spark.createDataFrame([], schema) if found is None else found
 
 
 def load_time() -> dt.datetime:

@@ -24,11 +24,12 @@ TOPIC_READ_SQL = "SELECT * FROM change_log WHERE topic = 'retail.oltp.orders'"
 
 
 def topic_write(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish each log position once to its topic and partition; read the written log back."""
+    """Publish each log position once to its topic and partition; read the written log back in order."""
     records = once_per_position(read_log(spark, folder))
     sink = f"{run_dir(spark, 'topics')}/log"
     G.write_topics(records, sink)
-    return spark.read.parquet(sink).select("topic", "partition", "key", "value")
+    written = spark.read.parquet(sink).orderBy("topic", "partition", "offset")
+    return written.select("topic", "partition", "key", "value")
 
 
 TOPIC_WRITE_SQL = 'SELECT DISTINCT topic, "partition", key, value, "offset" FROM change_log'

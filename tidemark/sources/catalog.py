@@ -16,7 +16,7 @@ def _q(name: str) -> str:
 
 
 def use_catalog(spark: SparkSession, catalog: str) -> None:
-    spark.sql(f"USE CATALOG {_q(catalog)}")
+    spark.sql(f"SET CATALOG {_q(catalog)}")
 
 
 def create_namespace(spark: SparkSession, namespace: str) -> None:

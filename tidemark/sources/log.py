@@ -8,12 +8,13 @@ offset, so a reader of one partition sees records in log order.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark import spec as S
 from tidemark.operators.changes import once_per_position
+from tidemark.session import run_dir
+from tidemark.sources.tables import persist, read_if_present
 
 DEFAULT_PARTITIONS = 3
 
@@ -45,12 +46,12 @@ def write_log(records: DataFrame, path: str, *, mode: str = "append") -> None:
     """Write records (with ``topic, partition, offset``) as a file log.
 
     Files are laid out per topic and partition and sorted by offset.  Range partitioning
-    on ``(topic, partition, offset)`` splits a large partition into several ordered files
-    instead of one task, and file order follows offset order.
+    splits a large partition over several tasks, and records without offsets by their keys.
+    A reader that needs log order sorts by the stored offset: files come in any order.
     """
     n = records.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    ordered = records.repartitionByRange(int(n), "topic", "partition", "offset") \
-        .sortWithinPartitions("topic", "partition", "offset")
+    order = ["topic", "partition", "offset", F.xxhash64("key")]
+    ordered = records.repartitionByRange(int(n), *order).sortWithinPartitions(*order)
     ordered.write.mode(mode).partitionBy("topic", "partition").parquet(path)
 
 
@@ -75,16 +76,14 @@ def land_bronze(log: DataFrame, bronze_path: str, run_id: str) -> None:
     reads a slice of bronze rather than all of it.  Each row records its ingest run.
     """
     spark = log.sparkSession
-    incoming = once_per_position(
-        log.select("topic", "partition", "offset", "key", "value", "timestamp"))
-    try:
-        landed = spark.read.parquet(bronze_path).select("topic", "partition", "offset")
+    landed = read_if_present(spark, bronze_path)
+    incoming = once_per_position(log.select("topic", "partition", "offset", "key", "value", "timestamp"))
+    if landed is not None:
+        # Stored once, as both the ranges and the anti join need it.
+        incoming = persist(incoming, f"{run_dir(spark, 'landing')}/incoming")
         ranges = incoming.groupBy("topic", "partition").agg(
             F.min("offset").alias("_lo"), F.max("offset").alias("_hi"))
-        landed = landed.join(ranges, ["topic", "partition"]).where(
+        known = landed.select("topic", "partition", "offset").join(ranges, ["topic", "partition"]).where(
             F.col("offset").between(F.col("_lo"), F.col("_hi"))).select("topic", "partition", "offset")
-        fresh = incoming.join(landed, ["topic", "partition", "offset"], "left_anti")
-    except AnalysisException:
-        fresh = incoming
-    fresh = fresh.withColumn("ingest_run", F.lit(run_id))
-    fresh.write.mode("append").partitionBy("topic").parquet(bronze_path)
+        incoming = incoming.join(known, ["topic", "partition", "offset"], "left_anti")
+    incoming.withColumn("ingest_run", F.lit(run_id)).write.mode("append").partitionBy("topic").parquet(bronze_path)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,6 +42,19 @@ def read_extract(spark: SparkSession, folder: str, name: str, *, rename: bool =
     return df.select(*cols)
 
 
+def read_if_present(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing has been written there yet.
+
+    Any other fault, such as a file that can't be read, is raised.
+    """
+    try:
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
+    except AnalysisException as fault:
+        if fault.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def write_table(df: DataFrame, path: str, *, mode: str = "errorifexists",
                 partition_by: list[str] | None = None, max_records_per_file: int | None = None) -> None:
     """Write ``df`` as Parquet.  By default a path that already holds data is an error;

@@ -6,25 +6,24 @@ checkpoints its position, so a stopped job resumes where it left off.
 
 Sinks are idempotent per micro-batch:
 
-* current state is kept as one state version per batch (``state/v=<batch id>``), each
-  computed from the previous version plus the batch, so a replayed batch rewrites the
-  same version with the same rows;
+* current state is kept as the latest changes of each micro-batch, so a batch writes as much
+  as it holds, not the whole table.  Readers fold them, and the highest offset of a key wins:
+  a replayed batch rewrites its own part, and parts can come in any order;
 * bronze landing appends only positions not yet landed;
 * de-duplication uses the file sink, whose commit log makes a batch appear once.
-
-At table-format scale the state versions would be one ``MERGE`` per batch; with plain
-Parquet each batch rewrites the state of the keys' table.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+import zlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark import spec as S
 from tidemark.operators import changes as C
 from tidemark.sources.log import land_bronze
+from tidemark.sources.tables import read_if_present
 
 
 def read_log_stream(spark: SparkSession, source: str, *, max_files_per_trigger: int = 1,
@@ -41,45 +40,31 @@ def read_log_stream(spark: SparkSession, source: str, *, max_files_per_trigger:
     return reader.load(source).select(*S.LOG_COLUMNS)
 
 
-def _version(state_root: str, batch_id: int) -> str:
-    return f"{state_root}/v={batch_id}"
-
-
-def _committed(spark: SparkSession, state_root: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(f"{state_root}/commits")
-    except AnalysisException:
-        return None
+def merge_batch(batch: DataFrame, batch_id: int, table: str, state_root: str, stream: str = "") -> None:
+    """Add one micro-batch of log records to the state of ``table``.
 
+    Only the latest change of each key in the batch is written.  ``stream`` names the stream,
+    so that one started anew on existing state doesn't replace parts of an earlier one.
+    """
+    changes = C.valid_changes(C.topic_records(batch, table), table)
+    latest = C.latest_by_key(changes, list(S.change_spec(table).key), C.state_columns(table), keep_deletes=True)
+    latest.write.mode("overwrite").parquet(f"{state_root}/stream={zlib.crc32(stream.encode())}/batch={batch_id}")
 
-def latest_state(spark: SparkSession, state_root: str, table: str, before: int | None = None) -> DataFrame:
-    """The newest committed state version (older than batch ``before``); empty if none.
 
-    A small commit table records each finished version, so no folder listing is needed.
-    """
-    spec = S.change_spec(table)
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in spec.schema.fields)
-    commits = _committed(spark, state_root)
-    if commits is not None and before is not None:
-        commits = commits.where(commits.batch_id < before)
-    last = commits.agg({"batch_id": "max"}).first()[0] if commits is not None else None
-    if last is None:
+def latest_state(spark: SparkSession, state_root: str, table: str) -> DataFrame:
+    """The latest change of each key over all parts, delete markers included; empty if there are none."""
+    columns = C.state_columns(table)
+    parts = read_if_present(spark, state_root)
+    if parts is None:
+        schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in S.change_spec(table).schema.fields)
         return spark.createDataFrame([], f"{schema}, source_offset bigint, is_delete boolean")
-    return spark.read.parquet(_version(state_root, last))
+    return C.latest_by_key(parts.withColumnRenamed("source_offset", "offset"), list(S.change_spec(table).key),
+                           columns, keep_deletes=True)
 
 
-def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table: str,
-                state_root: str) -> None:
-    """Fold one micro-batch of log records into the state versions of ``table``.
-
-    Version ``batch_id`` is computed from the newest version before it, written, and only
-    then committed; a replay recomputes and rewrites the same version.
-    """
-    prev = latest_state(spark, state_root, table, before=batch_id)
-    changes = C.valid_changes(C.topic_records(batch, table), table)
-    C.merge_state(prev, changes, table).write.mode("overwrite").parquet(_version(state_root, batch_id))
-    spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("append").parquet(
-        f"{state_root}/commits")
+def compact_state(spark: SparkSession, state_root: str, table: str, target: str) -> None:
+    """Fold all parts into one at a new place, which streams can then go on with."""
+    latest_state(spark, state_root, table).write.mode("errorifexists").parquet(f"{target}/stream=0/batch=0")
 
 
 def current_state_stream(spark: SparkSession, source: str, table: str, state_root: str,
@@ -89,21 +74,23 @@ def current_state_stream(spark: SparkSession, source: str, table: str, state_roo
     stream = read_log_stream(spark, source, max_files_per_trigger=max_files_per_trigger,
                              fmt=fmt, options=options)
     return (stream.writeStream
-            .foreachBatch(lambda df, bid: merge_batch(spark, df, bid, table, state_root))
+            .foreachBatch(lambda df, bid: merge_batch(df, bid, table, state_root, checkpoint))
             .option("checkpointLocation", checkpoint)
             .trigger(availableNow=True)
             .start())
 
 
 def current_rows(spark: SparkSession, state_root: str, table: str) -> DataFrame:
-    """Visible rows of the newest state version."""
+    """The table's rows now."""
     return C.visible(latest_state(spark, state_root, table))
 
 
 def bronze_stream(spark: SparkSession, source: str, bronze_path: str, checkpoint: str, *,
-                  max_files_per_trigger: int = 1) -> StreamingQuery:
+                  max_files_per_trigger: int = 1,
+                  fmt: str = "parquet", options: dict | None = None) -> StreamingQuery:
     """Land the change stream in bronze once per position; replays add nothing."""
-    stream = read_log_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
+    stream = read_log_stream(spark, source, max_files_per_trigger=max_files_per_trigger,
+                             fmt=fmt, options=options)
     return (stream.writeStream
             .foreachBatch(lambda df, bid: land_bronze(df, bronze_path, f"batch-{bid}"))
             .option("checkpointLocation", checkpoint)
@@ -112,10 +99,12 @@ def bronze_stream(spark: SparkSession, source: str, bronze_path: str, checkpoint
 
 
 def dedup_stream(spark: SparkSession, source: str, sink: str, checkpoint: str, *,
-                 delay: str = "72 hours", max_files_per_trigger: int = 1) -> StreamingQuery:
+                 delay: str = "72 hours", max_files_per_trigger: int = 1,
+                  fmt: str = "parquet", options: dict | None = None) -> StreamingQuery:
     """Pass each position on once, keeping de-duplication state only within ``delay``
     of the newest log timestamp seen (watermark)."""
-    stream = read_log_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
+    stream = read_log_stream(spark, source, max_files_per_trigger=max_files_per_trigger,
+                             fmt=fmt, options=options)
     deduped = stream.withWatermark("timestamp", delay) \
         .dropDuplicatesWithinWatermark(["topic", "partition", "offset"])
     return (deduped.writeStream.format("parquet").option("path", sink)
