@@ -1,61 +1,27 @@
 """Profiles that size a job before it runs: heavy keys and column cardinalities.
 
-``heavy_hitters`` finds frequent keys in one pass with bounded memory: every task keeps a
-Misra-Gries summary of at most ``capacity`` counters, updated one Arrow batch at a time
-with vectorised counts, and the per-task summaries are summed by key.  Each counter
-undercounts its key by at most ``rows / (capacity + 1)`` over the whole input.
+``heavy_hitters`` finds frequent keys in one pass with bounded memory, by Spark's own
+frequent-items sketch.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _misra_gries(batches: Iterator[pd.DataFrame], column: str, capacity: int) -> Iterator[pd.DataFrame]:
-    counters: dict = {}
-    seen = 0
-    for batch in batches:
-        values = batch[column]
-        seen += len(values)
-        counts = values.dropna().value_counts()
-        for key, n in counts.items():
-            counters[key] = counters.get(key, 0) + int(n)
-        if len(counters) > capacity:
-            ordered = sorted(counters.values(), reverse=True)
-            cut = ordered[capacity]
-            counters = {k: v - cut for k, v in counters.items() if v > cut}
-    yield pd.DataFrame({"key": list(counters.keys()) + [None],
-                        "count": list(counters.values()) + [0],
-                        "rows": [0] * len(counters) + [seen]})
-
-
-def heavy_hitters(df: DataFrame, column: str, *, min_share: float, capacity: int = 1000) -> DataFrame:
+def heavy_hitters(df: DataFrame, column: str, *, min_share: float, capacity: int = 10_000) -> DataFrame:
     """Keys of ``column`` whose estimated share of all rows is at least ``min_share``.
 
-    Returns ``key, est_rows, est_share``.  Estimates never exceed the true count and fall
-    short by at most ``rows / (capacity + 1)``; nulls are never reported.  The input is
-    read once; the per-task summaries (at most ``capacity`` rows per task) are
-    checkpointed so the row total and the per-key sums both come from them.
+    Returns ``key, est_rows, est_share``; nulls count as rows but are never reported.  The
+    sketch tracks ``capacity`` keys, and its estimates are off by a few rows in ``capacity``.
     """
-    dtype = df.schema[column].dataType.simpleString()
-    summaries = df.select(column).mapInPandas(
-        lambda it: _misra_gries(it, column, capacity),
-        f"key {dtype}, count long, rows long").checkpoint(eager=True)
-    total = summaries.agg(F.sum("rows")).first()[0] or 0
-    per_key = summaries.where(F.col("key").isNotNull()).groupBy("key").agg(
-        F.sum("count").alias("est_rows"))
-    share = F.col("est_rows") / F.lit(float(total)) if total else F.lit(None).cast("double")
-    return per_key.select("key", "est_rows", share.alias("est_share")) \
-        .where(F.col("est_share") >= F.lit(min_share))
-
-
-def row_count(df: DataFrame) -> int:
-    """Rows of ``df`` (for Parquet tables Spark answers from file footers)."""
-    return df.count()
+    most = min(capacity, int(1 / min_share) + 2) if min_share > 0 else capacity
+    found = df.agg(F.count("*").alias("rows"), F.expr(f"approx_top_k(`{column}`, {most}, {capacity})").alias("top"))
+    keys = found.select("rows", F.explode("top").alias("k"))
+    return keys.select(F.col("k.item").alias("key"), F.col("k.count").alias("est_rows"),
+                       (F.col("k.count") / F.col("rows")).alias("est_share")) \
+        .where(F.col("key").isNotNull() & (F.col("est_share") >= min_share))
 
 
 def top_keys(df: DataFrame, column: str, k: int) -> DataFrame:
@@ -64,7 +30,7 @@ def top_keys(df: DataFrame, column: str, k: int) -> DataFrame:
     Ranked by rows descending, ties by value ascending with null last.  The counts are a
     partial aggregate; only the ``k`` survivors are ranked.
     """
-    total = row_count(df)
+    total = df.count()
     counts = df.groupBy(column).agg(F.count(F.lit(1)).alias("rows"))
     top = counts.orderBy(F.desc("rows"), F.asc_nulls_last(column)).limit(k)
     rank = F.row_number().over(Window.orderBy(F.desc("rows"), F.asc_nulls_last(column)))

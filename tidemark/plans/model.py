@@ -286,7 +286,8 @@ def order_payment_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
     Built on the order fact, so items and payments are each reduced to one row per order
     before they meet.  ``outcome`` is ``no_items``, ``no_payment``, ``match``,
-    ``underpaid`` or ``overpaid``.
+    ``underpaid`` or ``overpaid``.  Payments that add up to zero pay nothing, so their orders
+    count as ``no_payment`` too.
     """
     fact = order_facts(spark, folder)
     charged = (F.col("items_price") + F.col("freight_total")).cast("decimal(28,2)")
