@@ -270,7 +270,7 @@ def remove_repeats(df: DataFrame, key: str, text: str, *, length: int = LENGTH)
     ``text_hash``, the hash of the whole text.  A null text is empty.  Rows alike in key and
     text count as one text and come out alike.
     """
-    buckets = 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     doc = F.coalesce(F.col(f"`{key}`").cast("long"), F.lit(-(2**63)))
     raw = F.coalesce(F.col(f"`{text}`"), F.lit("")).cast("binary")
     texts = df.select(F.pmod(doc, F.lit(buckets)).cast("int").alias("bucket"), F.col(f"`{key}`").isNull().alias("none"),
@@ -280,17 +280,19 @@ def remove_repeats(df: DataFrame, key: str, text: str, *, length: int = LENGTH)
     marks = anchors.unionByName(windows)
 
     def cut(rows: pd.DataFrame, marks: pd.DataFrame) -> pd.DataFrame:
-        once = rows.drop_duplicates(["doc", "tag"])
-        stream, p = Stream(once["text"].tolist(), length), unpack(marks)
-        row, gone = _rows_of(once, p), np.zeros(len(stream.values), bool)
-        for kind, before in ((WINDOW, 0), (REPEATED, length - length // 2)):
-            own = p["about"] == kind
-            gone |= stream.near(row[own], p["at"][own], before, length)
-        kept, edges = [], []
-        for start, raw in zip(stream.starts.tolist(), once["text"]):
-            own = gone[start : start + len(raw)]
-            edges.append(np.flatnonzero(np.diff(np.concatenate([[0], own.view(np.int8), [0]]))).astype(np.int32))
-            kept.append(np.frombuffer(raw, np.uint8)[~own].tobytes())
+        once, p = rows.drop_duplicates(["doc", "tag"]), unpack(marks)
+        row, kept, edges = _rows_of(once, p), [], []
+        for some in _slices(once["text"].map(len).to_numpy()):
+            texts = once["text"].iloc[some].tolist()
+            stream, own = Stream(texts, length), (row >= some.start) & (row < some.stop)
+            gone = np.zeros(len(stream.values), bool)
+            for kind, before in ((WINDOW, 0), (REPEATED, length - length // 2)):
+                k = own & (p["about"] == kind)
+                gone |= stream.near(row[k] - some.start, p["at"][k], before, length)
+            for start, raw in zip(stream.starts.tolist(), texts):
+                out = gone[start : start + len(raw)]
+                edges.append(np.flatnonzero(np.diff(np.concatenate([[0], out.view(np.int8), [0]]))).astype(np.int32))
+                kept.append(np.frombuffer(raw, np.uint8)[~out].tobytes())
         out = once[["doc", "tag"]].assign(kept=kept, n_bytes=once["text"].map(len), edges=edges)
         return rows[["doc", "tag", "none"]].merge(out, on=["doc", "tag"])[["doc", "tag", "none", "kept", "n_bytes", "edges"]]
 
