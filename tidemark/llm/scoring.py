@@ -213,7 +213,7 @@ def score_texts(df: DataFrame, key: str, text: str, learned: str) -> DataFrame:
             yield b.assign(score=trie.score([w.encode() for w in b["word"]]))
 
     words = persist(counts.mapInPandas(scored, "word string, n long, score double"), f"{folder}/words")
-    often = words.where(F.col("n") * WORD_SHARE >= tokens).toPandas()  # WORD_SHARE rows at most
+    often = words.where((F.col("n") > 0) & (F.col("n") * WORD_SHARE >= tokens)).toPandas()  # WORD_SHARE rows at most
     number = {w.encode(): i for i, w in enumerate(often["word"])}
     base_of, score_of = np.log10(often["n"].to_numpy(float) + 1), often["score"].to_numpy(float)
 
