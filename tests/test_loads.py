@@ -126,8 +126,8 @@ def test_catalog_lifecycle(spark, tmp_path):
     name = f"{ns}.smoke"
     G.create_table(spark, name, spark.createDataFrame([], "id int, status string").schema,
                    location=str(tmp_path / "smoke"))
-    G.append(spark.createDataFrame([(1, "pending"), (2, "complete")], "id int, status string"), name)
-    assert sorted(map(tuple, G.scan(spark, name).collect())) == [(1, "pending"), (2, "complete")]
+    G.append(spark.createDataFrame([(7, "packed"), (9, None)], "id int, status string"), name)
+    assert sorted(map(tuple, G.scan(spark, name).collect())) == [(7, "packed"), (9, None)]
     assert "smoke" in [r["tableName"] for r in G.list_tables(spark, ns).collect()]
     G.drop_namespace(spark, ns)
     assert ns not in [r[0] for r in G.list_namespaces(spark).collect()]

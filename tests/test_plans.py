@@ -14,6 +14,7 @@ from tidemark.operators import changes as C
 from tidemark.operators import keys as K
 from tidemark.operators.ordered import max_before, next_in_group
 from tidemark.plans import changes as P
+from tidemark.plans import publish as U
 from tidemark.plans import loads as L
 from tidemark.plans import model as M
 from tidemark.sources.tables import read_extract, read_log
@@ -79,3 +80,27 @@ def test_topic_filter_and_projection_reach_the_scan(plans):
 def test_latest_per_key_is_partially_aggregated(plans):
     text = plans["current_state"]
     assert "partial_max" in text and "Window" not in text
+
+
+def test_range_windows_shuffle_their_rows_once(spark):
+    d = folder("sf0.01")
+    customers = C.valid_changes(C.topic_records(read_log(spark, d), "customers"), "customers")
+    positions = read_log(spark, d).select("topic", "partition", "offset", "timestamp")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for df in (next_in_group(customers, ["customer_id"], "offset", ["record_ts"]),
+                   max_before(positions, ["topic", "partition"], "offset", "timestamp")):
+            buf = io.StringIO()
+            with contextlib.redirect_stdout(buf):
+                df.explain()
+            tree = buf.getvalue()
+            large = [line for line in tree[tree.index("SortMergeJoin"):].splitlines()[1:] if line.lstrip().startswith(":")]
+            assert sum("Exchange" in line for line in large) == 1, tree
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+@pytest.mark.parametrize("job", [P.silver_change_decode, P.change_record_quarantine, U.topic_write])
+def test_jobs_read_the_log_once(spark, job):
+    assert len(re.findall(r"Location: .*change_log", plan_text(job(spark, folder("sf0.01"))))) <= 1
