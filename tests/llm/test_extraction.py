@@ -30,6 +30,7 @@ def test_copies_of_one_page_are_no_template():
     ("<p>cut <foo", "cut"), ("<p>cut &am", "cut &am"), ("<script>x<p>never closed", ""), ("<p title='a>b'>q</p>", "q"),
     ("<div style='display:none'>no</div><p>yes", "yes"), ("</div></p><p>stray", "stray"), ("<td>a<td>b", "a b"),
     ("<nav>" * 300 + "m" + "</nav>" * 300 + "<p>deep", "deep"), ("<div>" * 5000 + "deeper", "deeper"), ("<p>" + "w " * 100_000, ("w " * 100_000).strip()),
+    ("<div class=header>site</div><article class='post tag-ads'><div class=header>H</div>x</article><article class=comment>c", "H x"),
     ("<p>a\n\t b&nbsp;c</p>", "a b c"), ("<nav><p>menu</nav><p>text", "text")])
 def test_single_odd_pages(html, text):
     assert extract([html]) == [text]

@@ -49,11 +49,16 @@ ASIDE_TAGS = frozenset("nav aside footer form menu dialog head".split())
 NAMES = re.compile(r"\b(?:class|id|role|aria-label)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 HIDDEN = re.compile(r"\bhidden\b(?!\s*=\s*[\"']?false)|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.I)
 # Words by which elements call themselves something else than content.
-ASIDE_NAMES = re.compile(
+ASIDE = (
     r"(?:^|[\s_-])(?:ads?|advert\w*|adsense|banner|sponsor\w*|promo\w*|menu|nav|navbar|navigation|breadcrumbs?|side-?bar|footer"
-    r"|site-header|page-header|masthead|contentinfo|complementary|cookies?|consent|gdpr|notices?|alert|popup|modal|overlay"
-    r"|newsletter|subscribe|signup|login|search|share|sharing|social|related|recommended|comments?|comment-?list|disqus"
-    r"|repl(?:y|ies)|respond|pagination|pager|tags|widget|toolbar|skip-link)(?:$|[\s_-])", re.I)
+    r"|site-header|page-header|masthead|contentinfo|complementary|copyright|colophon|cookies?|consent|gdpr|notices?|alert|popup"
+    r"|modal|overlay|newsletter|subscribe|signup|login|search|share|sharing|social|related|recommended|comments?|disqus"
+    r"|repl(?:y|ies)|respond|pagination|pager|tags|widget|toolbar|skip-link)(?:$|[\s_-])")
+ASIDE_NAMES = re.compile(ASIDE, re.I)
+# A plain "header" is the site's, unless it lies in the main part.
+HEAD_NAMES = re.compile(ASIDE + r"|(?:^|\s)(?:header|top-?bar)(?:$|\s)", re.I)
+# Articles carry tags of their topics in their classes; only comments are told by them.
+COMMENT = re.compile(r"(?:^|\s)comment(?:$|[\s_-])", re.I)
 
 
 class Node:
@@ -124,8 +129,9 @@ def read_page(page: str) -> tuple[Node, list[tuple[Node, str, bool]], bool]:
         own = " ".join(x.strip("\"'") for x in NAMES.findall(m[4])) if m[4] else ""
         if tag in ("article", "main") or re.search(r"(?:^|\s)main(?:$|\s)", own) and "role" in m[4].lower():
             main = marked = True
+        names = COMMENT if tag == "article" else HEAD_NAMES if not main else ASIDE_NAMES
         out_now = out or tag in ASIDE_TAGS or tag == "header" and not main or bool(
-            own and tag not in ("html", "body", "article", "main") and ASIDE_NAMES.search(own)) or bool(m[4] and HIDDEN.search(m[4]))
+            own and tag not in ("html", "body", "main") and names.search(own)) or bool(m[4] and HIDDEN.search(m[4]))
         if out_now and not out:
             flush()
         if tag in BLOCKS and len(stack) < DEPTH:
