@@ -19,6 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemark.llm.batches import text_udf
 from tidemark.sources.tables import read_table
 
 #: Labelled rows of a language that the machines learn from at most.
@@ -142,7 +143,7 @@ def learn(df: DataFrame, key: str, text: str, language: str, *, rows: int = ROWS
 def predict(text: Column, languages: Languages) -> Column:
     """A struct of ``lang_pred`` and ``score`` for each text."""
 
-    @F.pandas_udf("lang_pred string, score double")
+    @text_udf("lang_pred string, score double")
     def language(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
             yield pd.DataFrame(languages.predict(texts.tolist()), columns=["lang_pred", "score"])

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2 as proto
 
+from tidemark.llm.batches import text_udf
 from tidemark.sources.tables import read_table
 
 MODEL_FILE = "piece_bpe_32k.model"
@@ -203,7 +204,7 @@ def encode(text: Column, model: bytes) -> Column:
     A piece starts where the one before it ends.  Null and empty texts have no pieces.
     """
 
-    @F.pandas_udf("ids array<int>, ends array<int>, decoded string")
+    @text_udf("ids array<int>, ends array<int>, decoded string")
     def pieces(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         known = load(model)
         for texts in (b[i : i + BATCH_TEXTS] for b in batches for i in range(0, len(b), BATCH_TEXTS)):

@@ -21,6 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.llm.batches import text_udf
 from tidemark.llm.components import components
 from tidemark.session import run_dir
 from tidemark.sources.tables import persist, read_table
@@ -49,7 +50,7 @@ def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
 def fingerprints(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
     """The fingerprint of each text as a signed long; null and blank texts give zero."""
 
-    @F.pandas_udf("long")
+    @text_udf("long")
     def simhash(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
             yield pd.Series([fingerprint(t, shingle_words) for t in texts], dtype="int64")
@@ -77,6 +78,8 @@ def _met(prints: DataFrame) -> DataFrame:
 def links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """Edges ``a, b`` that connect all distinct fingerprints ``print`` within ``max_bits`` (2 or 3)."""
     flip = lambda bit: F.expr(f"shiftleft(1L, {bit})")
+    # Few rows grow into many, so they are dealt out first.
+    prints = prints.repartition(int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions")), "print")
     one = prints.select("print", F.explode(F.sequence(F.lit(-1), F.lit(63))).alias("i")).select(
         "print", F.when(F.col("i") < 0, F.col("print")).otherwise(
             F.col("print").bitwiseXOR(flip("greatest(i, 0)"))).alias("variant"), F.lit(True).alias("near"))
