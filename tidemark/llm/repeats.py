@@ -32,7 +32,7 @@ LENGTH = 100
 #: Bytes of text that are named together; the names take some sixty times as much memory.
 NAMED_BYTES = 1_000_000
 #: Anchors that a task gathers before it passes them on.
-GATHERED_ANCHORS = 1_000_000
+GATHERED_ANCHORS = 500_000
 
 PLACES = {"name": "<u8", "about": "<u8", "doc": "<i8", "tag": "<i4", "at": "<i4"}
 PACKED = "bucket int, settled boolean, name binary, about binary, doc binary, tag binary, at binary"
@@ -199,19 +199,13 @@ def mark_anchors(texts: DataFrame, buckets: int, length: int) -> DataFrame:
         if held:
             yield from told(held)
 
-    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held = []
-        for rows in batches:
-            if rows["settled"].any():
-                yield rows[rows["settled"]]
-            held.append(rows[~rows["settled"]])
-        if held:
-            p = unpack(pd.concat(held))
-            repeated, open_, _ = settle(p)
-            for kind, some in ((REPEATED, repeated), (OPEN, open_)):
-                yield pack(buckets, True, p["doc"][some], _take(p, some, name=0, about=kind))
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        p = unpack(rows[~rows["settled"]])
+        repeated, open_, _ = settle(p)
+        return pd.concat([rows[rows["settled"]], *(pack(buckets, True, p["doc"][some], _take(p, some, name=0, about=kind))
+                                                   for kind, some in ((REPEATED, repeated), (OPEN, open_)))])
 
-    return texts.mapInPandas(find, PACKED).repartition("bucket").mapInPandas(compare, PACKED)
+    return texts.mapInPandas(find, PACKED).groupBy("bucket").applyInPandas(compare, PACKED)
 
 
 def _rows_of(rows: pd.DataFrame, p: dict[str, np.ndarray]) -> np.ndarray:
@@ -245,19 +239,13 @@ def mark_windows(texts: DataFrame, anchors: DataFrame, buckets: int, length: int
         first, again = _take(w, order[new]), _take(w, order[~new], name=0)
         return pd.concat([pack(buckets, False, first["name"], first), pack(buckets, True, again["doc"], again)])
 
-    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held = []
-        for rows in batches:
-            if rows["settled"].any():
-                yield rows[rows["settled"]]
-            held.append(rows[~rows["settled"]])
-        if held:
-            w = unpack(pd.concat(held))
-            order, new = _firsts(w)
-            yield pack(buckets, True, w["doc"][order[~new]], _take(w, order[~new], name=0))
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        w = unpack(rows[~rows["settled"]])
+        order, new = _firsts(w)
+        return pd.concat([rows[rows["settled"]], pack(buckets, True, w["doc"][order[~new]], _take(w, order[~new], name=0))])
 
     found = texts.groupBy("bucket").cogroup(anchors.groupBy("bucket")).applyInPandas(find, PACKED)
-    return found.repartition("bucket").mapInPandas(compare, PACKED)
+    return found.groupBy("bucket").applyInPandas(compare, PACKED)
 
 
 def remove_repeats(df: DataFrame, key: str, text: str, *, length: int = LENGTH) -> DataFrame:
