@@ -3,7 +3,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tidemark.llm.fingerprints import as_text, beside_next, combine, likeness, vector
+from tidemark.llm.fingerprints import FLAG_WORDS, LEVELS, SUMS, as_text, beside_next, combine, likeness, vector
 
 
 def test_sum_does_not_depend_on_order_and_can_be_updated(spark):
@@ -17,7 +17,7 @@ def test_sum_does_not_depend_on_order_and_can_be_updated(spark):
 
 def test_empty_texts_sum_to_zero(spark):
     df = spark.createDataFrame([(None,), ("",), ("\n\n",)], "t string")
-    assert {r[0] for r in df.select(as_text(vector(F.col("t")))).collect()} == {"0" * 16 * 17}
+    assert {r[0] for r in df.select(as_text(vector(F.col("t")))).collect()} == {"0" * 16 * (SUMS + LEVELS * FLAG_WORDS + 1)}
     assert {r[0] for r in df.select(likeness(vector(F.col("t")), vector(F.lit("")))).collect()} == {1.0}
 
 
@@ -29,6 +29,15 @@ def test_likeness_estimates_common_sentences(spark, shared):
     assert abs(got - shared / (200 - shared)) < 0.12
 
 
+@pytest.mark.parametrize("size", [2_000, 5_000])
+def test_likeness_of_long_texts(spark, size):
+    text = lambda name, shared: "\n".join([f"Common {i}." for i in range(shared)] + [f"{name} {i}." for i in range(size - shared)])
+    rows = [(shared, text(f"a{i}", shared), text(f"b{i}", shared)) for i in range(8) for shared in (0, size // 2)]
+    df = spark.createDataFrame(rows, "shared long, a string, b string")
+    for shared, got in df.select("shared", likeness(vector(F.col("a")), vector(F.col("b")))).collect():
+        assert abs(got - shared / (2 * size - shared)) < 0.25
+
+
 @pytest.mark.parametrize("seed", range(3))
 def test_next_row_is_found_across_ranges(spark, seed):
     rng = random.Random(seed)

@@ -6,9 +6,12 @@ matter, repetition does, and a paragraph is added to or taken from a fingerprint
 reading the rest of the text.  The vector has three parts:
 
 * eight entries modulo 2^32 from the paragraph as a whole, which tell unequal texts apart;
-* 512 entries modulo 2, of which each sentence of the paragraph sets one.  The number of
-  entries in which two fingerprints differ estimates the number of sentences that only one
-  of the texts has, and so how alike the texts are;
+* levels of 512 entries modulo 2.  Each sentence of the paragraph sets an entry of the first
+  level; a quarter of the sentences, chosen by hash, also set one of the second, a sixteenth
+  one of the third, and so on.  The number of entries in which two fingerprints differ
+  estimates the number of sentences that only one of the texts has, and so how alike the texts
+  are.  Where many sentences differ, about half of a level's entries do, however many there
+  are; so the estimate is taken from the first level that isn't full;
 * the number of sentences, modulo 2^32.
 
 All of it runs as DataFrame expressions.
@@ -24,6 +27,11 @@ from tidemark.sources.tables import read_table
 
 SUMS = 8
 FLAG_WORDS = 8
+#: Levels of flags; the last one tells how many sentences differ up to some hundred million.
+LEVELS = 10
+#: A level is full if more than this share of its flags differ.
+FULL = 0.4
+_FLAGS_END = SUMS + LEVELS * FLAG_WORDS
 _MASK = 0xFFFFFFFF
 
 
@@ -32,7 +40,7 @@ def _fold(values: Column, merge) -> Column:
 
 
 def vector(text: Column) -> Column:
-    """The fingerprint as an array of longs: sums, words of 64 flags, number of sentences.
+    """The fingerprint as an array of longs: sums, words of 64 flags by level, number of sentences.
 
     Null and empty texts have no paragraph and sum up to zeros.
     """
@@ -47,8 +55,10 @@ def vector(text: Column) -> Column:
         add = lambda i: lambda a, h: a + F.xxhash64(h, F.lit(i)).bitwiseAND(_MASK)
         turn = lambda i: lambda a, h: F.when(word(h) == i, a.bitwiseXOR(flag(h))).otherwise(a)
         sums = [_fold(paragraphs, add(i)).bitwiseAND(_MASK) for i in range(SUMS)]
-        flags = [_fold(sentences, turn(i)) for i in range(FLAG_WORDS)]
-        return F.array(*sums, *flags, F.size(sentences).cast("long"))
+        sampled = lambda level: F.filter(sentences, lambda h: F.shiftrightunsigned(h, 16).bitwiseAND(4**level - 1) == 0)
+        levels = F.array(sentences, *[sampled(level) for level in range(1, LEVELS)])
+        flags = F.transform(levels, lambda own: F.array(*[_fold(own, turn(i)) for i in range(FLAG_WORDS)]))
+        return F.concat(F.array(*sums), F.flatten(flags), F.array(F.size(sentences).cast("long")))
 
     return F.transform(F.array(both), entries)[0]  # hashes the text once
 
@@ -61,18 +71,24 @@ def as_text(vector: Column) -> Column:
 def combine(left: Column, right: Column, sign: int = 1) -> Column:
     """The fingerprint of two texts' paragraphs together; with ``sign=-1``, of ``left`` without ``right``."""
     return F.zip_with(F.transform(left, lambda x, i: F.struct(x.alias("x"), i.alias("i"))), right, lambda a, y: F.when(
-        (a["i"] >= SUMS) & (a["i"] < SUMS + FLAG_WORDS), a["x"].bitwiseXOR(y)
+        (a["i"] >= SUMS) & (a["i"] < _FLAGS_END), a["x"].bitwiseXOR(y)
     ).otherwise((a["x"] + sign * y).bitwiseAND(_MASK)))
 
 
 def likeness(left: Column, right: Column) -> Column:
     """The estimated share of sentences that two texts have in common, 0 to 1; equal texts give 1."""
+    pair = F.array(F.struct(left.alias("left"), right.alias("right")))
+    return F.transform(pair, lambda p: _likeness(p["left"], p["right"]))[0]  # works each fingerprint out once
+
+
+def _likeness(left: Column, right: Column) -> Column:
     bits = 64.0 * FLAG_WORDS
-    flags = lambda v: F.slice(v, SUMS + 1, FLAG_WORDS)
-    differ = F.aggregate(F.zip_with(flags(left), flags(right), lambda a, b: F.bit_count(a.bitwiseXOR(b)).cast("long")),
-                         F.lit(0).cast("long"), lambda a, b: a + b)
-    both = F.get(left, F.lit(SUMS + FLAG_WORDS)) + F.get(right, F.lit(SUMS + FLAG_WORDS))
-    alone = F.when(2 * differ >= bits - 1, both.cast("double")).otherwise(-bits / 2 * F.log(1 - 2 * differ / bits))
+    flags = lambda v, level: F.slice(v, level * FLAG_WORDS + SUMS + 1, F.lit(FLAG_WORDS))
+    differ = F.transform(F.sequence(F.lit(0), F.lit(LEVELS - 1)), lambda level: _fold(
+        F.zip_with(flags(left, level), flags(right, level), lambda a, b: F.bit_count(a.bitwiseXOR(b)).cast("long")), lambda a, b: a + b))
+    both = F.get(left, F.lit(_FLAGS_END)) + F.get(right, F.lit(_FLAGS_END))
+    found = F.transform(differ, lambda d, level: F.when(d <= FULL * bits, -bits / 2 * F.log(1 - 2 * d / bits) * F.pow(F.lit(4.0), level)))
+    alone = F.coalesce(F.get(F.array_compact(found), F.lit(0)), both.cast("double"))
     alone = F.least(F.greatest(alone, F.lit(1.0)), both.cast("double"))
     return F.when(left == right, 1.0).otherwise((both - alone) / (both + alone))
 
