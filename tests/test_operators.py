@@ -176,6 +176,8 @@ def test_csv_bad_value_fails_the_load(spark, tmp_path):
 NOT_RECORDS = ["{'order_id':'a','__deleted':'false'}", '{"order_id":"a","__deleted":"false"} xyz',
                '{"order_id":"a","__deleted":"false"}{"order_id":"b","__deleted":"false"}',
                '{"order_id":"a","__deleted":"false"},{"order_id":"b","__deleted":"false"}',
+               '{"order_id":"a","__deleted":"false"}]', '{"order_id":"a","__deleted":"false"}] xyz',
+               '{"order_id":"a","__deleted":"false"},{"__end_of_text":"1"}]',
                '[{"order_id":"a","__deleted":"false"}]', '{"order_id":"a","__deleted":false}',
                '{"order_id":"a","note":"\\"__deleted\\":\\"x","__deleted":false}', "null", "", "1"]
 

@@ -35,6 +35,11 @@ def micros_to_ntz(micros: Column) -> Column:
     return F.timestamp_add("MICROSECOND", micros, epoch)
 
 
+def ntz_micros(ts: str | Column) -> Column:
+    """Epoch microseconds of a zone-less UTC wall-clock timestamp."""
+    return F.timestamp_diff("MICROSECOND", F.lit(EPOCH_NTZ.isoformat(sep=" ")).cast("timestamp_ntz"), col(ts))
+
+
 def utc_date(ts: Column) -> Column:
     """UTC calendar date of a ``timestamp`` (instant) column, independent of the session zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(_MICROS_PER_DAY)).cast("int"))

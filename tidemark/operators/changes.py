@@ -31,6 +31,7 @@ MALFORMED = "malformed"
 BAD_TYPE = "bad_type"
 
 _DELETED = "__deleted"
+_END = "__end_of_text"
 
 
 def schema_table(topic: Column) -> Column:
@@ -62,14 +63,20 @@ def once_per_position(df: DataFrame) -> DataFrame:
     return df.dropDuplicates(S.POSITION)
 
 
-def json_object(text: Column, schema: T.DataType) -> Column:
+def json_object(text: Column, schema: T.StructType | T.MapType) -> Column:
     """``text`` decoded if it is exactly one JSON object, else null.
 
-    A decoder stops at the end of the first value.  In brackets the text is an array, which
-    must end there and have one element; single quotes aren't JSON.
+    A decoder stops at the end of the first value and ignores what follows.  So the text is put
+    in an array, before an object that holds its hash: both are found only if nothing in the
+    text has closed the array or added to it.  Single quotes aren't JSON.
     """
-    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema), {"allowSingleQuotes": "false"})
-    return F.transform(F.array(wrapped), lambda a: F.when(F.size(a) == 1, a[0]))[0]
+    if isinstance(schema, T.StructType):
+        schema = T.StructType([*schema.fields, T.StructField(_END, T.StringType())])
+    mark = F.xxhash64(text).cast("string")
+    array = F.concat(F.lit("["), text, F.lit(f',{{"{_END}":"'), mark, F.lit('"}]'))
+    both = F.from_json(array, T.ArrayType(schema), {"allowSingleQuotes": "false"})
+    whole = lambda a: (F.size(a) == 2) & (F.get(a, 1)[_END] == mark)
+    return F.transform(F.array(both), lambda a: F.when(whole(a), a[0]))[0]
 
 
 def delete_flag(text: Column, decoded: Column) -> Column:

@@ -86,7 +86,7 @@ def decoded_topic_sql(table: str, extra_text: tuple[str, ...] = ()) -> str:
     )"""
 
 
-def _current_sql(table: str, extra_where: str = "") -> str:
+def current_sql(table: str, extra_where: str = "") -> str:
     spec = S.change_spec(table)
     cols = ", ".join(spec.column_names)
     keys = ", ".join(spec.key)
@@ -97,10 +97,10 @@ def _current_sql(table: str, extra_where: str = "") -> str:
     ) WHERE rn = 1 AND NOT is_delete"""
 
 
-ORDERS_CURRENT_FROM_LOG_SQL = _current_sql("orders")
-ORDER_ITEMS_CURRENT_FROM_LOG_SQL = _current_sql("order_items")
-CUSTOMERS_CURRENT_FROM_LOG_SQL = _current_sql("customers")
-ORDERS_AS_OF_SQL = _current_sql(
+ORDERS_CURRENT_FROM_LOG_SQL = current_sql("orders")
+ORDER_ITEMS_CURRENT_FROM_LOG_SQL = current_sql("order_items")
+CUSTOMERS_CURRENT_FROM_LOG_SQL = current_sql("customers")
+ORDERS_AS_OF_SQL = current_sql(
     "orders", "AND record_ts < TIMESTAMPTZ '2023-07-01 00:00:00+00'")
 
 

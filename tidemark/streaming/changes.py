@@ -26,9 +26,9 @@ from tidemark.sources.log import land_bronze
 from tidemark.sources.tables import read_if_present
 
 
-def read_log_stream(spark: SparkSession, source: str, *, max_files_per_trigger: int = 1,
+def read_log_stream(spark: SparkSession, source: str, *, max_files_per_trigger: int | None = 1,
                     fmt: str = "parquet", options: dict | None = None) -> DataFrame:
-    """The change log as a stream, at most ``max_files_per_trigger`` files per batch.
+    """The change log as a stream, at most ``max_files_per_trigger`` files per batch (None: all new ones).
 
     For ``fmt="kafka"`` pass the broker options (``kafka.bootstrap.servers``,
     ``subscribe``, ``maxOffsetsPerTrigger``) instead; ``source`` is then unused.
@@ -36,7 +36,9 @@ def read_log_stream(spark: SparkSession, source: str, *, max_files_per_trigger:
     reader = spark.readStream.format(fmt).options(**(options or {}))
     if fmt == "kafka":
         return reader.load().select(*S.LOG_COLUMNS)
-    reader = reader.schema(S.LOG_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = reader.schema(S.LOG_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.load(source).select(*S.LOG_COLUMNS)
 
 
@@ -68,7 +70,7 @@ def compact_state(spark: SparkSession, state_root: str, table: str, target: str)
 
 
 def current_state_stream(spark: SparkSession, source: str, table: str, state_root: str,
-                         checkpoint: str, *, max_files_per_trigger: int = 1,
+                         checkpoint: str, *, max_files_per_trigger: int | None = 1,
                          fmt: str = "parquet", options: dict | None = None) -> StreamingQuery:
     """Keep ``table``'s current state from the change stream; runs what is available."""
     stream = read_log_stream(spark, source, max_files_per_trigger=max_files_per_trigger,
@@ -86,7 +88,7 @@ def current_rows(spark: SparkSession, state_root: str, table: str) -> DataFrame:
 
 
 def bronze_stream(spark: SparkSession, source: str, bronze_path: str, checkpoint: str, *,
-                  max_files_per_trigger: int = 1,
+                  max_files_per_trigger: int | None = 1,
                   fmt: str = "parquet", options: dict | None = None) -> StreamingQuery:
     """Land the change stream in bronze once per position; replays add nothing."""
     stream = read_log_stream(spark, source, max_files_per_trigger=max_files_per_trigger,
@@ -99,7 +101,7 @@ def bronze_stream(spark: SparkSession, source: str, bronze_path: str, checkpoint
 
 
 def dedup_stream(spark: SparkSession, source: str, sink: str, checkpoint: str, *,
-                 delay: str = "72 hours", max_files_per_trigger: int = 1,
+                 delay: str = "72 hours", max_files_per_trigger: int | None = 1,
                   fmt: str = "parquet", options: dict | None = None) -> StreamingQuery:
     """Pass each position on once, keeping de-duplication state only within ``delay``
     of the newest log timestamp seen (watermark)."""
