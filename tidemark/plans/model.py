@@ -63,13 +63,18 @@ def _coordinates(spark: SparkSession, folder: str, base: str):
     return stored_lookup(lookup, f"{base}/zip_lookup")
 
 
+def customers_once(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per customer id: smallest zip prefix, city, state, then person."""
+    customers = read_extract(spark, folder, "customers").where(F.col("customer_id").isNotNull())
+    return K.pick_row(customers, ["customer_id"],
+                      ["customer_zip_code_prefix", "customer_city", "customer_state",
+                       "customer_unique_id"])
+
+
 def dim_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Customer dimension: one row per customer id with coordinates by exact zip prefix."""
     base = run_dir(spark, "dim_customers")
-    customers = read_extract(spark, folder, "customers").where(F.col("customer_id").isNotNull())
-    one = K.pick_row(customers, ["customer_id"],
-                     ["customer_zip_code_prefix", "customer_city", "customer_state",
-                      "customer_unique_id"])
+    one = customers_once(spark, folder)
     lookup, rows = _coordinates(spark, folder, base)
     lookup = lookup.withColumnRenamed("zip_code_prefix", "customer_zip_code_prefix")
     return join_lookup(one, lookup, rows, ["customer_zip_code_prefix"]).select(
@@ -192,6 +197,7 @@ HEADERS_ONCE_SQL = _pick_sql("order_headers", ["order_id"],
                                                  if c not in ("order_id", "order_status")],
                              "order_id IS NOT NULL")
 ITEMS_ONCE_SQL = _pick_sql("order_items", ["order_id", "order_item_id"], ITEM_PICK)
+PAYMENTS_ONCE_SQL = _pick_sql("order_payments", ["order_id", "payment_sequential"], PAYMENT_PICK)
 
 FACT_ORDERS_SQL = f"""
 SELECT h.order_id, h.customer_id, h.order_status, h.order_purchase_timestamp,
@@ -202,9 +208,7 @@ SELECT h.order_id, h.customer_id, h.order_status, h.order_purchase_timestamp,
 FROM {HEADERS_ONCE_SQL} h
 LEFT JOIN (SELECT order_id, count(*) AS n, sum(price) AS p, sum(freight_value) AS f
            FROM {ITEMS_ONCE_SQL} GROUP BY order_id) i ON i.order_id = h.order_id
-LEFT JOIN (SELECT order_id, sum(payment_value) AS v FROM
-           {_pick_sql('order_payments', ['order_id', 'payment_sequential'], PAYMENT_PICK)}
-           GROUP BY order_id) p ON p.order_id = h.order_id
+LEFT JOIN (SELECT order_id, sum(payment_value) AS v FROM {PAYMENTS_ONCE_SQL} GROUP BY order_id) p ON p.order_id = h.order_id
 LEFT JOIN (SELECT order_id, avg(review_score) AS a FROM
            {_pick_sql('order_reviews', ['review_id'], REVIEW_ORDER, 'review_id IS NOT NULL')}
            GROUP BY order_id) r ON r.order_id = h.order_id"""

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark import spec as S
 from tidemark.functions.columns import utc_date
 from tidemark.operators import profile as P
-from tidemark.sources.tables import read_extract, read_log
+from tidemark.session import run_dir
+from tidemark.sources.jdbc import key_ranges
+from tidemark.sources.tables import persist, read_extract, read_log
 
 # Heavy keys are reported from this estimated share on; with the default sketch the
 # estimate is within 0.1% of all rows, so every key above 5% is found and none below 4%.
@@ -73,3 +78,32 @@ UNION ALL SELECT 'change_log', 'timestamp_date',
 SKEW_KEY_EXACT_SQL = """
 SELECT seller_id, count(*) AS rows, count(*) / (SELECT count(*) FROM order_items) AS share
 FROM order_items WHERE seller_id IS NOT NULL GROUP BY seller_id"""
+
+
+def extract_column_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, nulls, blank texts and different values of every column of the raw extracts."""
+    parts = [P.column_profile(read_extract(spark, folder, name)).select(F.lit(name).alias("table_name"), "*") for name in S.EXTRACTS]
+    return reduce(DataFrame.unionByName, parts)
+
+
+EXTRACT_COLUMN_PROFILE_SQL = " UNION ALL ".join(
+    f"""SELECT '{name}' AS table_name, '{c}' AS column_name, count(*) AS rows, count(*) - count({c}) AS nulls,
+        {f"count(*) FILTER (WHERE trim({c}, ' ') = '')" if t == S.STRING else 0} AS blanks,
+        count(DISTINCT {c}) AS distinct_values FROM {name}"""
+    for name, spec in S.EXTRACTS.items() for c, t in spec.columns)
+
+
+def text_key_read_splits(spark: SparkSession, folder: str, splits: int = 8) -> DataFrame:
+    """Ranges of order ids of similar size, with the keys and rows in each.
+
+    ``predicate`` is the range as a condition for a parallel database read; the database must
+    compare text by code point.
+    """
+    counts = persist(read_extract(spark, folder, "order_headers").groupBy("order_id").agg(F.count("*").alias("n")),
+                     f"{run_dir(spark, 'read_splits')}/keys")
+    bounds = P.key_splits(counts, "order_id", splits)
+    ranges = zip(range(1, len(bounds) + 2), [None, *bounds], [*bounds, None], key_ranges("order_id", bounds))
+    named = spark.createDataFrame(list(ranges), "split int, lower_key string, upper_key string, predicate string")
+    split = reduce(lambda n, b: n + F.coalesce(F.col("order_id") >= b, F.lit(False)).cast("int"), bounds, F.lit(1))
+    found = counts.groupBy(split.alias("split")).agg(F.count("order_id").alias("key_count"), F.sum("n").alias("row_count"))
+    return named.join(found, "split").select("split", "lower_key", "upper_key", "key_count", "row_count", "predicate")
