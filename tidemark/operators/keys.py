@@ -75,12 +75,15 @@ def primary_key_violations(df: DataFrame, key: Sequence[str]) -> DataFrame:
     """Key values held by more than one row, or with a null part.
 
     Returns ``key_value`` (parts joined by ``|``, null when a part is null), ``rows`` and
-    ``distinct_rows``.  Exact repeats are first counted per whole row, then per key.
+    ``distinct_rows``.  Keys alone are counted first; only rows whose key is repeated or
+    incomplete are compared whole.
     """
-    per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
-    per_key = per_row.groupBy(key_string(*key).alias("key_value")).agg(
-        F.sum("_n").cast("bigint").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
-    return per_key.where((F.col("rows") > 1) | F.col("key_value").isNull())
+    keyed = df.select(key_string(*key).alias("_key"), *df.columns)
+    repeated = keyed.where(F.col("_key").isNotNull()).groupBy("_key").agg(F.count("*").alias("_n")).where("_n > 1")
+    suspects = semi_filter(keyed, repeated, ["_key"]).unionByName(keyed.where(F.col("_key").isNull()))
+    per_row = suspects.groupBy(*keyed.columns).agg(F.count("*").alias("_n"))
+    return per_row.groupBy(F.col("_key").alias("key_value")).agg(
+        F.sum("_n").cast("bigint").alias("rows"), F.count("*").alias("distinct_rows"))
 
 
 def orphan_counts(child: DataFrame, column: str, parent: DataFrame,

@@ -8,6 +8,8 @@ ones, so files stay near the advisory size without one task per value.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -18,15 +20,19 @@ def partitioned_write(df: DataFrame, path: str, by: str, *, max_rows_per_file: i
         .partitionBy(by).parquet(path)
 
 
-def overwrite_partitions(df: DataFrame, path: str, by: str, *, max_rows_per_file: int) -> None:
-    """Replace only the partitions of ``path`` that ``df`` has rows for.
+def overwrite_partitions(df: DataFrame, path: str, by: str, values: Sequence[str], *, max_rows_per_file: int) -> None:
+    """Replace the partitions ``values`` of ``path`` with the rows of ``df``, which has no others.
 
-    Dynamic partition overwrite: partitions absent from ``df`` are neither read nor
-    rewritten.  ``df`` must not read from ``path``.
+    A partition without rows in ``df`` ends up empty; those not named are neither read nor
+    rewritten.  ``df`` must not read from ``path``.  Values are plain text, such as months.
     """
-    df.hint("rebalance", by).write.mode("overwrite") \
+    stored = df.checkpoint()  # used twice
+    stored.hint("rebalance", by).write.mode("overwrite") \
         .option("partitionOverwriteMode", "dynamic") \
         .option("maxRecordsPerFile", max_rows_per_file).partitionBy(by).parquet(path)
+    written = {r[0] for r in stored.select(by).distinct().collect()}  # one for each partition
+    for value in set(values) - written:
+        stored.limit(0).drop(by).write.mode("overwrite").parquet(f"{path}/{by}={value}")
 
 
 def compact_files(spark: SparkSession, source: str, target: str, *,

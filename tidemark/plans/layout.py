@@ -62,7 +62,7 @@ def partition_backfill(spark: SparkSession, folder: str,
     path = write_items_by_month(spark, folder)
     fresh = with_ship_month(read_extract(spark, folder, "order_items")) \
         .where(F.col("ship_month").isin(list(months))).distinct()
-    L.overwrite_partitions(fresh, path, "ship_month", max_rows_per_file=MAX_ROWS_PER_FILE)
+    L.overwrite_partitions(fresh, path, "ship_month", months, max_rows_per_file=MAX_ROWS_PER_FILE)
     return partition_rows(spark, path)
 
 

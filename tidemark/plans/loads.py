@@ -1,11 +1,10 @@
 """Loading raw extracts into staging and keyed operational tables, with integrity checks.
 
-The operational load visits the tables parents first.  For every table it writes one
-*decision* table (each candidate row with its rejection reason -- the broken constraint --
-and whether the target already holds its key), measured with ``observe`` while it is
-written, and then appends the accepted new rows to the target.  The decision tables of a
-run are its reject records.  A rerun finds every key present and appends
-nothing; keyless geolocations are compared on all columns.
+The operational load visits the tables parents first.  For every table it decides on each
+candidate row: rejected, with the broken constraint, already there, or new.  New rows are
+appended to the target and counted as they are written; the keys of rejected rows are written
+aside.  A rerun finds every key present and appends nothing; keyless geolocations are compared
+on all columns.
 """
 
 from __future__ import annotations
@@ -13,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -126,9 +126,12 @@ def _prepare(table: str, src: DataFrame) -> DataFrame:
 
 def _load_table(spark: SparkSession, table: str, src: DataFrame, target_root: str, run_root: str,
                 loaded_at: dt.datetime, extracts: dict[str, DataFrame]) -> dict:
+    """Append a table's new rows to the target; keys of rejected rows are written aside.
+
+    The decision on each row is kept on the executors' disks for the two writes.  An executor
+    that is lost costs its share of that work.
+    """
     spec = S.OPERATIONAL[table]
-    read_obs = Observation(f"read_{table}_{uuid.uuid4().hex}")
-    src = src.observe(read_obs, F.count(F.lit(1)).alias("rows"))
     target_path = f"{target_root}/{table}"
     target = _read_or_empty(spark, target_path, spec.schema)
     cand = _prepare(table, src)
@@ -162,20 +165,23 @@ def _load_table(spark: SparkSession, table: str, src: DataFrame, target_root: st
     cols = [c for c in spec.column_names if c not in ("created_at", "updated_at")]
     decided = cand.select(*cols, reason.alias("reject_reason"),
                           F.col("_present").isNull().alias("is_new"))
-    dec_obs = Observation(f"decide_{table}_{uuid.uuid4().hex}")
-    decided = decided.observe(
-        dec_obs,
-        F.count(F.when(F.col("reject_reason").isNull() & F.col("is_new"), 1)).alias("written"),
-        F.count(F.when(F.col("reject_reason").isNotNull(), 1)).alias("rejected"))
-    stored = persist(decided, f"{run_root}/decisions/{table}")
-
-    new_rows = stored.where(F.col("reject_reason").isNull() & F.col("is_new")).select(*cols)
+    decided.persist(StorageLevel.DISK_ONLY)
+    accepted = decided.where(F.col("reject_reason").isNull() & F.col("is_new")).select(*cols)
     if spec.audited:
         at = ntz_literal(loaded_at)
-        new_rows = new_rows.withColumn("created_at", at).withColumn("updated_at", at)
-    write_table(new_rows.select(*spec.column_names), target_path, mode="append")
-    return {"table_name": table, "rows_read": read_obs.get["rows"],
-            "rows_written": dec_obs.get["written"], "rows_rejected": dec_obs.get["rejected"]}
+        accepted = accepted.withColumn("created_at", at).withColumn("updated_at", at)
+    rejected = decided.where(F.col("reject_reason").isNotNull()).select(*(spec.key or cols), "reject_reason")
+    written = _write_counted(accepted.select(*spec.column_names), target_path)
+    refused = _write_counted(rejected, f"{run_root}/rejected/{table}")
+    decided.unpersist()
+    return {"table_name": table, "rows_read": src.count(), "rows_written": written, "rows_rejected": refused}
+
+
+def _write_counted(df: DataFrame, path: str) -> int:
+    """Append ``df`` to ``path`` and return the number of rows written."""
+    seen = Observation(f"rows_{uuid.uuid4().hex}")
+    write_table(df.observe(seen, F.count(F.lit(1)).alias("rows")), path, mode="append")
+    return seen.get["rows"]
 
 
 def load_model(spark: SparkSession, folder: str, target_root: str, *,

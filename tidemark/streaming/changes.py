@@ -8,7 +8,8 @@ Sinks are idempotent per micro-batch:
 
 * current state is kept as the latest changes of each micro-batch, so a batch writes as much
   as it holds, not the whole table.  Readers fold them, and the highest offset of a key wins:
-  a replayed batch rewrites its own part, and parts can come in any order;
+  a replayed batch rewrites its own part, and parts can come in any order.  After a number of
+  batches the stream folds them itself, and readers leave the old parts alone;
 * bronze landing appends only positions not yet landed;
 * de-duplication uses the file sink, whose commit log makes a batch appear once.
 """
@@ -16,8 +17,10 @@ Sinks are idempotent per micro-batch:
 from __future__ import annotations
 
 import zlib
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark import spec as S
@@ -25,6 +28,9 @@ from tidemark.operators import changes as C
 from tidemark.sources.log import land_bronze
 from tidemark.sources.tables import read_if_present
 
+#: Micro-batches after which stored state is folded.
+FOLD_BATCHES = 50
+
 
 def read_log_stream(spark: SparkSession, source: str, *, max_files_per_trigger: int | None = 1,
                     fmt: str = "parquet", options: dict | None = None) -> DataFrame:
@@ -42,31 +48,58 @@ def read_log_stream(spark: SparkSession, source: str, *, max_files_per_trigger:
     return reader.load(source).select(*S.LOG_COLUMNS)
 
 
-def merge_batch(batch: DataFrame, batch_id: int, table: str, state_root: str, stream: str = "") -> None:
+def _generations(spark: SparkSession, state_root: str) -> dict[int, int]:
+    """The newest complete generation of each stream that has written to the state."""
+    ready = read_if_present(spark, f"{state_root}/ready", "stream long, generation long")
+    return dict(ready.groupBy("stream").agg(F.max("generation")).collect()) if ready is not None else {}
+
+
+def _read_generation(spark: SparkSession, state_root: str, stream: int, generation: int) -> DataFrame | None:
+    return read_if_present(spark, f"{state_root}/stream={stream}/generation={generation}")
+
+
+def _folded(parts: DataFrame, table: str) -> DataFrame:
+    return C.latest_by_key(parts.withColumnRenamed("source_offset", "offset"), list(S.change_spec(table).key),
+                           C.state_columns(table), keep_deletes=True)
+
+
+def merge_batch(batch: DataFrame, batch_id: int, table: str, state_root: str, stream: str = "",
+                fold_batches: int = FOLD_BATCHES) -> None:
     """Add one micro-batch of log records to the state of ``table``.
 
-    Only the latest change of each key in the batch is written.  ``stream`` names the stream,
-    so that one started anew on existing state doesn't replace parts of an earlier one.
+    Only the latest change of each key in the batch is written.  After ``fold_batches``
+    batches a new generation begins with all earlier ones folded into one part, so readers
+    never meet more parts than that.  ``stream`` names the stream, so that one started anew on
+    existing state doesn't replace parts of an earlier one.
     """
+    spark, name, generation = batch.sparkSession, zlib.crc32(stream.encode()), batch_id // fold_batches
+    newest = _generations(spark, state_root).get(name, -1)
+    own = f"{state_root}/stream={name}/generation={generation}"
+    if newest < generation:
+        earlier = _read_generation(spark, state_root, name, newest)
+        if earlier is not None:
+            _folded(earlier, table).write.mode("overwrite").parquet(f"{own}/batch=-1")
+        # Readers turn to the generation once this row is there.
+        spark.createDataFrame([(name, generation)], "stream long, generation long").write.mode("append").parquet(f"{state_root}/ready")
     changes = C.valid_changes(C.topic_records(batch, table), table)
     latest = C.latest_by_key(changes, list(S.change_spec(table).key), C.state_columns(table), keep_deletes=True)
-    latest.write.mode("overwrite").parquet(f"{state_root}/stream={zlib.crc32(stream.encode())}/batch={batch_id}")
+    latest.write.mode("overwrite").parquet(f"{own}/batch={batch_id}")
 
 
 def latest_state(spark: SparkSession, state_root: str, table: str) -> DataFrame:
-    """The latest change of each key over all parts, delete markers included; empty if there are none."""
-    columns = C.state_columns(table)
-    parts = read_if_present(spark, state_root)
-    if parts is None:
+    """The latest change of each key, delete markers included; empty if nothing was written."""
+    found = [_read_generation(spark, state_root, *at) for at in _generations(spark, state_root).items()]
+    parts = [p for p in found if p is not None]
+    if not parts:
         schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in S.change_spec(table).schema.fields)
         return spark.createDataFrame([], f"{schema}, source_offset bigint, is_delete boolean")
-    return C.latest_by_key(parts.withColumnRenamed("source_offset", "offset"), list(S.change_spec(table).key),
-                           columns, keep_deletes=True)
+    return _folded(reduce(DataFrame.unionByName, parts), table)
 
 
 def compact_state(spark: SparkSession, state_root: str, table: str, target: str) -> None:
     """Fold all parts into one at a new place, which streams can then go on with."""
-    latest_state(spark, state_root, table).write.mode("errorifexists").parquet(f"{target}/stream=0/batch=0")
+    latest_state(spark, state_root, table).write.mode("errorifexists").parquet(f"{target}/stream=0/generation=0/batch=0")
+    spark.createDataFrame([(0, 0)], "stream long, generation long").write.parquet(f"{target}/ready")
 
 
 def current_state_stream(spark: SparkSession, source: str, table: str, state_root: str,
