@@ -1,3 +1,5 @@
+import time
+
 import pytest
 
 from tidemark.llm.extraction import extract, extract_main_text, match, read_page
@@ -24,6 +26,37 @@ def test_copies_of_one_page_are_no_template():
     assert extract(pages)[0] == story(1) and extract([PAGE.format(n=1)] * 9)[0].startswith(story(1))
 
 
+def test_near_copies_of_one_page_are_no_template():
+    """Ten pages that differ only in a date keep all they share; with other pages the template still goes."""
+    body = "".join(f"<p>Sentence {w} of the same long story.</p>" for w in ("one", "two", "three", "four"))
+    page = lambda date, text: f"<div><p>All about boats</p><h2>{date}</h2>{text}</div>"
+    copies = [page(f"May {i}", body) for i in range(10)]
+    assert extract(copies)[3].startswith("All about boats May 3 Sentence one") and extract(copies)[3].endswith("long story.")
+    others = [page(f"June {i}", f"<p>Story {i * 7} tells of {'x' * i} other things.</p>") for i in range(5)]
+    mixed = extract(copies + others)
+    assert mixed[3].startswith("May 3 Sentence one") and mixed[12].startswith("June 2 Story 14")
+
+
+@pytest.mark.parametrize("name", ["content has-sidebar", "site-content no-sidebar", "elementor-widget-container", "search-and-content"])
+@pytest.mark.parametrize("around", ["{}", "<article>{}</article>"])
+def test_elements_around_the_article_stay(name, around):
+    inner = f"<div class='{name}'><p>The whole story, told at length.</p><div class=sidebar>Links</div></div>"
+    assert extract([around.format(inner)]) == ["The whole story, told at length."]
+
+
+def test_long_comments_are_no_article():
+    assert extract(["<p>Short story.</p><div class='post-comments'><p>" + "I say! " * 50 + "</div>"]) == ["Short story."]
+
+
+@pytest.mark.parametrize("html", [
+    "<b>" * 20_000 + "</i>" * 20_000 + "x", "<span>" * 20_000 + "<p>" * 20_000 + "x",
+    "".join(f"<div id=a{chr(97 + i % 26)}{'b' * (i // 26)}>x</div>" for i in range(1_500))])
+def test_broken_and_crowded_pages_take_moments(html):
+    start = time.monotonic()
+    extract([html, html.replace("id=a", "id=c")])
+    assert time.monotonic() - start < 5
+
+
 @pytest.mark.parametrize("html, text", [
     (None, ""), ("", ""), ("plain  text", "plain text"), ("<p>a<p>b<div>c", "a b c"), ("<b>a</b>b <i>c", "ab c"),
     ("<p>1 < 2 & 3 > 2</p>", "1 < 2 & 3 > 2"), ("<article><header><h1>H</h1></header><p>x</article><p>y", "H x"),

@@ -1,5 +1,6 @@
 import hashlib
 import random
+import time
 
 import pytest
 import sentencepiece
@@ -45,6 +46,13 @@ def test_long_runs_without_blanks():
     check(MODEL, ["".join(rng.choices("thenaosr", k=5000)), "a" * 3000, " " * 500, "=" * 999 + "\n" * 40])
 
 
+def test_very_long_words_take_seconds():
+    text = "".join(random.Random(8).choices("thenaosr한x", k=300_000))
+    start = time.monotonic()
+    check(MODEL, [text])
+    assert time.monotonic() - start < 30
+
+
 @settings(deadline=None, max_examples=200)
 @given(texts)
 def test_compiled_character_map(text):

@@ -1,6 +1,9 @@
 import random
 import re
+from collections import Counter
+from math import log
 
+import pytest
 from pyspark.sql import functions as F
 
 from tidemark.llm.quality import judge, log_ratios
@@ -27,7 +30,8 @@ def odd_texts():
 
 def test_measures_match_a_plain_count(spark):
     texts = odd_texts()
-    df = spark.createDataFrame([(i, t, "old") for i, t in enumerate(texts)], "id int, t string, kept string")
+    df = spark.createDataFrame([(i, t, "old", i) for i, t in enumerate(texts)], "id int, t string, kept string, hashes int")
+    assert judge(df, "t", [0.0] * 16).columns[:4] == ["id", "t", "hashes", "n_words"]
     out = {r["id"]: r for r in judge(df, "t", [0.0] * 16).collect()}
     for i, text in enumerate(texts):
         r = out[i]
@@ -52,3 +56,24 @@ def test_empty_tables(spark):
     none = spark.createDataFrame([], "id int, t string")
     assert log_ratios(none, "t", F.lit(True), 8) == [0.0] * 8
     assert judge(none, "t", [0.0] * 8).count() == 0
+
+
+def test_scores_are_mean_log_ratios(spark):
+    """Without hash collisions the score follows from counts of words and pairs alone."""
+    rows = [("a b a", True), ("a c", False), ("b b c", False), (None, True), ("d", False)]
+    grams = lambda t: (w := (t or "").split()) + list(zip(w, w[1:]))
+    every, own = Counter(g for t, _ in rows for g in grams(t)), Counter(g for t, good in rows if good for g in grams(t))
+    share = own.total() / every.total()
+    want = {t: sum(log((own[g] + 2) / (share * every[g] + 2)) for g in grams(t)) / len(grams(t)) for t, _ in rows if t}
+    df = spark.createDataFrame(rows, "t string, good boolean")
+    ratios = log_ratios(df, "t", F.col("good"), 1 << 16, prior=2)
+    out = {r["t"]: r["target_score"] for r in judge(df, "t", ratios).collect()}
+    assert out.pop(None) == 0 and out == pytest.approx(want, abs=1e-4)
+
+
+def test_filters_on_the_verdict_repeat_nothing(spark):
+    df = spark.createDataFrame([(1, "x y z " * 30)], "id int, t string")
+    spark.conf.set("spark.sql.debug.maxToStringFields", "1000")
+    plan = judge(df, "t", [0.0] * 16).where("kept")._jdf.queryExecution().optimizedPlan().toString()
+    spark.conf.unset("spark.sql.debug.maxToStringFields")
+    assert plan.count("regexp_extract_all") == 1

@@ -6,7 +6,8 @@ simple tree matching.  A text that nearly all pages have at the same node belong
 template; what varies from page to page fills a slot and may be content.
 
 Menus, adverts and footers can vary too.  They are told by what their elements say about
-themselves (tag, role, class and id), and left out with scripts, forms and comments.
+themselves (tag, role, class and id), and left out with scripts, forms and comments.  Near
+copies of a page count once, so what only they share is no template.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ import re
 from collections import Counter
 from functools import lru_cache
 from html import unescape
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +30,8 @@ WRAPPER_PAGES = 400
 #: A text belongs to the template if so many different pages have it, and this share of them.
 TEMPLATE_PAGES = 4
 TEMPLATE_SHARE = 0.8
+#: Pages that share so much of their text are near copies and count as one page.
+COPY_SHARE = 0.8
 #: Elements that are nested deeper share the node above them.
 DEPTH = 100
 
@@ -48,17 +52,22 @@ CONTAINERS = frozenset("article aside blockquote body div dl footer form header
 ASIDE_TAGS = frozenset("nav aside footer form menu dialog head".split())
 NAMES = re.compile(r"\b(?:class|id|role|aria-label)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 HIDDEN = re.compile(r"\bhidden\b(?!\s*=\s*[\"']?false)|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.I)
-# Words by which elements call themselves something else than content.
+# Words that name something else than content.  A class or id says so if it begins with one,
+# perhaps after its place: "sidebar-left" and "left-sidebar", but not "has-sidebar" or "content-sidebar-wrap".
+PLACE = "(?:(?:site|page|main|left|right|top|bottom|primary|secondary|global|entry|post|article|blog)[-_])?"
 ASIDE = (
-    r"(?:^|[\s_-])(?:ads?|advert\w*|adsense|banner|sponsor\w*|promo\w*|menu|nav|navbar|navigation|breadcrumbs?|side-?bar|footer"
-    r"|site-header|page-header|masthead|contentinfo|complementary|copyright|colophon|cookies?|consent|gdpr|notices?|alert|popup"
-    r"|modal|overlay|newsletter|subscribe|signup|login|search|share|sharing|social|related|recommended|comments?|disqus"
-    r"|repl(?:y|ies)|respond|pagination|pager|tags|widget|toolbar|skip-link)(?:$|[\s_-])")
-ASIDE_NAMES = re.compile(ASIDE, re.I)
+    r"ads?|advert\w*|adsense|banner|sponsor\w*|promo\w*|menu|nav|navbar|navigation|breadcrumbs?|side-?bar|footer"
+    r"|masthead|contentinfo|complementary|copyright|colophon|cookies?|consent|gdpr|notices?|alert|popup"
+    r"|modal|overlay|newsletter|subscribe|signup|login|search|share|sharing|social|related|recommended"
+    r"|pagination|pager|tags|toolbar|skip-link")
+ASIDE_NAME = re.compile(rf"{PLACE}(?:{ASIDE})(?:[-_].*)?|(?:site|page)-header", re.I | re.S)
 # A plain "header" is the site's, unless it lies in the main part.
-HEAD_NAMES = re.compile(ASIDE + r"|(?:^|\s)(?:header|top-?bar)(?:$|\s)", re.I)
+HEAD_NAME = re.compile("header|top-?bar", re.I)
+READERS_NAME = re.compile(rf"{PLACE}(?:comments?|disqus|repl(?:y|ies)|respond)(?:[-_].*)?", re.I | re.S)
 # Articles carry tags of their topics in their classes; only comments are told by them.
-COMMENT = re.compile(r"(?:^|\s)comment(?:$|[\s_-])", re.I)
+COMMENT = re.compile("comment(?:[-_].*)?", re.I | re.S)
+#: What :func:`read_page` notes of text that is never content; other numbers are named elements.
+GONE = -1
 
 
 class Node:
@@ -82,41 +91,45 @@ class Node:
 def read_page(page: str) -> tuple[Node, list[tuple[Node, str, bool]], bool]:
     """The page's tree, its blocks of text that may be content, and whether it marks its main part.
 
-    A block is its node, its text, and whether it lies in the main part.
+    A block is its node, its text, and whether it lies in the main part.  Elements whose names
+    tell of something else are left out, unless they hold most of the page's text.
     """
     root = Node("")
-    # Open elements: tag, node of its block, left out, in the main part.
-    stack = [("", root, False, False)]
+    # Open elements: tag, node of its block, innermost element with such a name, in the main part.
+    stack = [("", root, 0, False)]
+    open_tags: Counter = Counter()
     blocks, text, at, marked = [], [], 0, False
+    around, sizes = [0], [0]  # for each named element the one around it, and the text in it
 
     def flush() -> None:
         if text:
             _, node, out, main = stack[-1]
-            if not out and (words := unescape("".join(text)).split()):
-                blocks.append((node, " ".join(words), main))
+            if out != GONE and (words := unescape("".join(text)).split()):
+                blocks.append((node, " ".join(words), main, out))
+                sizes[out] += len(blocks[-1][1])
             text.clear()
 
     def close(depth: int) -> None:
         if any(x[0] in BLOCKS for x in stack[depth:]):
             flush()
+        open_tags.subtract(x[0] for x in stack[depth:])
         del stack[depth:]
 
     for m in TOKEN.finditer(page):
-        if m.start() > at and not stack[-1][2]:
+        if m.start() > at and stack[-1][2] != GONE:
             text.append(page[at : m.start()])
         at = m.end()
         tag = (m[3] or "").lower()
         if not tag:
             continue
         if m[2]:
-            depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), 0)
-            if depth:
-                close(depth)
+            if open_tags[tag]:
+                close(next(i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag))
             continue
         if tag in BLOCKS:
             ends = ENDS.get(tag, ()) + ("p",)
             for i in range(len(stack) - 1, 0, -1):
-                if stack[i][0] in CONTAINERS and stack[i][0] not in ends:
+                if not any(open_tags[t] for t in ends) or stack[i][0] in CONTAINERS and stack[i][0] not in ends:
                     break
                 if stack[i][0] in ends:
                     close(i)
@@ -129,18 +142,29 @@ def read_page(page: str) -> tuple[Node, list[tuple[Node, str, bool]], bool]:
         own = " ".join(x.strip("\"'") for x in NAMES.findall(m[4])) if m[4] else ""
         if tag in ("article", "main") or re.search(r"(?:^|\s)main(?:$|\s)", own) and "role" in m[4].lower():
             main = marked = True
-        names = COMMENT if tag == "article" else HEAD_NAMES if not main else ASIDE_NAMES
-        out_now = out or tag in ASIDE_TAGS or tag == "header" and not main or bool(
-            own and tag not in ("html", "body", "main") and names.search(own)) or bool(m[4] and HIDDEN.search(m[4]))
-        if out_now and not out:
+        told = lambda name: own and tag not in ("html", "body", "main") and any(map(name.fullmatch, own.split()))
+        inside = out
+        if (out == GONE or tag in ASIDE_TAGS or tag == "header" and not main or m[4] and HIDDEN.search(m[4])
+                or told(COMMENT if tag == "article" else READERS_NAME)):
+            inside = GONE
+        elif tag != "article" and (told(ASIDE_NAME) or not main and told(HEAD_NAME)):
+            inside = len(sizes)
+            around.append(out), sizes.append(0)
+        if inside != out:
             flush()
         if tag in BLOCKS and len(stack) < DEPTH:
             node = node.child(re.sub(r"\d+", "0", f"{tag} {own}"))
-        stack.append((tag, node, out_now, main))
-    if at < len(page) and not stack[-1][2]:
+        stack.append((tag, node, inside, main))
+        open_tags[tag] += 1
+    if at < len(page) and stack[-1][2] != GONE:
         text.append(page[at:])
     flush()
-    return root, blocks, marked
+    for i in range(len(sizes) - 1, 0, -1):
+        sizes[around[i]] += sizes[i]
+    kept = [True]
+    for i in range(1, len(sizes)):
+        kept.append(kept[around[i]] and 2 * sizes[i] > sizes[0])
+    return root, [block[:3] for block in blocks if kept[block[3]]], marked
 
 
 @lru_cache(maxsize=4096)
@@ -153,12 +177,15 @@ def match(a: tuple, b: tuple) -> tuple[int, tuple[tuple[int, int], ...]]:
     if a[0] != b[0]:
         return 0, ()
     count = lambda t: 1 + sum(map(count, t[1]))
-    rows, columns = len(a[1]), len(b[1])
-    best = [[0] * (columns + 1) for _ in range(rows + 1)]
-    for i, x in enumerate(a[1]):
-        for j, y in enumerate(b[1]):
-            best[i + 1][j + 1] = max(best[i][j + 1], best[i + 1][j], best[i][j] + match(x, y)[0])
-    pairs, i, j = [(0, 0)], rows, columns
+    # Only children whose label the other side has too can match.
+    shared = {c[0] for c in a[1]} & {c[0] for c in b[1]}
+    below = lambda t: [(n, c) for n, c in zip(accumulate(map(count, t[1]), initial=1), t[1]) if c[0] in shared]
+    rows, columns = (below(a), below(b)) if shared else ([], [])
+    best = [[0] * (len(columns) + 1) for _ in range(len(rows) + 1)]
+    for i, (_, x) in enumerate(rows):
+        for j, (_, y) in enumerate(columns):
+            best[i + 1][j + 1] = max(best[i][j + 1], best[i + 1][j], best[i][j] + (match(x, y)[0] if x[0] == y[0] else 0))
+    pairs, i, j = [(0, 0)], len(rows), len(columns)
     while i and j:
         if best[i][j] == best[i - 1][j]:
             i -= 1
@@ -166,9 +193,19 @@ def match(a: tuple, b: tuple) -> tuple[int, tuple[tuple[int, int], ...]]:
             j -= 1
         else:
             i, j = i - 1, j - 1
-            left, right = 1 + sum(map(count, a[1][:i])), 1 + sum(map(count, b[1][:j]))
-            pairs += [(p + left, q + right) for p, q in match(a[1][i], b[1][j])[1]]
-    return best[rows][columns] + 1, tuple(pairs)
+            pairs += [(p + rows[i][0], q + columns[j][0]) for p, q in match(rows[i][1], columns[j][1])[1]]
+    return best[-1][-1] + 1, tuple(pairs)
+
+
+def without_near_copies(pages: list[frozenset]) -> list[frozenset]:
+    """One of each group of pages, given as places with their texts, that share most of their text."""
+    size = lambda places: sum(len(text) for _, text in places)
+    kept: list[tuple[frozenset, int]] = []
+    for page in pages:
+        own = size(page)
+        if not any(size(page & other) >= COPY_SHARE * max(own, n) for other, n in kept):
+            kept.append((page, own))
+    return [page for page, _ in kept]
 
 
 def extract(pages: list[str | None]) -> list[str]:
@@ -177,15 +214,15 @@ def extract(pages: list[str | None]) -> list[str]:
     shapes = [root.shape() for root, _, _ in read]
     # The most common tree is the one that all others are aligned to.
     model = max(sorted(c := Counter(shapes)), key=c.__getitem__) if shapes else None
-    placed, seen = [], {}
+    placed = []
     for (root, blocks, _), shape in zip(read, shapes):
         slot = dict(match(shape, model)[1])
         number = {id(n): i for i, n in enumerate(root.walk())}
         places = [(slot.get(number[id(n)], -1), text) for n, text, _ in blocks]
         placed.append(places)
-        seen[tuple(places)] = set(places)  # copies of a page count once
-    pages_with = Counter(slot for own in seen.values() for slot in {s for s, _ in own})
-    pages_of = Counter(place for own in seen.values() for place in own)
+    different = without_near_copies(list(dict.fromkeys(map(frozenset, placed))))
+    pages_with = Counter(slot for own in different for slot in {s for s, _ in own})
+    pages_of = Counter(place for own in different for place in own)
     template = {p for p, n in pages_of.items() if p[0] >= 0 and n >= max(TEMPLATE_PAGES, TEMPLATE_SHARE * pages_with[p[0]])}
     return [" ".join(text for (_, text, main), place in zip(blocks, places) if place not in template and (main or not marked))
             for (_, blocks, marked), places in zip(read, placed)]

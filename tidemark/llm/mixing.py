@@ -7,7 +7,7 @@ the one due first goes next.  As the weights add up to one, every block meets it
 so at any moment each source is less than one block away from its share.
 
 With weights in whole parts of a cycle the schedule repeats, so one cycle is worked out on
-the driver (its length is a parameter) and every row finds its place by arithmetic.  When a
+the driver and every row finds its place by arithmetic.  When a
 source runs out, the others go on at their own weights: each row is used exactly once.
 """
 
@@ -15,6 +15,8 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Mapping
+from fractions import Fraction
+from math import lcm
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,8 +25,9 @@ from tidemark.sources.tables import read_table
 
 #: Rows in a block.
 BLOCK_ROWS = 32
-#: Blocks in a cycle; weights are rounded to parts of it.  A mixture has no more sources.
+#: Blocks in a cycle if the weights have no common measure within LONGEST_CYCLE.
 CYCLE = 1_000
+LONGEST_CYCLE = 20_000
 #: Without target weights a source of n rows weighs n ** SMOOTHING, which favours small ones.
 SMOOTHING = 0.5
 #: Rows of a source that are numbered together by one task.
@@ -32,14 +35,22 @@ PIECE_ROWS = 20_000
 
 
 def quotas(weights: Mapping, cycle: int = CYCLE) -> dict:
-    """Whole blocks per cycle for each source: at least one, in proportion to its weight."""
-    if len(weights) > cycle:
-        raise ValueError(f"{len(weights)} sources need a cycle of as many blocks, not {cycle}")
-    total = sum(weights.values())
-    exact = {s: w * (cycle - len(weights)) / total for s, w in weights.items()}
-    out = {s: 1 + int(x) for s, x in exact.items()}
-    by_rest = sorted(exact, key=lambda s: (int(exact[s]) - exact[s], str(s)))
-    for s in by_rest[: cycle - sum(out.values())]:
+    """Whole blocks per cycle for each source, in proportion to its weight.
+
+    Weights with a common measure get the shortest cycle that holds them exactly, so 0.999 and
+    0.001 are 999 and 1 blocks; a number means what is written, not its binary neighbour.  If
+    that takes more than LONGEST_CYCLE blocks, weights are rounded to parts of ``cycle``, or of
+    ten blocks for each source if that is more, and every source gets a block at least.
+    """
+    exact = {s: Fraction(str(w)) for s, w in weights.items()}
+    total = sum(exact.values())
+    shares = {s: w / total for s, w in exact.items()}
+    length = lcm(*(x.denominator for x in shares.values()))
+    if length > LONGEST_CYCLE:
+        length = max(cycle, 10 * len(weights))
+    out = {s: max(1, int(x * length)) for s, x in shares.items()}
+    by_rest = sorted(shares, key=lambda s: (out[s] - shares[s] * length, str(s)))
+    for s in by_rest[: max(0, length - sum(out.values()))]:
         out[s] += 1
     return out
 
@@ -64,15 +75,16 @@ def schedule(blocks: Mapping, weights: Mapping, cycle: int = CYCLE) -> list[dict
     """The phases of the mixture; each ends when one of its sources has no block left.
 
     A phase gives, for each source, its first block, the number of its blocks, and the places
-    of its blocks in a cycle; ``start`` counts the blocks of all earlier phases.
+    of its blocks in a cycle of ``cycle`` blocks; ``start`` counts the blocks of all earlier phases.
     """
     left, done, start, phases = dict(blocks), dict.fromkeys(blocks, 0), 0, []
     while left := {s: n for s, n in left.items() if n}:
         slots = cycle_slots(quotas({s: weights[s] for s in left}, cycle))
-        runs_out = {s: n // len(slots[s]) * cycle + slots[s][n % len(slots[s])] for s, n in left.items()}
+        turn = sum(map(len, slots.values()))
+        runs_out = {s: n // len(slots[s]) * turn + slots[s][n % len(slots[s])] for s, n in left.items()}
         length = min(runs_out.values())
-        took = {s: length // cycle * len(slots[s]) + sum(x < length % cycle for x in slots[s]) for s in left}
-        phases.append({"start": start, "slots": slots, "first": {s: done[s] for s in left}, "took": took})
+        took = {s: length // turn * len(slots[s]) + sum(x < length % turn for x in slots[s]) for s in left}
+        phases.append({"start": start, "cycle": turn, "slots": slots, "first": {s: done[s] for s in left}, "took": took})
         for s, n in took.items():
             done[s] += n
             left[s] -= n
@@ -80,22 +92,19 @@ def schedule(blocks: Mapping, weights: Mapping, cycle: int = CYCLE) -> list[dict
     return phases
 
 
-def _numbered(df: DataFrame, key: str, rows: int, piece_rows: int) -> DataFrame:
-    """Add ``_n``, which counts the rows of each ``_source`` from 0, in a stable random order.
+def _numbered(df: DataFrame, rows: int, piece_rows: int) -> DataFrame:
+    """Add ``n``, which counts the rows ``source, order, row`` of each source from 0, in order.
 
-    A source is dealt over pieces by a hash of the row.  Rows are counted within a piece and
-    shifted by the sizes of the pieces before it, so no task holds a whole source.
+    A source is dealt over pieces by ``order``, a hash of the row.  Rows are counted within a
+    piece and shifted by the sizes of the pieces before it, so no task holds a whole source.
     """
-    others = [F.col(f"`{c}`") for c in df.columns if c != key]
-    df = df.withColumn("_order", F.xxhash64(F.col(f"`{key}`"), *others))
-    df = df.withColumn("_piece", F.pmod("_order", F.lit(max(1, -(-rows // piece_rows)))))
-    before = Window.partitionBy("_source").orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
-    pieces = (df.groupBy("_source", "_piece").agg(F.count("*").alias("_size"))
-              .select("_source", "_piece", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_before")))
-    within = F.row_number().over(Window.partitionBy("_source", "_piece").orderBy("_order"))
-    return (df.withColumn("_within", within).join(pieces, ["_source", "_piece"])
-            .withColumn("_n", F.col("_before") + F.col("_within") - 1)
-            .drop("_order", "_piece", "_before", "_within"))
+    df = df.withColumn("piece", F.pmod("order", F.lit(max(1, -(-rows // piece_rows)))))
+    before = Window.partitionBy("source").orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
+    pieces = (df.groupBy("source", "piece").agg(F.count("*").alias("size"))
+              .select("source", "piece", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("before")))
+    within = F.row_number().over(Window.partitionBy("source", "piece").orderBy("order"))
+    return (df.withColumn("within", within).join(pieces, ["source", "piece"])
+            .select("source", "row", (F.col("before") + F.col("within") - 1).alias("n")))
 
 
 def interleave(df: DataFrame, source: str, key: str, weights: Mapping[str | None, float] | None = None, *,
@@ -104,15 +113,17 @@ def interleave(df: DataFrame, source: str, key: str, weights: Mapping[str | None
     """``df`` in mixed order, with ``mix_block`` and ``mix_position`` (increasing, with gaps).
 
     ``weights`` has a positive number for every value of ``source``; null counts as a source
-    of its own.  Without it, weights follow the sources' sizes (see :data:`SMOOTHING`).  Every
-    row appears once, repeated rows as often as they came.  Older columns of the two names
-    are replaced; an empty table stays empty.
+    of its own.  Without it, weights follow the sources' sizes (see :data:`SMOOTHING`).  See
+    :func:`quotas` for how exactly weights are held.  Every row appears once, repeated rows as
+    often as they came.  Older columns of the two names are replaced; an empty table stays empty.
     """
     spark = df.sparkSession
     df = df.drop("mix_block", "mix_position")
-    # Equality on this text also matches rows without a source.
-    df = df.withColumn("_source", F.coalesce(F.concat(F.lit("="), F.col(f"`{source}`").cast("string")), F.lit("")))
-    sizes = {r["_source"]: r["count"] for r in df.groupBy("_source").count().collect()}
+    # The text also tells rows without a source from those with an empty one.
+    rows = df.select(F.coalesce(F.concat(F.lit("="), F.col(f"`{source}`").cast("string")), F.lit("")).alias("source"),
+                     F.xxhash64(F.col(f"`{key}`"), *[F.col(f"`{c}`") for c in df.columns if c != key]).alias("order"),
+                     F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("row"))
+    sizes = {r["source"]: r["count"] for r in rows.groupBy("source").count().collect()}
     if weights is None:
         named = {s: n**smoothing for s, n in sizes.items()}
     else:
@@ -122,23 +133,21 @@ def interleave(df: DataFrame, source: str, key: str, weights: Mapping[str | None
     phases = schedule({s: -(-n // block_rows) for s, n in sizes.items()}, named, cycle)
     # One row for each phase of a source, holding the places of its blocks in a cycle.
     plan = spark.createDataFrame(
-        [(s, p["first"][s], p["first"][s] + p["took"][s], p["start"], p["slots"][s])
+        [(s, p["first"][s], p["first"][s] + p["took"][s], p["start"], p["cycle"], p["slots"][s])
          for p in phases for s in p["slots"] if p["took"][s]],
-        "_source string, _first long, _end long, _start long, _slots array<int>")
-    plan = plan.groupBy("_source").agg(F.sort_array(F.collect_list(
-        F.struct("_first", "_end", "_start", "_slots"))).alias("_phases"))
-    block = F.floor(F.col("_n") / F.lit(block_rows))
-    at = F.col("_block") - F.col("_phase._first")
-    turn = F.size("_phase._slots")
-    slot = (F.col("_phase._start") + F.floor(at / turn) * F.lit(cycle)
-            + F.element_at("_phase._slots", (at % turn + 1).cast("int")))
-    placed = (_numbered(df, key, sum(sizes.values()), piece_rows)
-              .withColumn("_block", block)
-              .join(F.broadcast(plan), "_source")
-              .withColumn("_phase", F.filter("_phases", lambda p: F.col("_block") < p["_end"])[0])
+        "source string, first long, end long, start long, cycle long, slots array<int>")
+    plan = plan.groupBy("source").agg(F.sort_array(F.collect_list(F.struct("first", "end", "start", "cycle", "slots"))).alias("phases"))
+    at = F.col("block") - F.col("phase.first")
+    turn = F.size("phase.slots")
+    slot = (F.col("phase.start") + F.floor(at / turn) * F.col("phase.cycle")
+            + F.element_at("phase.slots", (at % turn + 1).cast("int")))
+    placed = (_numbered(rows, sum(sizes.values()), piece_rows)
+              .withColumn("block", F.floor(F.col("n") / F.lit(block_rows)))
+              .join(F.broadcast(plan), "source")
+              .withColumn("phase", F.filter("phases", lambda p: F.col("block") < p["end"])[0])
               .withColumn("mix_block", slot)
-              .withColumn("mix_position", slot * F.lit(block_rows) + F.col("_n") % F.lit(block_rows)))
-    return placed.select(*[c for c in df.columns if c != "_source"], "mix_block", "mix_position").orderBy("mix_position")
+              .withColumn("mix_position", slot * F.lit(block_rows) + F.col("n") % F.lit(block_rows)))
+    return placed.select("row.*", "mix_block", "mix_position").orderBy("mix_position")
 
 
 def mix_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,6 +15,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pandas as pd
@@ -28,6 +29,8 @@ from tidemark.sources.tables import read_table
 MODEL_FILE = "piece_bpe_32k.model"
 #: Distinct words whose pieces a worker remembers before it starts afresh.
 REMEMBERED_WORDS = 300_000
+#: Words of more characters are merged one by one.
+LONG_WORD = 200
 #: Texts that a worker encodes at once.
 BATCH_TEXTS = 500
 BLANK = "▁"
@@ -124,6 +127,36 @@ class Pieces:
         at = np.searchsorted(self.pairs, pairs)
         return np.where(self.pairs[at] == pairs, at, len(self.pairs) - 1)
 
+    def _merge_long(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The merged symbols of one word and the characters they cover, by a queue of pairs.
+
+        :meth:`merge` passes over a word once for each step; this takes a step in a moment.
+        """
+        found = self._found(symbols[:-1], symbols[1:])
+        symbol, size = symbols.tolist(), [1] * len(symbols)
+        before, after = list(range(-1, len(symbol) - 1)), list(range(1, len(symbol) + 1))
+        known = np.flatnonzero(self.ranks[found] != NO_RANK)
+        queue = [(r, i, symbol[i], symbol[i + 1], m) for r, i, m in zip(
+            self.ranks[found[known]].tolist(), known.tolist(), self.made[found[known]].tolist())]
+        heapify(queue)
+        while queue:
+            _, i, left, right, made = heappop(queue)
+            j = after[i]
+            if symbol[i] != left or j == len(symbol) or symbol[j] != right:
+                continue  # one of the two has been merged since
+            symbol[i], symbol[j], after[i] = made, -1, after[j]
+            size[i] += size[j]
+            if after[i] < len(symbol):
+                before[after[i]] = i
+            for a, b in ((before[i], i), (i, after[i])):
+                if a >= 0 and b < len(symbol):
+                    key = symbol[a] << 32 | symbol[b]
+                    at = int(np.searchsorted(self.pairs, key))
+                    if self.pairs[at] == key:
+                        heappush(queue, (int(self.ranks[at]), a, symbol[a], symbol[b], int(self.made[at])))
+        left = np.array(symbol, dtype=np.int64)
+        return left[left >= 0], np.array(size, dtype=np.int64)[left >= 0]
+
     def merge(self, words: list[str]) -> list[bytes]:
         """The pieces of each word, packed as id times 2**32 plus the characters that it covers.
 
@@ -135,9 +168,15 @@ class Pieces:
         symbol = np.array([self.symbols.get(chr(c), strange + c) for c in chars.tolist()], dtype=np.int64)[kind]
         word = np.repeat(np.arange(len(words)), [len(w) for w in words])
         size = np.ones_like(symbol)
-        last = np.append(word[1:] != word[:-1], True)
-        pair = np.where(last, len(self.pairs) - 1, self._found(symbol, np.roll(symbol, -1)))
         done = []
+        long = np.array([len(w) > LONG_WORD for w in words], dtype=bool)
+        for i in np.flatnonzero(long):
+            merged, covered = self._merge_long(symbol[slice(*np.searchsorted(word, (i, i + 1)))])
+            done.append((np.full(len(merged), i), merged, covered))
+        short = ~long[word]
+        word, symbol, size = word[short], symbol[short], size[short]
+        last = np.append(word[1:] != word[:-1], True)[: len(word)]
+        pair = np.where(last, len(self.pairs) - 1, self._found(symbol, np.roll(symbol, -1)))
         while len(word):
             first = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
             best = np.minimum.reduceat(self.ranks[pair] << 32 | np.arange(len(word)), first)
@@ -211,6 +250,7 @@ def encode(text: Column, model: bytes) -> Column:
             rows = list(known.encode(texts.tolist()))
             yield pd.DataFrame({"ids": [r[0] for r in rows], "ends": [r[1] for r in rows],
                                 "decoded": [known.decode(r[0]) for r in rows]})
+        known.words.clear()  # the worker may go on with other work
 
     return pieces(text)
 

@@ -29,6 +29,11 @@ MIN_WORDS = 50
 #: Largest share of words in repeated windows, in percent.
 MAX_REPEATED_PERCENT = 50
 
+#: Added to the trusted and to the expected count of an n-gram.
+PRIOR = 5.0
+#: What is known of a text in the end.
+MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "target_score"]
+
 BLANKS = " \t\n\x0b\x0c\r"
 
 
@@ -69,17 +74,16 @@ def words_in_repeats(hashes: Column, window: int = 3) -> Column:
 
 
 def shape(df: DataFrame, text: str) -> DataFrame:
-    """Add the measures of the plain rules, and ``_hashes`` with a hash for each word."""
-    body = F.coalesce(F.col(f"`{text}`"), F.lit(""))
-    lines = F.filter(F.split(body, "\n"), lambda x: x.rlike("[^ \t-\r]"))
-    return (df.withColumn("_words", words(F.col(f"`{text}`")))
-            .withColumn("_hashes", F.transform("_words", lambda w: F.xxhash64(w)))
-            .withColumn("n_words", F.size("_words").cast("long"))
-            .withColumn("word_chars", F.length(F.array_join("_words", "")).cast("long"))
-            .withColumn("n_symbols", F.regexp_count(body, F.lit("[#*$%&|<>]")).cast("long"))
-            .withColumn("n_dup_lines", _bind(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long"))
-            .withColumn("n_repeat_words", words_in_repeats(F.col("_hashes")))
-            .drop("_words"))
+    """The measures of the plain rules for each row, which stays whole in ``row``, and a hash of each word."""
+    rows = df.select(F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("row"), F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("body"))
+    lines = F.filter(F.split("body", "\n"), lambda x: x.rlike("[^ \t-\r]"))
+    return (rows.withColumn("words", words(F.col("body")))
+            .withColumn("hashes", F.transform("words", lambda w: F.xxhash64(w)))
+            .select("row", "hashes", F.size("words").cast("long").alias("n_words"),
+                    F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
+                    F.regexp_count("body", F.lit("[#*$%&|<>]")).cast("long").alias("n_symbols"),
+                    _bind(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
+                    words_in_repeats(F.col("hashes")).alias("n_repeat_words")))
 
 
 def _buckets(hashes: Column, buckets: int) -> Column:
@@ -89,18 +93,19 @@ def _buckets(hashes: Column, buckets: int) -> Column:
     return F.concat(F.transform(hashes, lambda x: slot(x)), pairs)
 
 
-def log_ratios(df: DataFrame, text: str, trusted: Column, buckets: int = BUCKETS) -> list[float]:
+def log_ratios(df: DataFrame, text: str, trusted: Column, buckets: int = BUCKETS, prior: float = PRIOR) -> list[float]:
     """The log of trusted over corpus probability for each of the ``buckets``.
 
-    ``trusted`` marks the rows of the trusted collection.  Counts start at one, so n-grams
-    that the corpus lacks weigh about nothing; without trusted rows every ratio is near zero.
+    ``trusted`` marks the rows of the trusted collection.  What it has of an n-gram is compared
+    with what the corpus makes one expect there.  ``prior`` is added to both, so an n-gram with
+    little to expect says little, however large the corpus; without trusted rows all ratios are zero.
     """
-    found = (df.select(trusted.alias("_trusted"), F.transform(words(F.col(f"`{text}`")), lambda w: F.xxhash64(w)).alias("_hashes"))
-             .select("_trusted", F.explode(_buckets(F.col("_hashes"), buckets)).alias("bucket")).where("bucket is not null")
-             .groupBy("bucket").agg(F.count("*").alias("all"), F.count_if("_trusted").alias("own")))
-    counts = {r["bucket"]: (r["own"] + 1, r["all"] + 1) for r in found.collect()}  # a row for each bucket at most
-    own, every = (buckets - len(counts) + sum(c[i] for c in counts.values()) for i in (0, 1))
-    return [log(o / a * every / own) for o, a in (counts.get(b, (1, 1)) for b in range(buckets))]
+    found = (df.select(trusted.alias("trusted"), F.transform(words(F.col(f"`{text}`")), lambda w: F.xxhash64(w)).alias("hashes"))
+             .select("trusted", F.explode(_buckets(F.col("hashes"), buckets)).alias("bucket")).where("bucket is not null")
+             .groupBy("bucket").agg(F.count("*").alias("all"), F.count_if("trusted").alias("own")))
+    counts = {r["bucket"]: (r["own"], r["all"]) for r in found.collect()}  # a row for each bucket at most
+    share = sum(own for own, _ in counts.values()) / max(1, sum(every for _, every in counts.values()))
+    return [log((own + prior) / (share * every + prior)) for own, every in (counts.get(b, (0, 0)) for b in range(buckets))]
 
 
 def judge(df: DataFrame, text: str, ratios: list[float], *, threshold: float = THRESHOLD) -> DataFrame:
@@ -113,12 +118,14 @@ def judge(df: DataFrame, text: str, ratios: list[float], *, threshold: float = T
     n = F.col("n_words")
     weights = F.from_json(F.lit(json.dumps([round(r, 4) for r in ratios])), "array<double>")  # folded to a constant
     pick = lambda b: F.coalesce(F.get(weights, b), F.lit(0.0))
-    score = _total(F.transform(_buckets(F.col("_hashes"), len(ratios)), pick), F.lit(0.0))
-    return (shape(df, text)
-            .withColumn("base_failed", (n < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * n))
-            .withColumn("target_score", F.when(n > 0, score / (2 * n - 1)).otherwise(0.0))
-            .withColumn("kept", ~F.col("base_failed") & (F.col("target_score") >= threshold))
-            .drop("_hashes"))
+    score = _total(F.transform(_buckets(F.col("hashes"), len(ratios)), pick), F.lit(0.0))
+    failed = (n < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * n)
+    judged = (shape(df, text).withColumn("base_failed", failed)
+              .withColumn("target_score", F.when(n > 0, score / (2 * n - 1)).otherwise(0.0))
+              .withColumn("kept", ~F.col("base_failed") & (F.col("target_score") >= threshold)))
+    # As a generated row the verdict is worked out once; a filter on it would repeat its expressions.
+    verdict = F.inline(F.array(F.struct(*MEASURES)))
+    return judged.select(*[F.col(f"row.`{c}`") for c in df.columns if c not in MEASURES], verdict)
 
 
 def judge_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -128,5 +135,4 @@ def judge_documents(spark: SparkSession, folder: str) -> DataFrame:
             .orderBy(F.xxhash64("doc_id")).limit(TRUSTED_SAMPLE).withColumn("_good", F.lit(True)))
     marked = documents.join(F.broadcast(good), "doc_id", "left")
     ratios = log_ratios(marked, "text", F.coalesce("_good", F.lit(False)))
-    return judge(documents, "text", ratios).select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "target_score")
+    return judge(documents, "text", ratios).select("doc_id", *MEASURES)

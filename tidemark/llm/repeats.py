@@ -24,6 +24,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.llm.batches import tidy
 from tidemark.session import run_dir
 from tidemark.sources.tables import persist, read_table
 
@@ -32,7 +33,9 @@ LENGTH = 100
 #: Bytes of text that are named together; the names take some sixty times as much memory.
 NAMED_BYTES = 1_000_000
 #: Anchors that a task gathers before it passes them on.
-GATHERED_ANCHORS = 1_000_000
+GATHERED_ANCHORS = 500_000
+#: Bytes of text that one task compares at once, on average.
+BUCKET_BYTES = 8_000_000
 
 PLACES = {"name": "<u8", "about": "<u8", "doc": "<i8", "tag": "<i4", "at": "<i4"}
 PACKED = "bucket int, settled boolean, name binary, about binary, doc binary, tag binary, at binary"
@@ -211,7 +214,7 @@ def mark_anchors(texts: DataFrame, buckets: int, length: int) -> DataFrame:
             for kind, some in ((REPEATED, repeated), (OPEN, open_)):
                 yield pack(buckets, True, p["doc"][some], _take(p, some, name=0, about=kind))
 
-    return texts.mapInPandas(find, PACKED).repartition("bucket").mapInPandas(compare, PACKED)
+    return texts.mapInPandas(tidy(find), PACKED).repartition(buckets, "bucket").mapInPandas(tidy(compare), PACKED)
 
 
 def _rows_of(rows: pd.DataFrame, p: dict[str, np.ndarray]) -> np.ndarray:
@@ -257,7 +260,7 @@ def mark_windows(texts: DataFrame, anchors: DataFrame, buckets: int, length: int
             yield pack(buckets, True, w["doc"][order[~new]], _take(w, order[~new], name=0))
 
     found = texts.groupBy("bucket").cogroup(anchors.groupBy("bucket")).applyInPandas(find, PACKED)
-    return found.repartition("bucket").mapInPandas(compare, PACKED)
+    return found.repartition(buckets, "bucket").mapInPandas(tidy(compare), PACKED)
 
 
 def remove_repeats(df: DataFrame, key: str, text: str, *, length: int = LENGTH) -> DataFrame:
@@ -270,7 +273,8 @@ def remove_repeats(df: DataFrame, key: str, text: str, *, length: int = LENGTH)
     ``text_hash``, the hash of the whole text.  A null text is empty.  Rows alike in key and
     text count as one text and come out alike.
     """
-    buckets = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    size = df.agg(F.sum(F.octet_length(F.col(f"`{text}`").cast("binary")))).first()[0] or 0
+    buckets = -(-size // BUCKET_BYTES) or 1
     doc = F.coalesce(F.col(f"`{key}`").cast("long"), F.lit(-(2**63)))
     raw = F.coalesce(F.col(f"`{text}`"), F.lit("")).cast("binary")
     texts = df.select(F.pmod(doc, F.lit(buckets)).cast("int").alias("bucket"), F.col(f"`{key}`").isNull().alias("none"),
