@@ -11,8 +11,7 @@ the texts were spread over tasks.
 
 from __future__ import annotations
 
-import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,8 +22,9 @@ from pyspark.sql import functions as F
 from tidemark.session import run_dir
 from tidemark.sources.tables import persist, read_table
 
-#: Runs of letters; every character beyond ASCII counts as one.  Texts are in lower case.
-TERM = re.compile(rb"[a-z\x80-\xff]+")
+#: Turns A-Z into lower case and all other ASCII but a-z into blanks.  What is left are the
+#: terms: runs of letters, where every character beyond ASCII counts as one.
+LETTERS = bytes(b if b > 127 else ord(chr(b).lower()) if chr(b).isalpha() else 32 for b in range(256))
 #: A term counts if so many documents of the language have it.
 MIN_DOCUMENTS = 3
 #: Shares are counted in parts of this size.
@@ -32,8 +32,13 @@ PARTS = 1_000_000_000
 #: Terms listed for each source.
 TOP_TERMS = 200
 #: Cells (a term and one of its sources) and bytes of terms that a task holds before it spills.
-HELD_CELLS = 300_000
+HELD_CELLS = 500_000
 HELD_BYTES = 32 << 20
+#: A cell is one number: its documents above these bits, its occurrences below.  A task spills
+#: before the documents can overflow.
+COUNT_BITS = 40
+DOCUMENT = 1 << COUNT_BITS
+HELD_DOCUMENTS = 1 << 22
 #: Terms of a language that one task compares at once, and numbers in its largest array.
 SLICE_TERMS = 50_000
 ARRAY_CELLS = 2_000_000
@@ -45,33 +50,41 @@ def fold_stripes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     A term may come several times, once for each spill.  The empty term, met no times, marks
     every source of a language, so sources without terms are known too.
     """
-    stripes: dict[tuple[str, bytes], dict[str, list[int]]] = {}
-    cells = held = 0
+    stripes: defaultdict[str, dict[bytes, dict[str, int]]] = defaultdict(dict)
+    cells = held = documents = 0
 
     def spill() -> pd.DataFrame:
-        rows = [(lang, term, source, *cell) for (lang, term), stripe in stripes.items() for source, cell in stripe.items()]
-        return pd.DataFrame(rows, columns=["lang", "term", "source", "documents", "n"])
+        columns: dict[str, list] = {"lang": [], "term": [], "source": [], "packed": []}
+        for lang, terms in stripes.items():
+            for term, stripe in terms.items():
+                columns["lang"] += [lang] * len(stripe)
+                columns["term"] += [term] * len(stripe)
+                columns["source"] += stripe
+                columns["packed"] += stripe.values()
+        packed = np.array(columns.pop("packed"), dtype=np.int64)
+        return pd.DataFrame(columns).assign(documents=packed >> COUNT_BITS, n=packed & DOCUMENT - 1)
 
     for batch in batches:
         for lang, source, text in zip(batch["lang"], batch["source"], batch["text"]):
-            found = Counter(map(re.Match.group, TERM.finditer(text.lower())))  # bytes: only A-Z change
+            terms = stripes[lang]
+            found = Counter(text.translate(LETTERS).split())
             found[b""] = 0
             for term, n in found.items():
-                stripe = stripes.get((lang, term))
+                stripe = terms.get(term)
                 if stripe is None:
-                    stripe = stripes[lang, term] = {}
+                    terms[term] = {source: DOCUMENT + n}
                     held += len(term)
-                cell = stripe.get(source)
-                if cell is None:
-                    stripe[source] = [1, n]
-                    cells += 1
+                elif source in stripe:
+                    stripe[source] += DOCUMENT + n
+                    continue
                 else:
-                    cell[0] += 1
-                    cell[1] += n
-            if cells > HELD_CELLS or held > HELD_BYTES:
+                    stripe[source] = DOCUMENT + n
+                cells += 1
+            documents += 1
+            if cells > HELD_CELLS or held > HELD_BYTES or documents >= HELD_DOCUMENTS:
                 yield spill()
                 stripes.clear()
-                cells = held = 0
+                cells = held = documents = 0
     yield spill()
 
 
