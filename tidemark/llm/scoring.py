@@ -1,141 +1,74 @@
 """Score texts by prediction by partial matching over bytes, beside a word baseline.
 
-A trie of byte contexts, up to four bytes long and reaching back to the start of the word,
-counts which byte follows.  A byte is predicted from the longest known context.  If it never
-followed there, an escape is paid (as likely as the number of different followers) and the
+A byte is predicted from the four bytes before it, blanks included.  If it never followed
+them in training, an escape is paid (as likely as the number of different followers) and the
 next shorter context predicts it, leaving out all bytes that the longer one has ruled out.
 
-A word's cost depends on the word alone, so it is worked out once per distinct word.  Words
-more frequent than a fixed share of the corpus, of which there can be few, are sent to all
-tasks; the others are met by a join.  In the same way the trie keeps the followers that make
-up a fixed share of all positions: its size has a bound that doesn't depend on the corpus.
+The model is a table of all byte sequences with their counts; nothing is left out of it, and
+it grows with the corpus.  Each sequence's cost is worked out once by joins along its shorter
+contexts.  Sequences and words that make up a fixed share of the corpus, of which there can be
+few, are sent to all tasks; the others are counted within each text and met by a join.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.llm.batches import tidy
 from tidemark.session import run_dir
 from tidemark.sources.tables import persist, read_table
 
-#: Longest context in bytes.
+#: Bytes of the longest context.
 ORDER = 4
-#: A follower stays in the trie if it makes up one in so many positions; so many are kept per order at most.
-TRIE_SHARE = 1 << 20
-#: A word is sent to all tasks if it makes up one in so many; so many are sent at most.
+#: Follows the last byte of a text and stands before the first; UTF-8 has no such byte.
+END = 255
+#: A byte sequence or word is sent to all tasks if it makes up one in so many; so many are sent at most.
+SEQUENCE_SHARE = 1 << 21
 WORD_SHARE = 1 << 17
-#: Distinct words that a task gathers before it passes them on.
+#: Distinct words or sequences that a task gathers before it passes them on.
 GATHERED_WORDS = 400_000
+GATHERED_SEQUENCES = 1_000_000
+#: Bytes of text whose sequences are worked out together.
+PIECE_BYTES = 2_000_000
 
 
-def split_words(text: str | None) -> list[bytes]:
-    """The words of a text, parted by ASCII white space, with A-Z in lower case."""
-    return (text or "").encode("utf-8", "replace").lower().split()
+def text_bytes(text: str | None) -> bytes:
+    """A text in UTF-8, with A-Z in lower case."""
+    return (text or "").encode("utf-8", "replace").lower()
 
 
-def positions(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Every byte of the words and the blank after each: its word, and its followers' keys.
+def sequences(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Every byte of the texts and the end of each, with the four bytes before it, piece by piece.
 
-    Row ``j`` of the keys packs a byte (lowest) with the ``j`` bytes before it, or is -1 where
-    the word, with the blank before it, is too short for that.
+    A sequence is packed in one number, the last byte lowest.  The second array has the number
+    of its text.  Nothing reaches back beyond the start of a text.
     """
-    stream = np.frombuffer(b" " + b" ".join(words) + b" ", np.uint8).astype(np.int64)
-    blank = stream == 32
-    place = np.arange(len(stream))
-    since = place[1:] - np.maximum.accumulate(np.where(blank, place, 0))[:-1]
-    keys = np.full((ORDER + 1, len(stream) - 1), -1)
-    packed = stream.copy()
-    keys[0] = packed[1:]
-    for j in range(1, ORDER + 1):
-        packed[j:] |= stream[:-j] << 8 * j
-        keys[j] = np.where(since >= j, packed[1:], -1)
-    return np.cumsum(blank[:-1]) - 1, keys, since
-
-
-@dataclass
-class Trie:
-    """Sorted followers and contexts of each order, with their logarithms ready to add up.
-
-    For a context: ``top`` is the weight that its counts are divided by and ``leave`` the
-    escape from it.  ``below`` is the weight of the next shorter context without what this one
-    rules out, and ``down`` adds up the escapes from there to the shortest context.
-    """
-
-    followers: list[np.ndarray]
-    counts: list[np.ndarray]
-    contexts: list[np.ndarray]
-    top: list[np.ndarray]
-    leave: list[np.ndarray]
-    below: list[np.ndarray]
-    down: list[np.ndarray]
-    unseen: float
-
-    @classmethod
-    def build(cls, order: np.ndarray, key: np.ndarray, count: np.ndarray, total: np.ndarray) -> Trie:
-        """From followers, their counts, and the totals of their contexts before any were left out."""
-        trie = cls([], [], [], [], [], [], [], 0.0)
-        log = lambda x: np.log10(np.where(x > 0, x, 1.0))
-        shorter = None
-        for j in range(ORDER + 1):
-            own = np.flatnonzero(order == j)
-            own = own[np.argsort(key[own])]
-            keys, n = key[own], count[own].astype(float)
-            contexts, first, kinds = np.unique(keys >> 8, return_index=True, return_counts=True)
-            every = total[own][first].astype(float)
-            kept = np.add.reduceat(n, first) if len(n) else n
-            trie.followers.append(keys), trie.counts.append(log(n)), trie.contexts.append(contexts)
-            trie.top.append(log(every + kinds)), trie.leave.append(log((every - kept + kinds) / (every + kinds)))
-            if j:
-                s_keys, s_n, s_contexts, s_every, s_kept, s_kinds = shorter
-                same = s_n[np.searchsorted(s_keys, keys & ((1 << 8 * j) - 1))]
-                ruled = np.add.reduceat(same, first) if len(n) else n
-                up = np.searchsorted(s_contexts, contexts & ((1 << 8 * (j - 1)) - 1))
-                weight = s_every[up] - ruled + s_kinds[up] - kinds
-                escape = log((s_every[up] - s_kept[up] + s_kinds[up] - kinds) / np.maximum(weight, 1e-9))
-                trie.below.append(log(weight))
-                trie.down.append(escape + (trie.down[-1][up] if j > 1 else 0))
-            else:
-                trie.below.append(np.zeros(len(contexts))), trie.down.append(np.zeros(len(contexts)))
-                trie.unseen = -float(np.log10(257 - len(keys)))
-            shorter = keys, n, contexts, every, kept, kinds
-        return trie
-
-    def score(self, words: list[bytes]) -> np.ndarray:
-        """The log10 probability of each word and the blank after it."""
-        if not words:
-            return np.zeros(0)
-        word, keys, _ = positions(words)
-        size = keys.shape[1]
-        best, follower = np.full(size, -1), np.full(size, -1)
-        at = np.zeros((ORDER + 2, size), dtype=np.int64)
-        gain = np.zeros(size)
-        for j in range(ORDER + 1):
-            if not len(self.followers[j]):
-                break
-            place = np.minimum(np.searchsorted(self.contexts[j], keys[j] >> 8), len(self.contexts[j]) - 1)
-            known = (keys[j] >= 0) & (self.contexts[j][place] == keys[j] >> 8)
-            at[j] = place
-            best[known] = j
-            place = np.minimum(np.searchsorted(self.followers[j], keys[j]), len(self.followers[j]) - 1)
-            seen = known & (self.followers[j][place] == keys[j])
-            follower[seen] = j
-            gain[seen] = self.counts[j][place[seen]]
-        gain[follower < 0] = self.unseen
-        for j in range(ORDER + 1):
-            here = np.flatnonzero((best == j) & (follower == j))
-            gain[here] -= self.top[j][at[j][here]]
-            here = np.flatnonzero((best == j) & (follower < j))
-            gain[here] += self.leave[j][at[j][here]] + self.down[j][at[j][here]]
-            here = np.flatnonzero((follower == j - 1) & (best >= j)) if j else here[:0]
-            gain[here] -= self.down[j][at[j][here]] + self.below[j][at[j][here]]
-        return np.bincount(word, gain, minlength=len(words))
+    ends = bytes([END])
+    stream = np.frombuffer(bytes(ORDER - 1) + ends + b"".join(t + ends for t in texts), np.uint8)
+    text = 0
+    for at in range(ORDER, len(stream), PIECE_BYTES):
+        piece = stream[at - ORDER : at + PIECE_BYTES].astype(np.int64)
+        size = len(piece) - ORDER
+        packed, own = piece[ORDER:].copy(), np.ones(size, dtype=bool)
+        for back in range(1, ORDER + 1):
+            before = piece[ORDER - back : ORDER - back + size]
+            packed |= np.where(own, before, 0) << 8 * back
+            own &= before != END
+        ended = np.cumsum(piece[ORDER:] == END)
+        yield packed, text + np.append(0, ended[:-1])
+        text += int(ended[-1])
+
+
+def _added(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys with the sums of their counts."""
+    key, group = np.unique(np.concatenate(keys), return_inverse=True)
+    return key, np.bincount(group, np.concatenate(counts), len(key)).astype(np.int64)
 
 
 def count_words(df: DataFrame, text: str, learned: str) -> DataFrame:
@@ -147,103 +80,161 @@ def count_words(df: DataFrame, text: str, learned: str) -> DataFrame:
                                     "n": list(counts.values())})
         for batch in batches:
             for body, own in zip(batch["text"], batch["learned"]):
-                counts.update(split_words(body) if own else dict.fromkeys(split_words(body), 0))
+                counts.update(text_bytes(body).split() if own else dict.fromkeys(text_bytes(body).split(), 0))
                 if len(counts) > GATHERED_WORDS:
                     yield out()
                     counts.clear()
         yield out()
 
     rows = df.select(F.col(f"`{text}`").alias("text"), F.col(f"`{learned}`").alias("learned"))
-    return rows.mapInPandas(gather, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return rows.mapInPandas(tidy(gather), "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def grow_trie(words: DataFrame, share: int = TRIE_SHARE) -> Trie:
-    """The trie of a table ``word, n``."""
+def count_sequences(df: DataFrame, text: str, learned: str) -> DataFrame:
+    """``key, n`` for every byte sequence of the texts; ``n`` counts only rows where ``learned`` is true."""
 
-    def followers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held: list[pd.DataFrame] = []
+    def gather(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        keys, counts = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for batch in batches:
+            for own, rows in batch.groupby("learned"):
+                for packed, _ in sequences([text_bytes(t) for t in rows["text"]]):
+                    key, n = np.unique(packed, return_counts=True)
+                    keys.append(key), counts.append(n * int(own))
+                    if sum(map(len, keys)) > GATHERED_SEQUENCES:
+                        key, n = _added(keys, counts)
+                        keys, counts = [key], [n]
+                        if len(key) > GATHERED_SEQUENCES // 2:
+                            yield pd.DataFrame({"key": key, "n": n})
+                            keys, counts = [key[:0]], [n[:0]]
+        key, n = _added(keys, counts)
+        yield pd.DataFrame({"key": key, "n": n})
 
-        def out() -> Iterator[pd.DataFrame]:
-            some = pd.concat(held)
-            word, keys, _ = positions([w.encode() for w in some["word"]])
-            weight = some["n"].to_numpy()[word]
-            for j in range(ORDER + 1):
-                own = keys[j] >= 0
-                key, group = np.unique(keys[j][own], return_inverse=True)
-                yield pd.DataFrame({"order": j, "key": key, "n": np.bincount(group, weight[own]).astype(np.int64)})
-            held.clear()
+    rows = df.select(F.col(f"`{text}`").alias("text"), F.col(f"`{learned}`").alias("learned"))
+    return rows.mapInPandas(tidy(gather), "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
-        for batch in batches:
-            held.append(batch)
-            if sum(map(len, held)) >= GATHERED_WORDS // 2:
-                yield from out()
-        if held and sum(map(len, held)):
-            yield from out()
-
-    found = persist(words.where("n > 0").mapInPandas(followers, "order int, key long, n long")
-                    .groupBy("order", "key").agg(F.sum("n").alias("n")), f"{run_dir(words.sparkSession, 'trie')}/followers")
-    every = found.where("order = 0").agg(F.sum("n")).first()[0] or 0
+
+def _shorter(order: int) -> Column:
+    """The end of a sequence: its last byte with ``order`` bytes before it."""
+    return F.col("key").bitwiseAND((1 << 8 * (order + 1)) - 1)
+
+
+def sequence_costs(counts: DataFrame) -> DataFrame:
+    """``key, n, cost`` for each row ``key, n``: the log10 probability of the last byte after the others."""
+    folder = f"{run_dir(counts.sparkSession, 'contexts')}"
     context = F.shiftright("key", 8).alias("context")
-    totals = found.groupBy("order", context).agg(F.sum("n").alias("total"), F.max("n").alias("most")).where(F.col("most") * share >= every)
-    kept = (found.where(F.col("n") * share >= every).select("order", context, "key", "n")
-            .join(totals, ["order", "context"]).select("order", "key", "n", "total").toPandas())
-    return Trie.build(*(kept[c].to_numpy() for c in ("order", "key", "n", "total")))
+    followers, contexts = {ORDER: counts.where("n > 0")}, {}
+    for k in reversed(range(ORDER)):
+        followers[k] = persist(followers[k + 1].groupBy(_shorter(k).alias("key")).agg(F.sum("n").alias("n")), f"{folder}/followers-{k}")
+    for k in range(ORDER + 1):
+        if k == 0:
+            found = followers[0].groupBy(context).agg(F.sum("n").alias("total"), F.count("*").alias("kinds"))
+            # There is no shorter context to escape to.
+            contexts[0] = found.withColumns({"below": F.lit(0).cast("long"), "free": F.lit(0).cast("long")})
+            continue
+        # What is left of the next shorter context once the followers of this one are ruled out.
+        shorter = followers[k - 1].select(F.col("key").alias("short"), F.col("n").alias("m"))
+        up = contexts[k - 1].select(F.col("context").alias("up"), F.col("total").alias("up_total"), F.col("kinds").alias("up_kinds"))
+        found = (followers[k].join(shorter, _shorter(k - 1) == F.col("short")).groupBy(context)
+                 .agg(F.sum("n").alias("total"), F.count("*").alias("kinds"), F.sum("m").alias("ruled_out")))
+        free = F.col("up_kinds") - F.col("kinds")
+        found = found.join(up, F.col("context").bitwiseAND((1 << 8 * (k - 1)) - 1) == F.col("up"))
+        contexts[k] = persist(found.select("context", "total", "kinds", (F.col("up_total") - F.col("ruled_out") + free).alias("below"),
+                                           free.alias("free")), f"{folder}/contexts-{k}")
+
+    known = counts.where("n > 0").join(contexts[ORDER], F.shiftright("key", 8) == F.col("context")).select(
+        "key", "n", F.log10(F.col("n") / (F.col("total") + F.col("kinds"))).alias("cost"))
+    # The others go down from context to context, paying escapes, until one knows them.
+    none = F.lit(None).cast("long")
+    rows = counts.where("n = 0").select("key", F.lit(0.0).alias("paid"), none.alias("weight"), none.alias("escape"), F.lit(None).cast("double").alias("cost"))
+    for k in reversed(range(ORDER + 1)):
+        rows = rows.join(contexts[k], F.shiftright(_shorter(k), 8) == F.col("context"), "left")
+        seen = followers[k].select(F.col("key").alias("seen"), F.col("n").alias("m"))
+        rows = rows.join(seen, _shorter(k) == F.col("seen"), "left")
+        weight = F.coalesce("weight", F.col("total") + F.col("kinds"))
+        escape = F.coalesce("escape", F.col("kinds"))
+        rows = rows.select(
+            "key", F.when(escape > 0, F.col("paid") + F.log10(escape / weight)).otherwise(F.col("paid")).alias("paid"),
+            F.col("below").alias("weight"), F.col("free").alias("escape"),
+            F.coalesce("cost", F.when(F.col("m") > 0, F.col("paid") + F.log10(F.col("m") / weight))).alias("cost"))
+    unseen = float(np.log10(257 - followers[0].count()))  # 256 rows at most
+    return known.unionByName(rows.select("key", F.lit(0).cast("long").alias("n"), F.coalesce("cost", F.col("paid") - unseen).alias("cost")))
+
+
+class Costs:
+    """A sorted table of frequent keys and their costs."""
+
+    def __init__(self, rows: pd.DataFrame):
+        rows = rows.sort_values("key")
+        self.keys = np.append(rows["key"].to_numpy(np.int64), np.iinfo(np.int64).max)
+        self.costs = np.append(rows["cost"].to_numpy(float), 0.0)
+
+    def add_up(self, texts: list[bytes]) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
+        """The cost of each text without the sequences that aren't in the table, and those with their counts."""
+        total, keys, owners = np.zeros(len(texts)), [], []
+        for packed, text in sequences(texts):
+            at = np.searchsorted(self.keys, packed)
+            known = self.keys[at] == packed
+            total += np.bincount(text, np.where(known, self.costs[at], 0.0), len(texts))
+            keys.append(packed[~known]), owners.append(text[~known])
+        if not keys:
+            return total, []
+        keys, owners = np.concatenate(keys), np.concatenate(owners)
+        ends = np.searchsorted(owners, np.arange(len(texts) + 1))
+        return total, [np.unique(keys[a:b], return_counts=True) for a, b in zip(ends, ends[1:])]
 
 
 def score_texts(df: DataFrame, key: str, text: str, learned: str) -> DataFrame:
     """Score every row with a model learned from the rows where ``learned`` is true.
 
     Returns ``key``, ``learned``, ``n_tokens`` (words and one end), ``n_known`` (tokens met in
-    learning), ``train_tokens``, ``base_score`` and ``score``.  The baseline gives a token the
-    log10 of its count plus one over all counts plus one for each distinct token and one.  A
-    null text has no words.  Repeated rows are scored each.  If nothing is learned, every
-    byte is as likely as any other.
+    learning), ``train_tokens``, ``base_score`` and ``score``, the log10 probability of the
+    text's bytes and its end.  The baseline gives a token the log10 of its count plus one over
+    all counts plus one for each distinct token and one.  A null text is empty.  Repeated rows
+    are scored each.  If nothing is learned, every byte is as likely as any other.
     """
     spark = df.sparkSession
     folder = run_dir(spark, "scoring")
     df = df.select(F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").alias("text"), F.coalesce(f"`{learned}`", F.lit(False)).alias("learned"))
-    counts = persist(count_words(df, "text", "learned"), f"{folder}/counts")
+    words = persist(count_words(df, "text", "learned"), f"{folder}/words")
     ends = df.where("learned").count()
-    known, tokens = counts.agg(F.count_if(F.col("n") > 0), F.coalesce(F.sum("n"), F.lit(0))).first()
+    known, tokens = words.agg(F.count_if(F.col("n") > 0), F.coalesce(F.sum("n"), F.lit(0))).first()
     tokens, distinct = tokens + ends, known + (ends > 0)
-    trie = grow_trie(counts)
-
-    def scored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
-            yield b.assign(score=trie.score([w.encode() for w in b["word"]]))
-
-    words = persist(counts.mapInPandas(scored, "word string, n long, score double"), f"{folder}/words")
     often = words.where((F.col("n") > 0) & (F.col("n") * WORD_SHARE >= tokens)).toPandas()  # WORD_SHARE rows at most
-    number = {w.encode(): i for i, w in enumerate(often["word"])}
-    base_of, score_of = np.log10(often["n"].to_numpy(float) + 1), often["score"].to_numpy(float)
+    base_of = dict(zip((w.encode() for w in often["word"]), np.log10(often["n"].to_numpy(float) + 1).tolist()))
+
+    counts = persist(count_sequences(df, "text", "learned"), f"{folder}/sequences")
+    costs = persist(sequence_costs(counts), f"{folder}/costs")
+    size = costs.agg(F.sum("n")).first()[0] or 0
+    frequent = Costs(costs.where((F.col("n") > 0) & (F.col("n") * SEQUENCE_SHARE >= size)).select("key", "cost").toPandas())  # bounded alike
 
     def first_pass(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            rows = []
-            for body in b["text"]:
-                own = split_words(body)
-                found = np.array([number.get(w, -1) for w in own], dtype=np.int64)
-                rare = np.flatnonzero(found < 0)
-                found = found[found >= 0]
-                rows.append((len(own), len(found), base_of[found].sum(), score_of[found].sum(),
-                             [own[i].decode("utf-8", "replace") for i in rare]))
-            yield pd.DataFrame(rows, columns=["n_words", "n_often", "base", "score", "rare"]).assign(
-                key=b["key"].to_numpy(), learned=b["learned"].to_numpy())
+            texts, rows = [text_bytes(t) for t in b["text"]], []
+            score, rare = frequent.add_up(texts)
+            for body, (keys, times) in zip(texts, rare):
+                own = Counter(body.split())
+                met = [(base_of[w], n) for w, n in own.items() if w in base_of]
+                others = {w.decode("utf-8", "replace"): n for w, n in own.items() if w not in base_of}
+                rows.append((own.total(), sum(n for _, n in met), sum(x * n for x, n in met), list(others), list(others.values()), keys, times))
+            yield pd.DataFrame(rows, columns=["n_words", "n_often", "base", "words", "word_times", "keys", "key_times"]).assign(
+                score=score, key=b["key"].to_numpy(), learned=b["learned"].to_numpy())
 
     kind = df.schema["key"].dataType.simpleString()
-    texts = persist(df.mapInPandas(first_pass, f"n_words long, n_often long, base double, score double, rare array<string>, key {kind}, learned boolean")
+    texts = persist(df.mapInPandas(tidy(first_pass), "n_words long, n_often long, base double, words array<string>, word_times array<long>, "
+                                   f"keys array<long>, key_times array<long>, score double, key {kind}, learned boolean")
                     .withColumn("row", F.monotonically_increasing_id()), f"{folder}/texts")
-    rest = (texts.select("row", F.explode("rare").alias("word")).join(words, "word").groupBy("row")
-            .agg(F.count_if(F.col("n") > 0).alias("n_more"), F.sum(F.log10(F.col("n") + 1)).alias("base_more"), F.sum("score").alias("score_more")))
-    stop = np.log10(ends / tokens) if ends else np.log10(0.5)
-    goes_on = np.log10(1 - ends / tokens) if tokens > ends else np.log10(0.5)
+    apart = lambda items, times, name: texts.select("row", F.inline(F.arrays_zip(F.col(items).alias(name), F.col(times).alias("times"))))
+    more_words = (apart("words", "word_times", "word").join(words.where("n > 0"), "word").groupBy("row")
+                  .agg(F.sum("times").alias("n_more"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("base_more")))
+    more_bytes = (apart("keys", "key_times", "key").join(costs, "key").groupBy("row")
+                  .agg(F.sum(F.col("times") * F.col("cost")).alias("score_more")))
     more = lambda c: F.coalesce(c, F.lit(0))
     n_tokens = F.col("n_words") + 1
-    return texts.drop("rare").join(rest, "row", "left").select(
+    return texts.drop("words", "word_times", "keys", "key_times").join(more_words, "row", "left").join(more_bytes, "row", "left").select(
         F.col("key").alias(key), F.col("learned").alias(learned), n_tokens.alias("n_tokens"),
         (F.col("n_often") + more("n_more") + int(ends > 0)).alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"),
         (F.col("base") + more("base_more") + float(np.log10(ends + 1)) - n_tokens * float(np.log10(tokens + distinct + 1))).alias("base_score"),
-        (F.col("score") + more("score_more") + float(stop) + F.col("n_words") * float(goes_on)).alias("score"))
+        (F.col("score") + more("score_more")).alias("score"))
 
 
 def score_documents(spark: SparkSession, folder: str) -> DataFrame:
