@@ -161,18 +161,28 @@ def sequence_costs(counts: DataFrame) -> DataFrame:
 
 
 class Costs:
-    """A sorted table of frequent keys and their costs."""
+    """A hash table of frequent sequences with one place for each hash.
+
+    Where two meet, the more frequent one has the place; the other counts as not in the table.
+    """
 
     def __init__(self, rows: pd.DataFrame):
-        rows = rows.sort_values("key")
-        self.keys = np.append(rows["key"].to_numpy(np.int64), np.iinfo(np.int64).max)
-        self.costs = np.append(rows["cost"].to_numpy(float), 0.0)
+        rows = rows.sort_values(["n", "key"])
+        self.bits = (8 * len(rows) + 1).bit_length()
+        self.keys, self.costs = np.full(1 << self.bits, -1, np.int64), np.zeros(1 << self.bits)
+        place, key = self.places(rows["key"].to_numpy(np.int64)), rows["key"].to_numpy(np.int64)
+        self.keys[place] = key  # the last one stays
+        own = self.keys[place] == key
+        self.costs[place[own]] = rows["cost"].to_numpy(float)[own]
+
+    def places(self, keys: np.ndarray) -> np.ndarray:
+        return (keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - self.bits)).view(np.int64)
 
     def add_up(self, texts: list[bytes]) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
         """The cost of each text without the sequences that aren't in the table, and those with their counts."""
         total, keys, owners = np.zeros(len(texts)), [], []
         for packed, text in sequences(texts):
-            at = np.searchsorted(self.keys, packed)
+            at = self.places(packed)
             known = self.keys[at] == packed
             total += np.bincount(text, np.where(known, self.costs[at], 0.0), len(texts))
             keys.append(packed[~known]), owners.append(text[~known])
@@ -205,7 +215,7 @@ def score_texts(df: DataFrame, key: str, text: str, learned: str) -> DataFrame:
     counts = persist(count_sequences(df, "text", "learned"), f"{folder}/sequences")
     costs = persist(sequence_costs(counts), f"{folder}/costs")
     size = costs.agg(F.sum("n")).first()[0] or 0
-    frequent = Costs(costs.where((F.col("n") > 0) & (F.col("n") * SEQUENCE_SHARE >= size)).select("key", "cost").toPandas())  # bounded alike
+    frequent = Costs(costs.where((F.col("n") > 0) & (F.col("n") * SEQUENCE_SHARE >= size)).toPandas())  # bounded alike
 
     def first_pass(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
