@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 EPOCH_NTZ = _dt.datetime(1970, 1, 1)
-_MICROS_PER_DAY = 86_400_000_000
+MICROS_PER_DAY = 86_400_000_000
 
 
 def col(c: str | Column) -> Column:
@@ -42,7 +42,7 @@ def ntz_micros(ts: str | Column) -> Column:
 
 def utc_date(ts: Column) -> Column:
     """UTC calendar date of a ``timestamp`` (instant) column, independent of the session zone."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(_MICROS_PER_DAY)).cast("int"))
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY)).cast("int"))
 
 
 def instant_micros(moment: _dt.datetime) -> int:

@@ -17,6 +17,7 @@ Sinks are idempotent per micro-batch:
 from __future__ import annotations
 
 import zlib
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,37 +64,51 @@ def _folded(parts: DataFrame, table: str) -> DataFrame:
                            C.state_columns(table), keep_deletes=True)
 
 
-def merge_batch(batch: DataFrame, batch_id: int, table: str, state_root: str, stream: str = "",
-                fold_batches: int = FOLD_BATCHES) -> None:
-    """Add one micro-batch of log records to the state of ``table``.
+def store_part(part: DataFrame, batch_id: int, root: str, fold: Callable[[DataFrame], DataFrame], stream: str = "",
+               fold_batches: int = FOLD_BATCHES) -> None:
+    """Add what one micro-batch gives to a table kept in parts; a replayed batch replaces its own.
 
-    Only the latest change of each key in the batch is written.  After ``fold_batches``
-    batches a new generation begins with all earlier ones folded into one part, so readers
-    never meet more parts than that.  ``stream`` names the stream, so that one started anew on
-    existing state doesn't replace parts of an earlier one.
+    After ``fold_batches`` batches a new generation begins with all earlier parts folded into
+    one, so readers never meet more parts than that.
     """
-    spark, name, generation = batch.sparkSession, zlib.crc32(stream.encode()), batch_id // fold_batches
-    newest = _generations(spark, state_root).get(name, -1)
-    own = f"{state_root}/stream={name}/generation={generation}"
+    spark, name, generation = part.sparkSession, zlib.crc32(stream.encode()), batch_id // fold_batches
+    newest = _generations(spark, root).get(name, -1)
+    own = f"{root}/stream={name}/generation={generation}"
     if newest < generation:
-        earlier = _read_generation(spark, state_root, name, newest)
+        earlier = _read_generation(spark, root, name, newest)
         if earlier is not None:
-            _folded(earlier, table).write.mode("overwrite").parquet(f"{own}/batch=-1")
+            fold(earlier).write.mode("overwrite").parquet(f"{own}/batch=-1")
         # Readers turn to the generation once this row is there.
-        spark.createDataFrame([(name, generation)], "stream long, generation long").write.mode("append").parquet(f"{state_root}/ready")
+        spark.createDataFrame([(name, generation)], "stream long, generation long").write.mode("append").parquet(f"{root}/ready")
+    part.write.mode("overwrite").parquet(f"{own}/batch={batch_id}")
+
+
+def stored_parts(spark: SparkSession, root: str) -> DataFrame | None:
+    """All parts that count now; None if nothing was written."""
+    found = [_read_generation(spark, root, *at) for at in _generations(spark, root).items()]
+    parts = [p for p in found if p is not None]
+    return reduce(DataFrame.unionByName, parts) if parts else None
+
+
+def merge_batch(batch: DataFrame, batch_id: int, table: str, state_root: str, stream: str = "",
+                fold_batches: int = FOLD_BATCHES) -> None:
+    """Add one micro-batch of log records to the state of ``table``.
+
+    Only the latest change of each key in the batch is written.  ``stream`` names the stream, so
+    that one started anew on existing state doesn't replace parts of an earlier one.
+    """
     changes = C.valid_changes(C.topic_records(batch, table), table)
     latest = C.latest_by_key(changes, list(S.change_spec(table).key), C.state_columns(table), keep_deletes=True)
-    latest.write.mode("overwrite").parquet(f"{own}/batch={batch_id}")
+    store_part(latest, batch_id, state_root, lambda parts: _folded(parts, table), stream, fold_batches)
 
 
 def latest_state(spark: SparkSession, state_root: str, table: str) -> DataFrame:
     """The latest change of each key, delete markers included; empty if nothing was written."""
-    found = [_read_generation(spark, state_root, *at) for at in _generations(spark, state_root).items()]
-    parts = [p for p in found if p is not None]
-    if not parts:
+    parts = stored_parts(spark, state_root)
+    if parts is None:
         schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in S.change_spec(table).schema.fields)
         return spark.createDataFrame([], f"{schema}, source_offset bigint, is_delete boolean")
-    return _folded(reduce(DataFrame.unionByName, parts), table)
+    return _folded(parts, table)
 
 
 def compact_state(spark: SparkSession, state_root: str, table: str, target: str) -> None:
