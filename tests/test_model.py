@@ -25,7 +25,7 @@ def test_model(spark, duck, sf, job, sql):
 
 def test_fact_order_items_salted_path(spark, duck):
     """With the broadcast bound at zero, the seller join salts the heavy sellers."""
-    out = M.fact_order_items(spark, folder("sf0.01"), max_rows=0)
+    out = M.fact_order_items(spark, folder("sf0.01"), max_bytes=0)
     assert_same(out, duck("sf0.01"), M.FACT_ORDER_ITEMS_SQL)
 
 
@@ -39,3 +39,10 @@ def test_salted_join_keeps_rows(spark):
     assert out.count() == fact.count()
     assert out.where("k = 'hot' AND v = 'H'").count() == 200
     assert out.where("k IS NULL OR k = 'gone'").where("v IS NULL").count() == 2
+
+
+def test_lookups_are_measured_in_bytes(spark):
+    from tidemark.operators.joins import VALUE_BYTES, size_in_bytes
+    df = spark.createDataFrame([(1, "é" * 500, ["a"]), (2, None, None)], "k int, v string, l array<string>")
+    assert 1000 + 6 * VALUE_BYTES < size_in_bytes(df) < 1100 + 6 * VALUE_BYTES
+    assert size_in_bytes(df.where("k > 2")) == 0

@@ -34,8 +34,8 @@ def with_children(parents: DataFrame, children: DataFrame, key: str, name: str)
 def order_documents(spark: SparkSession, folder: str) -> DataFrame:
     """One document per order with its customer, items, payments and reviews."""
     base = run_dir(spark, "order_documents")
-    products, rows = stored_lookup(product_dimension(spark, folder).select("product_id", "category_english"), f"{base}/products")
-    items = join_lookup(items_once(spark, folder), products, rows, ["product_id"])
+    products, size = stored_lookup(product_dimension(spark, folder).select("product_id", "category_english"), f"{base}/products")
+    items = join_lookup(items_once(spark, folder), products, size, ["product_id"])
     payments = pick_row(read_extract(spark, folder, "order_payments"), ["order_id", "payment_sequential"], PAYMENT_PICK)
     customers = customers_once(spark, folder).select("customer_id", F.struct(*CUSTOMER).alias("customer"))
     orders = order_headers_once(spark, folder).select("order_id", "customer_id", "order_status", "order_purchase_timestamp") \

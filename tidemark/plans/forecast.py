@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import MICROS_PER_DAY
-from tidemark.operators.joins import join_lookup, stored_lookup
+from tidemark.operators.joins import join_lookup, size_in_bytes, stored_lookup
 from tidemark.operators.keys import pick_row
 from tidemark.operators.profile import quantile_by_group
 from tidemark.plans.model import customers_once, items_once, order_headers_once
@@ -56,10 +56,10 @@ def learn_days(past: DataFrame, base: str) -> tuple[DataFrame, float | None]:
 
 def forecast_days(orders: DataFrame, model: DataFrame, overall: float) -> DataFrame:
     """Add ``predicted_days`` to orders with a lane."""
-    rows = model.count()
+    size = size_in_bytes(model)
     whole, lane = F.col("seller_state").isNull(), lambda c: F.col("days").alias(c)
-    found = join_lookup(orders, model.where(~whole).select(*LANE, lane("lane_days")), rows, LANE)
-    found = join_lookup(found, model.where(whole).select("customer_state", lane("state_days")), rows, ["customer_state"])
+    found = join_lookup(orders, model.where(~whole).select(*LANE, lane("lane_days")), size, LANE)
+    found = join_lookup(found, model.where(whole).select("customer_state", lane("state_days")), size, ["customer_state"])
     return found.withColumn("predicted_days", F.coalesce("lane_days", "state_days", F.lit(overall))).drop("lane_days", "state_days")
 
 

@@ -29,11 +29,11 @@ def products_bought_together(spark: SparkSession, folder: str, block: int = BLOC
     baskets = persist(read_extract(spark, folder, "order_items").where(F.col("product_id").isNotNull())
                       .select("order_id", "product_id").distinct(), f"{base}/baskets")
     orders = baskets.select("order_id").distinct().count()
-    products, rows = stored_lookup(baskets.groupBy("product_id").agg(F.count("*").alias("orders")), f"{base}/products")
+    products, size = stored_lookup(baskets.groupBy("product_id").agg(F.count("*").alias("orders")), f"{base}/products")
     side = lambda x: products.select(F.col("product_id").alias(f"product_{x}"), F.col("orders").alias(f"orders_{x}"))
     pairs = count_pairs(baskets, "order_id", "product_id", block=block).select(
         F.col("a").alias("product_a"), F.col("b").alias("product_b"), F.col("together").alias("orders_together"))
-    counted = join_lookup(join_lookup(pairs, side("a"), rows, ["product_a"]), side("b"), rows, ["product_b"])
+    counted = join_lookup(join_lookup(pairs, side("a"), size, ["product_a"]), side("b"), size, ["product_b"])
     number = lambda c: F.col(c).cast("double")
     return counted.select("product_a", "product_b", "orders_together", "orders_a", "orders_b",
                           (number("orders_together") * float(orders) / (number("orders_a") * number("orders_b"))).alias("lift"))
@@ -119,10 +119,10 @@ def shipping_lanes(spark: SparkSession, folder: str) -> DataFrame:
     """
     base = run_dir(spark, "shipping_lanes")
     place = lambda dim, who, key: dim.select(key, F.col(f"{who}_state").alias(f"{who}_state"), F.col("lat").alias(f"{who}_lat"), F.col("lng").alias(f"{who}_lng"))
-    sellers, rows = stored_lookup(place(dim_sellers(spark, folder), "seller", "seller_id"), f"{base}/sellers")
+    sellers, size = stored_lookup(place(dim_sellers(spark, folder), "seller", "seller_id"), f"{base}/sellers")
     orders = delivery_days(spark, folder).join(place(dim_customers(spark, folder), "customer", "customer_id"), "customer_id", "left")
     items = items_once(spark, folder).select("order_id", "seller_id", "freight_value").join(orders, "order_id", "left")
-    lanes = join_lookup(items, sellers, rows, ["seller_id"])
+    lanes = join_lookup(items, sellers, size, ["seller_id"])
     km = great_circle_km(*(F.col(f"{who}_{c}") for who in ("seller", "customer") for c in ("lat", "lng")))
     return lanes.groupBy("seller_state", "customer_state").agg(
         F.count("*").alias("items"), F.avg(F.col("freight_value").cast("double")).alias("mean_freight"),

@@ -20,7 +20,7 @@ from tidemark import spec as S
 from tidemark.functions.columns import key_string
 from tidemark.operators import keys as K
 from tidemark.operators import rows as R
-from tidemark.operators.joins import join_lookup
+from tidemark.operators.joins import join_lookup, size_in_bytes
 from tidemark.session import new_run_id, run_dir
 from tidemark.sources.tables import persist, read_extract, read_if_present, write_table
 
@@ -148,10 +148,10 @@ def _load_table(spark: SparkSession, table: str, src: DataFrame, target_root: st
     reason = F.lit(None).cast("string")
     for i, fk in enumerate(spec.foreign_keys):
         # The loaded parent holds one row per key, so its key column needs no de-duplication;
-        # its row count comes from file footers and decides whether the keys are broadcast.
+        # the size of its keys decides whether they are broadcast.
         parent = spark.read.parquet(f"{target_root}/{fk.parent}")
         keys = parent.select(fk.column, F.lit(True).alias(f"_hit{i}"))
-        cand = join_lookup(cand, keys, parent.count(), [fk.column])
+        cand = join_lookup(cand, keys, size_in_bytes(keys), [fk.column])
         broken = F.col(fk.column).isNotNull() & F.col(f"_hit{i}").isNull()
         reason = F.when(reason.isNull() & broken, F.lit(fk.name(table))).otherwise(reason)
 

@@ -2,7 +2,7 @@
 
 Children are aggregated to one row per order before they meet the order header, so
 joins never multiply rows.  Dimensions are persisted, measured and broadcast to the
-fact only within a row bound.
+fact only within a bound in bytes.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tidemark import spec as S
 from tidemark.functions.columns import month_string
 from tidemark.operators import keys as K
-from tidemark.operators.joins import MAX_BROADCAST_ROWS, join_lookup, stored_lookup
+from tidemark.operators.joins import MAX_BROADCAST_BYTES, join_lookup, stored_lookup
 from tidemark.operators.profile import heavy_hitters
 from tidemark.plans.loads import REVIEW_ORDER
 from tidemark.session import run_dir
@@ -75,9 +75,9 @@ def dim_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Customer dimension: one row per customer id with coordinates by exact zip prefix."""
     base = run_dir(spark, "dim_customers")
     one = customers_once(spark, folder)
-    lookup, rows = _coordinates(spark, folder, base)
+    lookup, size = _coordinates(spark, folder, base)
     lookup = lookup.withColumnRenamed("zip_code_prefix", "customer_zip_code_prefix")
-    return join_lookup(one, lookup, rows, ["customer_zip_code_prefix"]).select(
+    return join_lookup(one, lookup, size, ["customer_zip_code_prefix"]).select(
         *S.EXTRACTS["customers"].column_names, "lat", "lng")
 
 
@@ -86,9 +86,9 @@ def dim_sellers(spark: SparkSession, folder: str) -> DataFrame:
     base = run_dir(spark, "dim_sellers")
     sellers = read_extract(spark, folder, "sellers").where(F.col("seller_id").isNotNull())
     one = K.pick_row(sellers, ["seller_id"])
-    lookup, rows = _coordinates(spark, folder, base)
+    lookup, size = _coordinates(spark, folder, base)
     lookup = lookup.withColumnRenamed("zip_code_prefix", "seller_zip_code_prefix")
-    return join_lookup(one, lookup, rows, ["seller_zip_code_prefix"]).select(
+    return join_lookup(one, lookup, size, ["seller_zip_code_prefix"]).select(
         *S.EXTRACTS["sellers"].column_names, "lat", "lng")
 
 
@@ -116,8 +116,8 @@ def product_dimension(spark: SparkSession, folder: str) -> DataFrame:
         .where(F.col("product_category_name").isNotNull()) \
         .groupBy("product_category_name").agg(
             F.min("product_category_name_english").alias("category_english"))
-    names, rows = stored_lookup(names, f"{run_dir(spark, 'category_names')}/names")
-    return join_lookup(one, names, rows, ["product_category_name"]).select(
+    names, size = stored_lookup(names, f"{run_dir(spark, 'category_names')}/names")
+    return join_lookup(one, names, size, ["product_category_name"]).select(
         "product_id", "product_category_name", "category_english", "product_photos_qty",
         F.col("product_weight_g").cast(S.MONEY).alias("product_weight_g"))
 
@@ -220,11 +220,11 @@ def heavy_sellers(items: DataFrame) -> list:
 
 
 def fact_order_items(spark: SparkSession, folder: str,
-                     max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+                     max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Order item fact at item grain with purchase date, product category and seller state.
 
     The order dates join on the order key (a shuffle join of equals).  The product and
-    seller dimensions are persisted, measured and broadcast within ``max_rows``; a seller
+    seller dimensions are persisted, measured and broadcast within ``max_bytes``; a seller
     dimension above it is joined with the heavy sellers salted, so the seller holding a
     large share of items never concentrates the fact in one task.
     """
@@ -232,15 +232,15 @@ def fact_order_items(spark: SparkSession, folder: str,
     items = items_once(spark, folder)
     dates = order_headers_once(spark, folder).select(
         "order_id", F.to_date("order_purchase_timestamp").alias("purchase_date"))
-    products, prows = stored_lookup(product_dimension(spark, folder).select(
+    products, product_bytes = stored_lookup(product_dimension(spark, folder).select(
         "product_id", "category_english"), f"{base}/products")
     sellers = K.pick_row(read_extract(spark, folder, "sellers").where(
         F.col("seller_id").isNotNull()), ["seller_id"]).select("seller_id", "seller_state")
-    sellers, srows = stored_lookup(sellers, f"{base}/sellers")
+    sellers, seller_bytes = stored_lookup(sellers, f"{base}/sellers")
     fact = items.join(dates, "order_id", "left")
-    fact = join_lookup(fact, products, prows, ["product_id"])
-    heavy = heavy_sellers(items) if srows > max_rows else None
-    fact = join_lookup(fact, sellers, srows, ["seller_id"], max_rows=max_rows, heavy_keys=heavy)
+    fact = join_lookup(fact, products, product_bytes, ["product_id"])
+    heavy = heavy_sellers(items) if seller_bytes > max_bytes else None
+    fact = join_lookup(fact, sellers, seller_bytes, ["seller_id"], max_bytes=max_bytes, heavy_keys=heavy)
     return fact.select("order_id", "order_item_id", "product_id", "seller_id", "price",
                        "freight_value", "purchase_date", "category_english", "seller_state")
 

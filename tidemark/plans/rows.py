@@ -98,15 +98,15 @@ def left_join_items_products(spark: SparkSession, folder: str) -> DataFrame:
     """Each order item with its product's category and weight; unknown products kept.
 
     Products are reduced to one row per id first, so the join never multiplies items.
-    The reduced products are persisted and counted; within the row bound they are
+    The reduced products are persisted and measured; within the bound they are
     broadcast, so a popular product never gathers the items in one task.
     """
     items = read_extract(spark, folder, "order_items")
     products = read_extract(spark, folder, "products").distinct()
     one = K.pick_row(products.select("product_id", "product_category_name", "product_weight_g"),
                      ["product_id"])
-    one, rows = stored_lookup(one, f"{run_dir(spark, 'item_products')}/products")
-    return join_lookup(items, one, rows, ["product_id"]).select(
+    one, size = stored_lookup(one, f"{run_dir(spark, 'item_products')}/products")
+    return join_lookup(items, one, size, ["product_id"]).select(
         "order_id", "order_item_id", "product_id", "price", "product_category_name",
         "product_weight_g")
 

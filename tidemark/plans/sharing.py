@@ -37,8 +37,8 @@ def crowded_areas(homes: DataFrame, base: str, *, crowd: int = CROWD, digits: in
     for size in range(digits, 0, -1):
         start = F.substring("zip", 1, size)
         people = rest.select(start.alias("start"), "person").distinct().groupBy("start").agg(F.count("*").alias("people"))
-        starts, rows = stored_lookup(people.where(F.col("people") >= crowd).select("start", F.col("start").alias("area")), f"{base}/areas={size}")
-        placed = join_lookup(rest.withColumn("start", start), starts, rows, ["start"]).drop("start")
+        starts, start_bytes = stored_lookup(people.where(F.col("people") >= crowd).select("start", F.col("start").alias("area")), f"{base}/areas={size}")
+        placed = join_lookup(rest.withColumn("start", start), starts, start_bytes, ["start"]).drop("start")
         placed = persist(placed, f"{base}/placed={size}")
         found.append(placed.where("area is not null").select("zip", "area").distinct())
         rest = placed.where("area is null").drop("area")
@@ -54,8 +54,8 @@ def anonymised_orders(spark: SparkSession, folder: str, base: str, secret: str,
     people = customers_once(spark, folder).select("customer_id", F.col("customer_unique_id").alias("person"),
                                                   F.substring("customer_zip_code_prefix", 1, ZIP_DIGITS).alias("zip"))
     orders = persist(order_headers_once(spark, folder).join(price, "order_id", "left").join(people, "customer_id", "left"), f"{base}/orders")
-    areas, rows = stored_lookup(crowded_areas(orders, base, crowd=crowd), f"{base}/areas")
-    return join_lookup(orders, areas, rows, ["zip"]).select(
+    areas, size = stored_lookup(crowded_areas(orders, base, crowd=crowd), f"{base}/areas")
+    return join_lookup(orders, areas, size, ["zip"]).select(
         pseudonym(secret, F.col("order_id")).alias("order_ref"), pseudonym(secret, F.col("person")).alias("person_ref"),
         F.when(F.col("person").isNotNull(), F.col("area")).alias("area"), month_string("order_purchase_timestamp").alias("purchase_month"),
         "order_status", F.coalesce("items_price", F.lit(0)).cast("decimal(28,2)").alias("items_price"))
