@@ -50,11 +50,11 @@ def _directions(df: DataFrame, key: str, vector: str) -> DataFrame:
     """``id, length, unit`` and two hashes, ``a`` and ``b``, that name the direction."""
     v = F.col(f"`{vector}`").cast("array<double>")
     df = df.select(F.col(f"`{key}`").cast("long").alias("id"), F.size(v).alias("length"), v.alias("v"))
+    # A divisor is repeated for each component, as it would be worked out anew for each inside a lambda.
+    divided = lambda by: F.zip_with("v", F.array_repeat(by, F.col("length")), lambda x, y: x / y)
     # Dividing by the largest component first keeps the squares within range.
-    df = df.withColumn("top", F.array_max(F.transform("v", F.abs)))
-    df = df.withColumn("v", F.transform("v", lambda x: x / F.col("top")))
-    df = df.withColumn("norm", F.sqrt(F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x)))
-    df = df.withColumn("unit", F.transform("v", lambda x: x / F.col("norm")))
+    df = df.withColumn("v", divided(F.array_max(F.transform("v", F.abs))))
+    df = df.withColumn("unit", divided(F.sqrt(F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x))))
     steps = F.transform("unit", lambda x: F.floor(x * F.lit(float(2**STEP_BITS)) + 0.5))
     return df.select("id", "length", "unit", F.xxhash64(F.lit(1), steps).alias("a"), F.xxhash64(F.lit(2), steps).alias("b"))
 
