@@ -3,9 +3,12 @@ import random
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
+from tests.test_plans import plan_text
 from tidemark.llm.components import components
 from tidemark.llm.simhash import fingerprint, links, near_duplicates
+from tidemark.sources.tables import persist
 
 
 def signed(x):
@@ -56,6 +59,12 @@ def test_links_connect_what_all_pairs_connect(spark, max_bits):
     assert [found.get(p, p) for p in prints] == [prints[i] for i in want]
 
 
+@pytest.mark.parametrize("step", [links])
+def test_variants_of_a_small_table_are_not_broadcast(spark, tmp_path, step):
+    prints = persist(spark.range(1000).select(F.xxhash64("id").alias("print")), f"{tmp_path}/prints")
+    assert "Broadcast" not in plan_text(step(prints))
+
+
 def test_documents_with_odd_rows(spark):
     base = " ".join(f"w{i}" for i in range(400))
     rows = [(7, base), (3, base), (5, base + " end"), (9, None), (8, ""), (None, base), (4, "alone here now"), (4, "alone here now")]

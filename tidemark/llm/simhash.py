@@ -92,7 +92,8 @@ def links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     # Single flips of one variant are within two bits of each other, and within three of double ones.
     centre = variants.groupBy("variant").agg(
         F.min(F.when(F.col("near"), F.col("print"))).alias("b"), F.count("*").alias("n")).where("n > 1 and b is not null")
-    return (variants.join(centre, "variant").select(F.col("print").alias("a"), "b").where("a <> b").distinct()
+    # Spark takes exploded rows for as few as there were before, and would broadcast them.
+    return (variants.join(centre.hint("merge"), "variant").select(F.col("print").alias("a"), "b").where("a <> b").distinct()
             .where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits))
 
 
