@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.test_plans import plan_text
 from tidemark.llm.components import components
-from tidemark.llm.simhash import fingerprint, links, near_duplicates
+from tidemark.llm.simhash import _met, fingerprint, links, near_duplicates
 from tidemark.sources.tables import persist
 
 
@@ -59,7 +59,7 @@ def test_links_connect_what_all_pairs_connect(spark, max_bits):
     assert [found.get(p, p) for p in prints] == [prints[i] for i in want]
 
 
-@pytest.mark.parametrize("step", [links])
+@pytest.mark.parametrize("step", [links, _met])
 def test_variants_of_a_small_table_are_not_broadcast(spark, tmp_path, step):
     prints = persist(spark.range(1000).select(F.xxhash64("id").alias("print")), f"{tmp_path}/prints")
     assert "Broadcast" not in plan_text(step(prints))

@@ -72,7 +72,8 @@ def _met(prints: DataFrame) -> DataFrame:
             .select("print", "half.side", F.when(F.col("i") < 0, F.col("half.bits")).otherwise(
                 F.col("half.bits").bitwiseXOR(F.expr("shiftleft(1L, greatest(i, 0))"))).alias("bits")))
     shared = keys.groupBy("side", "bits").agg(F.count("*").alias("n")).where("n > 1")
-    return keys.join(shared, ["side", "bits"], "left_semi").select("print").distinct()
+    # Spark takes exploded rows for as few as there were before, and would broadcast them.
+    return keys.join(shared.hint("merge"), ["side", "bits"], "left_semi").select("print").distinct()
 
 
 def links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
@@ -92,7 +93,7 @@ def links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     # Single flips of one variant are within two bits of each other, and within three of double ones.
     centre = variants.groupBy("variant").agg(
         F.min(F.when(F.col("near"), F.col("print"))).alias("b"), F.count("*").alias("n")).where("n > 1 and b is not null")
-    # Spark takes exploded rows for as few as there were before, and would broadcast them.
+    # As above, the variants of a small table are too many to broadcast.
     return (variants.join(centre.hint("merge"), "variant").select(F.col("print").alias("a"), "b").where("a <> b").distinct()
             .where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits))
 
