@@ -62,7 +62,7 @@ def fold_stripes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 columns["source"] += stripe
                 columns["packed"] += stripe.values()
         packed = np.array(columns.pop("packed"), dtype=np.int64)
-        return pd.DataFrame(columns).assign(documents=packed >> COUNT_BITS, n=packed & DOCUMENT - 1)
+        return pd.DataFrame(columns, dtype=object).assign(documents=packed >> COUNT_BITS, n=packed & DOCUMENT - 1)
 
     for batch in batches:
         for lang, source, text in zip(batch["lang"], batch["source"], batch["text"]):
@@ -107,7 +107,7 @@ def distances(p: np.ndarray, q: np.ndarray) -> np.ndarray:
 def _compare(stripes: pd.DataFrame, sources: pd.DataFrame, top_terms: int) -> pd.DataFrame:
     """What one slice of a language's terms adds to the distances, and its leading terms."""
     if sources.empty:
-        return pd.DataFrame({"lang": [], "source": [], "part": [], "item": [], "value": []})
+        return pd.DataFrame({"lang": [], "source": [], "part": [], "item": [], "value": []}, dtype=object)
     lang, terms = sources["lang"][0], int(sources["terms"][0])
     sources = sources.sort_values("source", ignore_index=True)
     names, totals = sources["source"], sources["total"].to_numpy()
