@@ -3,8 +3,11 @@
 import datetime as dt
 import glob
 
+import pytest
+
 from tests.test_matches import START, order, record
 from tidemark import spec as S
+from tidemark.streaming import changes
 from tidemark.streaming.alerts import stalled_order_stream
 from tidemark.streaming.boards import sales_board, sales_board_stream
 
@@ -19,7 +22,15 @@ def deliver(spark, rows, source):
     spark.createDataFrame(rows, S.LOG_SCHEMA).coalesce(1).write.mode("append").parquet(source)
 
 
-def test_the_board_is_right_after_every_batch(spark, tmp_path):
+@pytest.fixture(params=[None, 1, 3])
+def buckets(request, monkeypatch):
+    """As many buckets of state as usual, or so few that keys share them."""
+    if request.param:
+        monkeypatch.setattr(changes, "STATE_BUCKETS", request.param)
+    return request.param
+
+
+def test_the_board_is_right_after_every_batch(spark, tmp_path, buckets):
     # Made-up records: prices are corrected, items change hands, go and come back, and positions repeat.
     gone = record("order_items", 4, 1, order_id="b", order_item_id=1, __deleted="true")
     steps = [
@@ -43,7 +54,7 @@ def test_the_board_is_right_after_every_batch(spark, tmp_path):
     assert glob.glob(f"{board}/stream=*/generation=1/batch=-1")
 
 
-def test_each_stalled_order_is_told_once(spark, tmp_path):
+def test_each_stalled_order_is_told_once(spark, tmp_path, buckets):
     # Made-up records; a second before the fifth day is in time, the fifth day itself is too late.
     second = 1 / 86_400
     deliveries = [
@@ -60,3 +71,13 @@ def test_each_stalled_order_is_told_once(spark, tmp_path):
     out = sorted((r["order_id"], r["order_offset"], r["order_status"]) for r in spark.read.parquet(sink).collect())
     assert out == [("a", 5, "approved"), ("b", 1, "created"), ("f", 8, "created")]
     assert query.recentProgress[-1].stateOperators[0].numRowsTotal == 1  # the order that may still change
+
+
+def test_many_keys_share_few_states(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(changes, "STATE_BUCKETS", 4)
+    source = str(tmp_path / "in")
+    deliver(spark, [item(i, f"o{i}") for i in range(40)] + [order(i, 0, f"o{i}") for i in range(40)], source)
+    for query in (sales_board_stream(spark, source, str(tmp_path / "board"), str(tmp_path / "a")),):
+        query.awaitTermination()
+        assert max(p.stateOperators[0].numRowsTotal for p in query.recentProgress) == 4
+    assert sales_board(spark, str(tmp_path / "board")).agg({"items": "sum"}).first()[0] == 40

@@ -1,7 +1,8 @@
 """Totals that follow a change stream, corrections and deletions included.
 
 The stream keeps the newest record of each item as state.  When an item changes, what it added
-before is taken back and its new values are added, so a micro-batch costs as much as it holds.
+before is taken back and its new values are added.  Items share buckets, since Spark takes about
+a millisecond for each group whose state is kept in Python, however small it is.
 """
 
 from __future__ import annotations
@@ -17,11 +18,14 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from tidemark import spec as S
 from tidemark.functions.columns import MICROS_PER_DAY, ntz_micros
 from tidemark.operators import changes as C
-from tidemark.streaming.changes import FOLD_BATCHES, read_log_stream, store_part, stored_parts
+from tidemark.streaming.changes import FOLD_BATCHES, bucket, read_log_stream, store_part, stored_parts
 
 BOARD = ["sale_date", "seller_id"]
 #: Money travels as whole cents: pandas has no exact decimals.
-ITEM = "offset long, live boolean, sale_date string, seller_id string, revenue long, freight long"
+ITEM = ["item", "offset", "live", "sale_date", "seller_id", "revenue", "freight"]
+#: The newest record of each item of a bucket, column by column.
+ITEMS = ("items array<string>, offsets array<long>, live array<boolean>, sale_dates array<string>, seller_ids array<string>, "
+         "revenues array<long>, freights array<long>")
 MOVES = "sale_date string, seller_id string, items long, revenue long, freight long"
 
 
@@ -30,23 +34,27 @@ def item_sales(log: DataFrame) -> DataFrame:
     cents = lambda c: (F.coalesce(c, F.lit(0)) * 100).cast("long")
     day = F.date_from_unix_date(F.floor(ntz_micros("created_at") / F.lit(MICROS_PER_DAY)).cast("int"))
     items = C.valid_changes(C.topic_records(log, "order_items"), "order_items")
-    return items.select(*S.change_spec("order_items").key, "offset", (~F.col("is_delete")).alias("live"), day.cast("string").alias("sale_date"),
+    key = S.change_spec("order_items").key
+    return items.select(bucket(*key), F.to_json(F.struct(*key)).alias("item"), "offset", (~F.col("is_delete")).alias("live"), day.cast("string").alias("sale_date"),
                         "seller_id", cents("price").alias("revenue"), cents("freight_value").alias("freight"))
 
 
-def move_item(key: tuple, records: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Take back what the item added so far, and add what its newest record says."""
-    before = state.get if state.exists else None
-    newest = before
+def move_items(key: tuple, records: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Take back what the items of a bucket added so far, and add what their newest records say."""
+    newest = {item: rest for item, *rest in zip(*state.get)} if state.exists else {}
+    before = {}
     for some in records:
-        last = some.loc[some["offset"].idxmax()]
-        if newest is None or last["offset"] > newest[0]:
-            newest = (int(last["offset"]), bool(last["live"]), last["sale_date"], last["seller_id"], int(last["revenue"]), int(last["freight"]))
-    if newest is before:  # only records that are known or older
+        for item, *rest in zip(*(some[c].tolist() for c in ITEM)):
+            known = newest.get(item)
+            if known is None or rest[0] > known[0]:
+                before.setdefault(item, known)
+                newest[item] = rest
+    if not before:  # only records that are known or older
         return
-    state.update(newest)
-    moves = [(day, seller, sign, sign * revenue, sign * freight) for sign, item in ((-1, before), (1, newest)) if item and item[1]
-             for day, seller, revenue, freight in [item[2:]]]
+    state.update(tuple(map(list, zip(*((item, *rest) for item, rest in newest.items())))))
+    moves = [(day, seller, sign, sign * revenue, sign * freight) for item, old in before.items()
+             for sign, record in ((-1, old), (1, newest[item])) if record and record[1]
+             for day, seller, revenue, freight in [record[2:]]]
     yield pd.DataFrame(moves, columns=["sale_date", "seller_id", "items", "revenue", "freight"])
 
 
@@ -62,8 +70,8 @@ def sales_board_stream(spark: SparkSession, source: str, board: str, checkpoint:
     replaces its own part, so nothing counts twice.  A new checkpoint needs a new board.
     """
     stream = read_log_stream(spark, source, max_files_per_trigger=max_files_per_trigger, fmt=fmt, options=options)
-    moves = item_sales(stream).groupBy(*S.change_spec("order_items").key).applyInPandasWithState(
-        move_item, MOVES, ITEM, "update", GroupStateTimeout.NoTimeout)
+    moves = item_sales(stream).groupBy("bucket").applyInPandasWithState(
+        move_items, MOVES, ITEMS, "update", GroupStateTimeout.NoTimeout)
     return (moves.writeStream.outputMode("update")
             .foreachBatch(lambda df, batch: store_part(add_moves(df), batch, board, add_moves, fold_batches=fold_batches))
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())

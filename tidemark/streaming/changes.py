@@ -20,7 +20,7 @@ import zlib
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -31,6 +31,8 @@ from tidemark.sources.tables import read_if_present
 
 #: Micro-batches after which stored state is folded.
 FOLD_BATCHES = 50
+#: Buckets of keys whose state is kept together where it takes Python.
+STATE_BUCKETS = 1 << 12
 
 
 def read_log_stream(spark: SparkSession, source: str, *, max_files_per_trigger: int | None = 1,
@@ -59,6 +61,11 @@ def _read_generation(spark: SparkSession, state_root: str, stream: int, generati
     return read_if_present(spark, f"{state_root}/stream={stream}/generation={generation}")
 
 
+def bucket(*key: str) -> Column:
+    """The bucket of a key, for state that many keys share."""
+    return F.pmod(F.xxhash64(*key), F.lit(STATE_BUCKETS)).cast("int").alias("bucket")
+
+
 def _folded(parts: DataFrame, table: str) -> DataFrame:
     return C.latest_by_key(parts.withColumnRenamed("source_offset", "offset"), list(S.change_spec(table).key),
                            C.state_columns(table), keep_deletes=True)
