@@ -77,7 +77,8 @@ def test_many_keys_share_few_states(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(changes, "STATE_BUCKETS", 4)
     source = str(tmp_path / "in")
     deliver(spark, [item(i, f"o{i}") for i in range(40)] + [order(i, 0, f"o{i}") for i in range(40)], source)
-    for query in (sales_board_stream(spark, source, str(tmp_path / "board"), str(tmp_path / "a")),):
+    for query in (sales_board_stream(spark, source, str(tmp_path / "board"), str(tmp_path / "a")),
+                  stalled_order_stream(spark, source, str(tmp_path / "out"), str(tmp_path / "b"))):
         query.awaitTermination()
         assert max(p.stateOperators[0].numRowsTotal for p in query.recentProgress) == 4
     assert sales_board(spark, str(tmp_path / "board")).agg({"items": "sum"}).first()[0] == 40

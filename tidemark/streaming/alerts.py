@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 
 import pandas as pd
@@ -12,7 +13,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tidemark.functions.columns import MICROS_PER_DAY
 from tidemark.operators import changes as C
-from tidemark.streaming.changes import read_log_stream
+from tidemark.streaming.changes import bucket, read_log_stream
 from tidemark.streaming.matches import LATENESS
 
 #: Statuses of orders that wait to be shipped.
@@ -21,41 +22,45 @@ UNSHIPPED = ["created", "approved", "invoiced", "processing"]
 PATIENCE_DAYS = 5
 
 ALERT = "order_id string, order_offset long, order_status string, since long"
-#: Records whose days of patience still run, by offset.  ``waiting`` is false if they need no alert.
-OPEN = "offsets array<long>, since array<long>, waiting array<boolean>, statuses array<string>"
+RECORD = ["order_id", "offset", "at", "waiting", "order_status"]
+#: Records of a bucket of orders whose days of patience still run, by offset.  ``waiting`` is false if they need no alert.
+OPEN = "orders array<string>, offsets array<long>, since array<long>, waiting array<boolean>, statuses array<string>"
 
 
 def stalled_orders(log: DataFrame, *, days: int = PATIENCE_DAYS, delay: str = LATENESS) -> DataFrame:
     """Each record of an unshipped order that no other record followed within ``days``.
 
     ``log`` is a stream.  An alert comes once the newest log time, less ``delay``, has passed the
-    last of those days; it needs no other record of the order.  Then the order's state goes.
+    last of those days; it needs no other record of the order.  Then the record's state goes.
     """
     patience = days * MICROS_PER_DAY
 
     def watch(key: tuple, records: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        still = list(zip(*state.get)) if state.exists else []
+        still = defaultdict(list)
+        for order, *record in zip(*state.get) if state.exists else ():
+            still[order].append(record)
         if not state.hasTimedOut:
             some = pd.concat(records).sort_values("offset")
-            for record in zip(*(some[c].tolist() for c in ("offset", "at", "waiting", "order_status"))):
-                if not still or record[0] > still[-1][0]:  # else it was delivered again
-                    still = [r for r in still if record[1] >= r[1] + patience] + [record]
+            for order, *record in zip(*(some[c].tolist() for c in RECORD)):
+                if not still[order] or record[0] > still[order][-1][0]:  # else it was delivered again
+                    still[order] = [r for r in still[order] if record[1] >= r[1] + patience] + [record]
         now = state.getCurrentWatermarkMs() * 1000
-        over = [r for r in still if r[1] + patience <= now]
-        still = [r for r in still if r[1] + patience > now]
-        if still:
-            state.update(tuple(map(list, zip(*still))))
-            state.setTimeoutTimestamp(min(-(-(r[1] + patience) // 1000) for r in still))
+        watched = [(order, *record) for order, own in still.items() for record in own]
+        over = [r for r in watched if r[2] + patience <= now]
+        left = [r for r in watched if r[2] + patience > now]
+        if left:
+            state.update(tuple(map(list, zip(*left))))
+            state.setTimeoutTimestamp(min(-(-(r[2] + patience) // 1000) for r in left))
         elif state.exists:
             state.remove()
-        alerts = [(key[0], offset, status, since) for offset, since, waiting, status in over if waiting]
+        alerts = [(order, offset, status, since) for order, offset, since, waiting, status in over if waiting]
         if alerts:
             yield pd.DataFrame(alerts, columns=["order_id", "order_offset", "order_status", "since"])
 
     waiting = ~F.col("is_delete") & F.coalesce(F.col("order_status").isin(UNSHIPPED), F.lit(False))
     orders = C.valid_changes(C.topic_records(log, "orders"), "orders").withWatermark("record_ts", delay).select(
-        "order_id", "offset", "record_ts", F.unix_micros("record_ts").alias("at"), waiting.alias("waiting"), "order_status")
-    alerts = orders.groupBy("order_id").applyInPandasWithState(watch, ALERT, OPEN, "append", GroupStateTimeout.EventTimeTimeout)
+        bucket("order_id"), "order_id", "offset", "record_ts", F.unix_micros("record_ts").alias("at"), waiting.alias("waiting"), "order_status")
+    alerts = orders.groupBy("bucket").applyInPandasWithState(watch, ALERT, OPEN, "append", GroupStateTimeout.EventTimeTimeout)
     return alerts.withColumn("since", F.timestamp_micros("since"))
 
 
