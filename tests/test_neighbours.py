@@ -75,7 +75,10 @@ def test_cells_and_blocks_find_nearly_all(spark, tmp_path, kind):
     assert all(len(got[i]) == len(want[i]) for i in want)
     right = sum(len({j for j, _ in got[i]} & {j for j, _ in want[i]}) for i in want)
     assert 0.95 <= right / sum(map(len, want.values()))
+    blocks = spark.read.parquet(f"{tmp_path}/blocks")
+    if kind == "stored":  # a vector travels once for several cells
+        travels, visits = blocks.agg({"travels": "sum", "visits": "sum"}).select("sum(travels)", "sum(visits)").first()
+        assert travels < visits / 3
     if kind == "clustered":  # most cells are left out
         placed = spark.read.parquet(f"{tmp_path}/placed").count()
-        blocks = spark.read.parquet(f"{tmp_path}/blocks")
         assert blocks.agg({"visits": "sum"}).first()[0] < placed * blocks.count() / 3

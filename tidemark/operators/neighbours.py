@@ -6,8 +6,9 @@ like it.  A vector is compared with those in the cells nearest to it.  How many
 is measured: for a sample of vectors the true neighbours are found among all others, and enough
 cells are visited to hold nearly all of them.  A table that fits one cell is compared in full.
 
-Vectors that point the same way are compared once, however many there are, and large cells are
-cut into blocks that meet in tasks of their own.
+Vectors that point the same way are compared once, however many there are.  Cells are gathered in
+tiles, so that a vector travels once for all cells of a tile that it visits, and large tiles are cut
+into blocks that meet in tasks of their own.
 """
 
 from __future__ import annotations
@@ -98,6 +99,7 @@ class Cells:
         self.pivots = pivots
         self.sizes = {length: np.zeros(len(p), np.int64) for length, p in pivots.items()}
         self.visits = dict.fromkeys(pivots, 1)
+        self.tiles: dict[int, np.ndarray] = {}
 
     def nearest_first(self, length: int, units: np.ndarray) -> np.ndarray:
         return np.argsort(-np.round(units @ self.pivots[length].T, DIGITS), axis=1, kind="stable")
@@ -110,6 +112,14 @@ class Cells:
         row, turn = np.nonzero(((np.arange(cells.shape[1]) < self.visits[length]) | (before <= k)) & (sizes > 0))
         return row, cells[row, turn]
 
+    def gather(self, rows: int) -> None:
+        """Put cells that lie alike to the first pivot into tiles of about ``rows`` vectors."""
+        for length, pivots in self.pivots.items():
+            order = np.argsort(-np.round(pivots @ pivots[0], DIGITS), kind="stable")
+            sizes = self.sizes[length][order]
+            self.tiles[length] = np.empty(len(order), np.int64)
+            self.tiles[length][order] = (np.cumsum(sizes) - sizes) // rows
+
 
 def _pivots(kinds: DataFrame, cell_rows: int, max_cells: int) -> Cells:
     """Pivots picked by hash, in proportion to the number of directions of each length."""
@@ -182,42 +192,67 @@ def nearest_vectors(df: DataFrame, key: str, vector: str, path: str, *, k: int =
     for r in placed.groupBy("length", "cell").count().collect():
         cells.sizes[r["length"]][r["cell"]] = r["count"]
     cells.visits |= _needed_visits(placed, cells, k, tuning_rows, recall)
+    cells.gather(block_rows)
+
+    def travel(length: int, units: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Row, tile and cell of each visit, sorted, and where the visits to another tile begin."""
+        row, cell = cells.visited(length, units, k)
+        tile = cells.tiles[length][cell]
+        order = np.lexsort((cell, tile, row))
+        row, tile, cell = row[order], tile[order], cell[order]
+        return row, tile, cell, np.flatnonzero(np.diff(row, prepend=-1) | np.diff(tile, prepend=-1))
 
     def count_visits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for length, _, units in _by_length(batch):
-                cell, count = np.unique(cells.visited(length, units, k)[1], return_counts=True)
-                yield pd.DataFrame({"length": length, "cell": cell, "visits": count})
+                _, _, cell, starts = travel(length, units)
+                wide = len(cells.pivots[length])
+                yield pd.DataFrame({"length": length, "cell": np.arange(wide), "tile": cells.tiles[length],
+                                    "visits": np.bincount(cell, minlength=wide), "travels": np.bincount(cell[starts], minlength=wide)})
 
     def visit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for length, some, units in _by_length(batch):
-                row, cell = cells.visited(length, units, k)
-                for at in range(0, len(row), block_rows):
-                    yield some.iloc[row[at : at + block_rows]].assign(cell=cell[at : at + block_rows])
+                row, tile, cell, starts = travel(length, units)
+                ends = np.append(starts[1:], len(row))
+                for at in range(0, len(starts), block_rows):
+                    first, last = starts[at : at + block_rows], ends[at : at + block_rows]
+                    yield some.iloc[row[first]].assign(tile=tile[first], cells=[cell[i:j] for i, j in zip(first, last)])
 
     def compare(visitors: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
-        held = held.sort_values("id")
-        found = [pd.DataFrame({"a": visitors["a"].to_numpy()[row], "b": visitors["b"].to_numpy()[row],
-                               "near": held["id"].to_numpy()[column], "away": -similar})
-                 for row, column, similar in _compare(visitors, held, k)]
-        return pd.concat(found) if found else pd.DataFrame({"a": [], "b": [], "near": [], "away": []})
-
-    # Both sides of a large cell are cut into blocks; every two blocks meet in one group.
-    visits = placed.select("length", "unit").mapInPandas(count_visits, "length int, cell int, visits long")
-    blocks = persist(visits.groupBy("length", "cell").agg(F.sum("visits").alias("visits"))
-                     .join(placed.groupBy("length", "cell").count(), ["length", "cell"])
-                     .select("length", "cell", "visits", F.ceil(F.col("visits") / block_rows).alias("lefts"),
-                             F.ceil(F.col("count") / block_rows).alias("rights")), f"{path}/blocks")
+        """The nearest of a tile's vectors for each visitor, from the cells that it visits."""
+        found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+        if len(visitors):
+            visitor = np.repeat(np.arange(len(visitors)), visitors["cells"].map(len))
+            visited = np.concatenate(visitors["cells"].to_numpy())
+            for cell, own in held.sort_values("id").groupby("cell"):
+                here = visitor[visited == cell]
+                for row, column, similar in _compare(visitors.iloc[here], own, k):
+                    found.append((here[row], own["id"].to_numpy()[column], -similar))
+        row, near, away = map(np.concatenate, zip(*found))
+        order = np.lexsort((near, away, row))
+        row, near, away = row[order], near[order], away[order]
+        kept = np.arange(len(row)) - np.searchsorted(row, row) < k
+        row = row[kept]
+        return pd.DataFrame({"a": visitors["a"].to_numpy()[row], "b": visitors["b"].to_numpy()[row], "near": near[kept], "away": away[kept]})
+
+    # Both sides of a large tile are cut into blocks; every two blocks meet in one group.
+    visits = placed.select("length", "unit").mapInPandas(count_visits, "length int, cell int, tile int, visits long, travels long")
+    blocks = persist(visits.groupBy("length", "cell", "tile").agg(F.sum("visits").alias("visits"), F.sum("travels").alias("travels"))
+                     .join(placed.groupBy("length", "cell").count(), ["length", "cell"]), f"{path}/blocks")
+    # A tile is at most a cell larger than a block, which isn't worth another one.
+    parts = lambda c: F.greatest(F.round(F.sum(c) / block_rows), F.lit(1)).cast("long")
+    tiles = persist(blocks.groupBy("length", "tile").agg(parts("travels").alias("lefts"), parts("count").alias("rights")), f"{path}/tiles")
 
     def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
         """Each vector in a block of its side, once for each block of the other side."""
-        return (side.join(F.broadcast(blocks), ["length", "cell"]).withColumn(own[:-1], F.pmod("a", own))
-                .withColumn(other[:-1], F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1))).drop("lefts", "rights", "visits"))
+        return (side.join(F.broadcast(tiles), ["length", "tile"]).withColumn(own[:-1], F.pmod("a", own))
+                .withColumn(other[:-1], F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1))).drop("lefts", "rights"))
 
-    meeting = ["length", "cell", "left", "right"]
-    near = (dealt(placed.mapInPandas(visit, vectors), "lefts", "rights").groupBy(*meeting)
-            .cogroup(dealt(placed, "rights", "lefts").groupBy(*meeting))
+    meeting = ["length", "tile", "left", "right"]
+    visitors = placed.drop("cell").mapInPandas(visit, "a long, b long, id long, length int, unit array<double>, tile int, cells array<int>")
+    held = placed.join(F.broadcast(blocks.select("length", "cell", "tile")), ["length", "cell"])
+    near = (dealt(visitors, "lefts", "rights").groupBy(*meeting).cogroup(dealt(held, "rights", "lefts").groupBy(*meeting))
             .applyInPandas(compare, "a long, b long, near long, away double"))
     best = F.row_number().over(Window.partitionBy("a", "b").orderBy("away", "near"))
     near = near.withColumn("best", best).where(F.col("best") <= k).drop("best")
