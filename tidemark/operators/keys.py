@@ -39,26 +39,19 @@ def distinct_rows(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
-def null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
-    cond = None
-    for c in cols:
-        eq = left[c].eqNullSafe(right[c])
-        cond = eq if cond is None else cond & eq
-    return cond
-
-
 def insert_if_absent(target: DataFrame, incoming: DataFrame, key: Sequence[str],
                      order: Sequence[str | Column] | None = None) -> DataFrame:
     """Rows to append: one per incoming key that the target does not hold.
 
     Existing rows always win; appending the result and running again adds nothing.
-    With an empty ``key`` the whole row is the key (keyless tables).
+    With an empty ``key`` the whole row is the key (keyless tables); nulls compare equal.
     """
     if key:
         fresh = pick_row(incoming, key, order)
         return fresh.join(target.select(*key), list(key), "left_anti")
-    fresh = incoming.distinct()
-    return fresh.join(target, null_safe_on(fresh, target, fresh.columns), "left_anti")
+    both = incoming.withColumn("_held", F.lit(False)).unionByName(
+        target.select(*incoming.columns, F.lit(True).alias("_held")))
+    return both.groupBy(*incoming.columns).agg(F.max("_held").alias("_held")).where(~F.col("_held")).drop("_held")
 
 
 def backfill_parent(parent: DataFrame, child: DataFrame, column: str,
@@ -107,6 +100,14 @@ def orphan_counts(child: DataFrame, column: str, parent: DataFrame,
     )
 
 
+def missing_parents(child: DataFrame, column: str, parent: DataFrame,
+                    parent_column: str | None = None) -> DataFrame:
+    """The distinct non-null values of ``column`` in ``child`` that match no parent key."""
+    parent_column = parent_column or column
+    keys = parent.select(F.col(parent_column).alias(column)).where(F.col(column).isNotNull())
+    return child.where(F.col(column).isNotNull()).select(column).distinct().join(keys, column, "left_anti")
+
+
 def foreign_key_violations(child: DataFrame, column: str, parent: DataFrame,
                            parent_column: str | None = None) -> DataFrame:
     """Child rows whose non-null foreign key matches no parent key (repeats kept).
@@ -115,8 +116,5 @@ def foreign_key_violations(child: DataFrame, column: str, parent: DataFrame,
     aggregate, so heavy values are combined map-side); the child rows holding them are
     then picked out with a measured semi join instead of joining every child row.
     """
-    parent_column = parent_column or column
-    keys = parent.select(F.col(parent_column).alias(column)).where(F.col(column).isNotNull())
-    present = child.where(F.col(column).isNotNull())
-    missing = present.select(column).distinct().join(keys, column, "left_anti")
-    return semi_filter(present, missing, [column])
+    missing = missing_parents(child, column, parent, parent_column)
+    return semi_filter(child.where(F.col(column).isNotNull()), missing, [column])

@@ -20,7 +20,7 @@ from tidemark import spec as S
 from tidemark.functions.columns import key_string
 from tidemark.operators import keys as K
 from tidemark.operators import rows as R
-from tidemark.operators.joins import join_lookup, size_in_bytes
+from tidemark.operators.joins import join_lookup, stored_lookup
 from tidemark.session import new_run_id, run_dir
 from tidemark.sources.tables import persist, read_extract, read_if_present, write_table
 
@@ -112,19 +112,51 @@ TABLE_APPEND_SQL = "SELECT * FROM order_payments UNION ALL SELECT * FROM order_p
 # ---------------------------------------------------------------------------
 # Operational model load
 # ---------------------------------------------------------------------------
-def _prepare(table: str, src: DataFrame) -> DataFrame:
-    """Candidate rows of an operational table: typed, non-null key, one row per key."""
+def _candidates(table: str, extracts: dict[str, DataFrame]) -> DataFrame:
+    """Candidate rows of an operational table: typed, with a non-null key that may repeat."""
     spec = S.OPERATIONAL[table]
     cols = [c for c in spec.column_names if c not in ("created_at", "updated_at")]
-    typed = src.select(*[F.col(c).cast(spec.type_of(c)).alias(c) for c in cols])
-    if table == "geolocations":
-        return R.filter_not_null(typed, ["geolocation_zip_code_prefix"]).distinct()
-    typed = R.filter_not_null(typed, spec.key)
-    order = REVIEW_ORDER if table == "order_reviews" else None
-    return K.pick_row(typed, spec.key, order)
+    typed = extracts[S.SOURCE_OF[table]].select(*[F.col(c).cast(spec.type_of(c)).alias(c) for c in cols])
+    typed = R.filter_not_null(typed, spec.key or ["geolocation_zip_code_prefix"])
+    if table == "categories":
+        typed = typed.unionByName(K.backfill_parent(typed, extracts["products"], "product_category_name", cols))
+    return typed
+
+
+def _flag_rejects(spark: SparkSession, table: str, rows: DataFrame, target_root: str, run_root: str) -> DataFrame:
+    """``rows`` with ``reject_reason``: the first foreign key whose parent was not loaded, or null.
+
+    Only the values are compared with the parent's keys.  The lost ones, normally few, are then
+    looked up for each row, so that whole rows need not be shuffled for every foreign key.
+    """
+    flagged, reason = rows, F.lit(None).cast("string")
+    for i, fk in enumerate(S.OPERATIONAL[table].foreign_keys):
+        parent = spark.read.parquet(f"{target_root}/{fk.parent}")
+        lost, size = stored_lookup(K.missing_parents(rows, fk.column, parent), f"{run_root}/lost/{table}/{fk.column}")
+        flagged = join_lookup(flagged, lost.withColumn(f"_lost{i}", F.lit(True)), size, [fk.column])
+        reason = F.when(reason.isNull() & F.col(f"_lost{i}"), F.lit(fk.name(table))).otherwise(reason)
+    return flagged.select(*rows.columns, reason.alias("reject_reason"))
 
 
-def _load_table(spark: SparkSession, table: str, src: DataFrame, target_root: str, run_root: str,
+def _undecided(rows: DataFrame, key: tuple[str, ...], target: DataFrame, path: str) -> DataFrame:
+    """The ``rows`` that a load into a filled ``target`` must look at, with ``is_new``.
+
+    These are the rows of keys that the target lacks or that have a row to reject.  They are found
+    by the keys alone, so a rerun moves no other column of the rows that are already there.  The
+    result is stored: Spark would compute a cached plan that reads the target anew after each append.
+    """
+    if not key:
+        held = target.withColumn("reject_reason", F.lit(None).cast("string"))
+        return persist(K.insert_if_absent(held, rows, []), path).withColumn("is_new", F.lit(True))
+    held = target.select(*key, F.lit(True).alias("_held"))
+    keys = rows.groupBy(*key).agg(F.max(F.col("reject_reason").isNotNull()).alias("_broken"))
+    undecided = keys.join(held, list(key), "left").where(F.col("_held").isNull() | F.col("_broken")) \
+        .select(*key, F.col("_held").isNull().alias("is_new"))
+    stored, size = stored_lookup(undecided, path)
+    return join_lookup(rows, stored, size, list(key), how="inner").select(*rows.columns, "is_new")
+
+
+def _load_table(spark: SparkSession, table: str, target_root: str, run_root: str,
                 loaded_at: dt.datetime, extracts: dict[str, DataFrame]) -> dict:
     """Append a table's new rows to the target; keys of rejected rows are written aside.
 
@@ -133,38 +165,16 @@ def _load_table(spark: SparkSession, table: str, src: DataFrame, target_root: st
     """
     spec = S.OPERATIONAL[table]
     target_path = f"{target_root}/{table}"
-    target = _read_or_empty(spark, target_path, spec.schema)
-    cand = _prepare(table, src)
-
-    if table == "categories":
-        known = cand.select("product_category_name").unionByName(
-            target.select("product_category_name"))
-        extra = K.backfill_parent(known, extracts["products"], "product_category_name",
-                                  ["product_category_name"])
-        extra = extra.select("product_category_name",
-                             F.lit(None).cast("string").alias("product_category_name_english"))
-        cand = cand.unionByName(extra)
-
-    reason = F.lit(None).cast("string")
-    for i, fk in enumerate(spec.foreign_keys):
-        # The loaded parent holds one row per key, so its key column needs no de-duplication;
-        # the size of its keys decides whether they are broadcast.
-        parent = spark.read.parquet(f"{target_root}/{fk.parent}")
-        keys = parent.select(fk.column, F.lit(True).alias(f"_hit{i}"))
-        cand = join_lookup(cand, keys, size_in_bytes(keys), [fk.column])
-        broken = F.col(fk.column).isNotNull() & F.col(f"_hit{i}").isNull()
-        reason = F.when(reason.isNull() & broken, F.lit(fk.name(table))).otherwise(reason)
-
-    if spec.key:
-        present = target.select(*spec.key).withColumn("_present", F.lit(True))
-        cand = cand.join(present, list(spec.key), "left")
-    else:
-        present = target.withColumn("_present", F.lit(True))
-        cand = cand.join(present, K.null_safe_on(cand, present, target.columns), "left") \
-            .select(*[cand[c] for c in target.columns], "_present")
-    cols = [c for c in spec.column_names if c not in ("created_at", "updated_at")]
-    decided = cand.select(*cols, reason.alias("reject_reason"),
-                          F.col("_present").isNull().alias("is_new"))
+    target = read_if_present(spark, target_path, spec.schema)
+    rows = _candidates(table, extracts)
+    cols = rows.columns
+    rows = _flag_rejects(spark, table, rows, target_root, run_root)
+    if target is not None:
+        rows = _undecided(rows, spec.key, target, f"{run_root}/undecided/{table}")
+    order = REVIEW_ORDER if table == "order_reviews" else None
+    decided = K.pick_row(rows, spec.key, order) if spec.key else rows.distinct()
+    if target is None:
+        decided = decided.withColumn("is_new", F.lit(True))
     decided.persist(StorageLevel.DISK_ONLY)
     accepted = decided.where(F.col("reject_reason").isNull() & F.col("is_new")).select(*cols)
     if spec.audited:
@@ -174,7 +184,8 @@ def _load_table(spark: SparkSession, table: str, src: DataFrame, target_root: st
     written = _write_counted(accepted.select(*spec.column_names), target_path)
     refused = _write_counted(rejected, f"{run_root}/rejected/{table}")
     decided.unpersist()
-    return {"table_name": table, "rows_read": src.count(), "rows_written": written, "rows_rejected": refused}
+    return {"table_name": table, "rows_read": extracts[S.SOURCE_OF[table]].count(), "rows_written": written,
+            "rows_rejected": refused}
 
 
 def _write_counted(df: DataFrame, path: str) -> int:
@@ -195,8 +206,7 @@ def load_model(spark: SparkSession, folder: str, target_root: str, *,
     extracts = {name: read_extract(spark, folder, name, rename=True) for name in S.EXTRACTS}
     stats = []
     for table in S.LOAD_ORDER:
-        stats.append(_load_table(spark, table, extracts[S.SOURCE_OF[table]], target_root,
-                                 run_root, loaded_at, extracts))
+        stats.append(_load_table(spark, table, target_root, run_root, loaded_at, extracts))
     check_loaded(spark, target_root, f"{run_root}/integrity")
     return stats
 
