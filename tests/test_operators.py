@@ -83,6 +83,20 @@ def test_pick_row_orders_nulls_last_and_never_mixes(spark):
     assert got == [("j", None, None), ("k", "b", "a")]
 
 
+@pytest.mark.parametrize("case", ["few repeats", "many repeats", "one hash for all keys"])
+@pytest.mark.parametrize("key", [["key"], []])
+def test_pick_among_repeats_picks_the_same_rows(spark, tmp_path, monkeypatch, case, key):
+    df = spark.createDataFrame(
+        [("k", None, "z"), ("k", "b", None), ("k", "b", "a"), ("k", "b", "a"), ("j", None, None), ("j", None, None),
+         ("i", "c", None)], "key string, a string, b string")
+    want = K.pick_row(df, key, ["b", "a"]) if key else df.distinct()
+    if case == "one hash for all keys":
+        monkeypatch.setattr(K.F, "xxhash64", lambda *cols: F.lit(1).cast("long"))
+    bound = {"max_bytes": 0} if case == "many repeats" else {}
+    got = K.pick_among_repeats(df, key, str(tmp_path / "repeats"), ["b", "a"], **bound)
+    assert spark_rows(got) == spark_rows(want)
+
+
 def test_primary_key_violations_group_null_keys(spark):
     df = spark.createDataFrame(
         [("a", 1, "x"), ("a", 1, "x"), ("a", 1, "y"), (None, 1, "x"), ("b", None, "x"),

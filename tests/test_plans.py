@@ -104,3 +104,17 @@ def test_range_windows_shuffle_their_rows_once(spark):
 @pytest.mark.parametrize("job", [P.silver_change_decode, P.change_record_quarantine, U.topic_write])
 def test_jobs_read_the_log_once(spark, job):
     assert len(re.findall(r"Location: .*change_log", plan_text(job(spark, folder("sf0.01"))))) <= 1
+
+
+def test_model_load_shuffles_no_whole_rows(spark, tmp_path, monkeypatch):
+    write, written = L._write_counted, {}
+
+    def noted(df, path):
+        written[path.removeprefix(f"{tmp_path}/")] = plan_text(df)
+        return write(df, path)
+
+    monkeypatch.setattr(L, "_write_counted", noted)
+    L.load_model(spark, folder("sf0.001"), str(tmp_path))
+    for table in ("geolocations", "customers", "sellers", "products", "orders", "order_items", "order_payments",
+                  "order_reviews"):
+        assert "hashpartitioning" not in written[table], written[table]

@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import key_string, nulls_last
-from tidemark.operators.joins import semi_filter
+from tidemark.operators.joins import MAX_BROADCAST_BYTES, join_lookup, semi_filter, stored_lookup
+from tidemark.sources.tables import persist
 
 
 def pick_row(df: DataFrame, key: Sequence[str], order: Sequence[str | Column] | None = None) -> DataFrame:
@@ -39,6 +40,29 @@ def distinct_rows(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
+def pick_among_repeats(df: DataFrame, key: Sequence[str], path: str, order: Sequence[str | Column] | None = None,
+                       *, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """:func:`pick_row`, or :func:`distinct_rows` without a ``key``, for tables with few repeats.
+
+    Only hashes of the keys are shuffled.  Rows whose hash comes once are kept where they lie; the
+    others are compared by their real keys, so that keys sharing a hash stay apart, and the picked
+    ones are stored below ``path``.  With more repeated hashes than ``max_bytes`` all rows are compared.
+    """
+    def pick(rows: DataFrame) -> DataFrame:
+        return persist(pick_row(rows, key, order) if key else distinct_rows(rows), f"{path}/picked")
+
+    hashed = df.withColumn("_hash", F.xxhash64(*(key or df.columns)))
+    repeated = hashed.groupBy("_hash").agg(F.count("*").alias("_n")).where("_n > 1").select("_hash")
+    stored, size = stored_lookup(repeated, f"{path}/repeated")
+    if not size:
+        return df
+    if size > max_bytes:
+        return pick(df)
+    single = join_lookup(hashed, stored, size, ["_hash"], how="left_anti", max_bytes=max_bytes)
+    others = join_lookup(hashed, stored, size, ["_hash"], how="left_semi", max_bytes=max_bytes)
+    return single.select(*df.columns).unionByName(pick(others.select(*df.columns)))
+
+
 def insert_if_absent(target: DataFrame, incoming: DataFrame, key: Sequence[str],
                      order: Sequence[str | Column] | None = None) -> DataFrame:
     """Rows to append: one per incoming key that the target does not hold.

@@ -12,7 +12,6 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -133,6 +132,8 @@ def _flag_rejects(spark: SparkSession, table: str, rows: DataFrame, target_root:
     for i, fk in enumerate(S.OPERATIONAL[table].foreign_keys):
         parent = spark.read.parquet(f"{target_root}/{fk.parent}")
         lost, size = stored_lookup(K.missing_parents(rows, fk.column, parent), f"{run_root}/lost/{table}/{fk.column}")
+        if not size:
+            continue
         flagged = join_lookup(flagged, lost.withColumn(f"_lost{i}", F.lit(True)), size, [fk.column])
         reason = F.when(reason.isNull() & F.col(f"_lost{i}"), F.lit(fk.name(table))).otherwise(reason)
     return flagged.select(*rows.columns, reason.alias("reject_reason"))
@@ -143,7 +144,7 @@ def _undecided(rows: DataFrame, key: tuple[str, ...], target: DataFrame, path: s
 
     These are the rows of keys that the target lacks or that have a row to reject.  They are found
     by the keys alone, so a rerun moves no other column of the rows that are already there.  The
-    result is stored: Spark would compute a cached plan that reads the target anew after each append.
+    result is stored, as the rows are decided on before and after the append to the target.
     """
     if not key:
         held = target.withColumn("reject_reason", F.lit(None).cast("string"))
@@ -158,11 +159,7 @@ def _undecided(rows: DataFrame, key: tuple[str, ...], target: DataFrame, path: s
 
 def _load_table(spark: SparkSession, table: str, target_root: str, run_root: str,
                 loaded_at: dt.datetime, extracts: dict[str, DataFrame]) -> dict:
-    """Append a table's new rows to the target; keys of rejected rows are written aside.
-
-    The decision on each row is kept on the executors' disks for the two writes.  An executor
-    that is lost costs its share of that work.
-    """
+    """Append a table's new rows to the target; keys of rejected rows are written aside."""
     spec = S.OPERATIONAL[table]
     target_path = f"{target_root}/{table}"
     target = read_if_present(spark, target_path, spec.schema)
@@ -172,10 +169,9 @@ def _load_table(spark: SparkSession, table: str, target_root: str, run_root: str
     if target is not None:
         rows = _undecided(rows, spec.key, target, f"{run_root}/undecided/{table}")
     order = REVIEW_ORDER if table == "order_reviews" else None
-    decided = K.pick_row(rows, spec.key, order) if spec.key else rows.distinct()
+    decided = K.pick_among_repeats(rows, spec.key, f"{run_root}/repeats/{table}", order)
     if target is None:
         decided = decided.withColumn("is_new", F.lit(True))
-    decided.persist(StorageLevel.DISK_ONLY)
     accepted = decided.where(F.col("reject_reason").isNull() & F.col("is_new")).select(*cols)
     if spec.audited:
         at = ntz_literal(loaded_at)
@@ -183,7 +179,6 @@ def _load_table(spark: SparkSession, table: str, target_root: str, run_root: str
     rejected = decided.where(F.col("reject_reason").isNotNull()).select(*(spec.key or cols), "reject_reason")
     written = _write_counted(accepted.select(*spec.column_names), target_path)
     refused = _write_counted(rejected, f"{run_root}/rejected/{table}")
-    decided.unpersist()
     return {"table_name": table, "rows_read": extracts[S.SOURCE_OF[table]].count(), "rows_written": written,
             "rows_rejected": refused}
 
